@@ -415,3 +415,13 @@ def stream_monthly_orders(
     stream = order_streams.read_order_stream(spark, source_dir, file_glob="shop_orders*.parquet")
     _run_to_end(order_streams.start_monthly_stream(stream, f"{work}/table", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/table")
+
+
+# -- risk model --------------------------------------------------------------------------------
+
+
+def late_delivery_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train the late-delivery model on delivered orders and score the open orders."""
+    from tidemart.plans import risk
+
+    return risk.score_open_orders(_fct(spark, source_dir))

@@ -59,3 +59,29 @@ def quarantine_invalid_orders(shop_orders: DataFrame) -> DataFrame:
     return shop_orders.select(
         "order_id", "order_status", "order_purchase_timestamp", reason.alias("reason")
     ).where(F.col("reason").isNotNull())
+
+
+def _violation_sql() -> str:
+    rules = [("null_purchase_date", "order_purchase_date IS NULL")] + [
+        (f"too_long:{column}", f"length({column}) > {limit}")
+        for column, limit in WAREHOUSE_VARCHAR_LIMITS.items()
+    ]
+    from tidemart.plans.enrich import ENRICHED_ROWS_CTE
+
+    body = "\nUNION ALL\n".join(
+        f"SELECT order_id, order_item_id, '{name}' AS rule FROM enriched WHERE {cond}"
+        for name, cond in rules
+    )
+    return "WITH " + ENRICHED_ROWS_CTE + "\n" + body
+
+
+# Reference statements in DuckDB SQL over the raw tables, used in tests.
+ENFORCE_LOAD_CONTRACT_SQL = _violation_sql()
+
+QUARANTINE_INVALID_ORDERS_SQL = r"""SELECT order_id, order_status, order_purchase_timestamp,
+    CASE WHEN order_purchase_timestamp IS NULL THEN 'missing' ELSE 'unparseable' END AS reason
+FROM shop_orders
+WHERE order_purchase_timestamp IS NULL
+    OR NOT regexp_full_match(order_purchase_timestamp,
+        '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    OR try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') IS NULL"""

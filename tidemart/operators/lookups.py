@@ -51,3 +51,19 @@ def translate_categories(products: DataFrame, translation: DataFrame) -> DataFra
     return products.select("product_id", "product_category_name").join(
         names, on="product_category_name", how="left"
     ).select("product_id", "product_category_name", "product_category_name_english")
+
+
+# Reference statements in DuckDB SQL over the raw tables, used in tests.
+DOMINANT_PAYMENT_SQL = """SELECT order_id, payment_type, payment_value FROM (
+    SELECT order_id, payment_type, payment_value,
+        row_number() OVER (PARTITION BY order_id ORDER BY payment_value DESC NULLS LAST,
+            payment_sequential ASC NULLS LAST, payment_type ASC NULLS LAST) AS rn
+    FROM order_payments) WHERE rn = 1"""
+
+ORDER_REVIEW_SCORE_SQL = """SELECT order_id, avg(review_score)::DOUBLE AS review_score
+FROM order_reviews GROUP BY order_id"""
+
+TRANSLATE_CATEGORIES_SQL = """SELECT p.product_id, p.product_category_name,
+    t.product_category_name_english
+FROM products p LEFT JOIN category_translation t
+    ON p.product_category_name = t.product_category_name"""

@@ -99,3 +99,31 @@ def orphan_references_report(
     """One row per reference with its child rows and orphan rows."""
     parts = [orphan_rows(r, tables[r.child], tables[r.parent]) for r in references]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference statements in DuckDB SQL over the raw tables, used to test the audits.
+DUPLICATE_RAW_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS source_table, count(*)::BIGINT AS total_rows,
+    (SELECT count(*) FROM (SELECT DISTINCT * FROM {name}))::BIGINT AS distinct_rows,
+    (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})))::BIGINT AS repeated_rows
+FROM {name}"""
+    for name in (
+        "shop_orders",
+        "order_items",
+        "products",
+        "category_translation",
+        "buyers",
+        "sellers",
+        "order_payments",
+        "order_reviews",
+        "zip_geolocation",
+    )
+)
+
+ORPHAN_REFERENCES_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{r.name}' AS relation, count(*)::BIGINT AS child_rows,
+    count_if(NOT EXISTS (SELECT 1 FROM {r.parent} p WHERE p.{r.parent_column} = c.{r.column}))::BIGINT
+        AS orphan_rows
+FROM {r.child} c WHERE c.{r.column} IS NOT NULL"""
+    for r in RAW_REFERENCES
+)

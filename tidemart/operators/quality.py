@@ -146,3 +146,44 @@ class QualityGateFailed(RuntimeError):
 def failing_errors(report_rows: Iterable) -> list:
     """Report rows (collected, one per check) whose status is ``error``."""
     return [r for r in report_rows if r["status"] == ERROR]
+
+
+def _check_sql(check: Check) -> str:
+    head = (
+        f"SELECT '{check.model}' AS model, '{check.check_name}' AS check_name, "
+        f"'{check.target}' AS target, '{check.severity}' AS severity, "
+    )
+    if check.check_name == "not_null":
+        failures = f"(SELECT count(*) FROM {check.model} WHERE {check.target} IS NULL)"
+    elif check.check_name == "unique":
+        failures = (
+            f"(SELECT count(*) FROM (SELECT {check.target} FROM {check.model} "
+            f"WHERE {check.target} IS NOT NULL GROUP BY 1 HAVING count(*) > 1))"
+        )
+    else:
+        failures = f"(SELECT count_if(NOT ({check.target})) FROM {check.model})"
+    status = f"CASE WHEN {failures} = 0 THEN 'pass' ELSE '{check.severity}' END AS status"
+    return f"{head}{failures}::BIGINT AS failures, {status}"
+
+
+def _suite_sql() -> str:
+    from tidemart.plans.models import sql_over_models
+
+    body = "\nUNION ALL\n".join(_check_sql(c) for c in MODEL_CHECKS)
+    stg_and_fact = "stg_orders AS (SELECT * FROM enriched), fct_orders AS (SELECT * FROM fact)"
+    statement = sql_over_models(
+        body,
+        "dim_product",
+        "dim_customer",
+        "dim_seller",
+        "dim_date",
+        "agg_monthly_orders",
+        "agg_category_performance",
+        "agg_delivery_performance",
+        "agg_payment_analysis",
+    )
+    return statement.replace("\nSELECT '", ",\n" + stg_and_fact + "\nSELECT '", 1)
+
+
+# Reference statement of the check report in DuckDB SQL over the raw tables.
+RUN_QUALITY_CHECKS_SQL = _suite_sql()

@@ -216,3 +216,83 @@ def approx_delivery_quantiles_by_state(fct: DataFrame) -> DataFrame:
             F.col("_q")[1].alias("p90_delivery_days"),
         )
     )
+
+
+# Reference statements in DuckDB SQL over the raw tables, used to test the
+# exact analyses (the approximate ones are tested against exact counts).
+def _sql(body: str, *models: str) -> str:
+    from tidemart.plans.models import sql_over_models
+
+    return sql_over_models(body, *models)
+
+
+MONTHLY_REVENUE_GROWTH_SQL = _sql(
+    """SELECT c.year_month, c.total_orders, c.total_revenue,
+    p.total_orders AS prev_month_orders, p.total_revenue AS prev_month_revenue,
+    (c.total_orders - p.total_orders)::DOUBLE / nullif(p.total_orders, 0) AS order_growth,
+    (c.total_revenue - p.total_revenue) / nullif(p.total_revenue, 0) AS revenue_growth
+FROM agg_monthly_orders c LEFT JOIN agg_monthly_orders p
+    ON p.year_month = strftime(CAST(c.year_month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')""",
+    "agg_monthly_orders",
+)
+
+CATEGORY_MONTHLY_REVENUE_SQL = _sql(
+    """SELECT product_category_name_english, strftime(order_purchase_date, '%Y-%m') AS year_month,
+    count(DISTINCT order_id)::BIGINT AS total_orders, count(*)::BIGINT AS total_order_items,
+    sum(total_item_value) AS total_revenue
+FROM fact WHERE product_category_name_english IS NOT NULL GROUP BY 1, 2"""
+)
+
+STATE_TO_STATE_SHIPPING_SQL = _sql(
+    """SELECT seller_state, customer_state,
+    count(DISTINCT order_id)::BIGINT AS total_orders, count(*)::BIGINT AS total_order_items,
+    avg(freight_value) AS avg_freight_value, avg(delivery_days) AS avg_delivery_days
+FROM fact WHERE seller_state IS NOT NULL AND customer_state IS NOT NULL GROUP BY 1, 2"""
+)
+
+REPEAT_CUSTOMERS_SQL = _sql(
+    """SELECT customer_unique_id, count(DISTINCT order_id)::BIGINT AS total_orders,
+    min(order_purchase_date) AS first_purchase_date, max(order_purchase_date) AS last_purchase_date,
+    sum(total_item_value) AS total_spent
+FROM fact WHERE customer_unique_id IS NOT NULL GROUP BY 1
+HAVING count(DISTINCT order_id) >= 2"""
+)
+
+REVIEW_SCORE_BY_DELIVERY_OUTCOME_SQL = _sql(
+    """SELECT CASE WHEN is_on_time THEN 'on_time'
+        WHEN order_delivered_customer_date IS NOT NULL THEN 'late'
+        ELSE 'undelivered' END AS outcome,
+    count(DISTINCT order_id)::BIGINT AS total_orders, avg(review_score) AS avg_review_score
+FROM fact GROUP BY 1"""
+)
+
+TOP_SELLERS_BY_REVENUE_SQL = _sql(
+    """SELECT seller_id, seller_state, seller_city, total_orders, total_revenue
+FROM dim_seller ORDER BY total_revenue DESC NULLS FIRST, seller_id ASC NULLS LAST LIMIT 20""",
+    "dim_seller",
+)
+
+SELLER_ON_TIME_PERFORMANCE_SQL = _sql(
+    """SELECT seller_id, count(DISTINCT order_id)::BIGINT AS total_orders,
+    count(DISTINCT CASE WHEN order_delivered_customer_date IS NOT NULL THEN order_id END)::BIGINT
+        AS delivered_orders,
+    count(DISTINCT CASE WHEN is_on_time THEN order_id END)::BIGINT AS on_time_orders,
+    count(DISTINCT CASE WHEN is_on_time THEN order_id END)::DOUBLE
+        / nullif(count(DISTINCT CASE WHEN order_delivered_customer_date IS NOT NULL
+            THEN order_id END), 0) AS on_time_share
+FROM fact WHERE seller_id IS NOT NULL GROUP BY 1"""
+)
+
+STATE_MONTHLY_ORDERS_SQL = _sql(
+    """SELECT customer_state, strftime(order_purchase_date, '%Y-%m') AS year_month,
+    count(DISTINCT order_id)::BIGINT AS total_orders, sum(total_item_value) AS total_revenue
+FROM fact WHERE customer_state IS NOT NULL GROUP BY 1, 2"""
+)
+
+INSTALLMENTS_BY_PAYMENT_TYPE_SQL = """SELECT payment_type, payment_installments,
+    count(*)::BIGINT AS payments, sum(payment_value) AS total_value, avg(payment_value) AS avg_value
+FROM (SELECT DISTINCT * FROM order_payments) GROUP BY 1, 2"""
+
+ORDER_STATUS_SUMMARY_SQL = """SELECT order_status, count(DISTINCT order_id)::BIGINT AS total_orders,
+    count(DISTINCT order_id)::DOUBLE / sum(count(DISTINCT order_id)) OVER () AS order_share
+FROM shop_orders GROUP BY 1"""

@@ -263,8 +263,7 @@ STG_ORDERS_SQL = _with_enriched("SELECT * FROM enriched")
 
 FCT_ORDERS_SQL = _with_enriched("SELECT * FROM fact", fact=True)
 
-DIM_PRODUCT_SQL = _with_enriched(
-    """SELECT coalesce(product_category_name_english, 'unknown') AS product_category_name_english,
+DIM_PRODUCT_SELECT = """SELECT coalesce(product_category_name_english, 'unknown') AS product_category_name_english,
     product_category_name,
     count(DISTINCT order_id)::BIGINT AS total_orders,
     count(*)::BIGINT AS total_order_items,
@@ -273,10 +272,9 @@ DIM_PRODUCT_SQL = _with_enriched(
     avg(review_score) AS avg_review_score
 FROM enriched WHERE product_category_name_english IS NOT NULL
 GROUP BY 1, 2"""
-)
+DIM_PRODUCT_SQL = _with_enriched(DIM_PRODUCT_SELECT)
 
-DIM_CUSTOMER_SQL = _with_enriched(
-    """SELECT customer_state, customer_city,
+DIM_CUSTOMER_SELECT = """SELECT customer_state, customer_city,
     count(DISTINCT customer_unique_id)::BIGINT AS unique_customers,
     count(DISTINCT order_id)::BIGINT AS total_orders,
     sum(total_item_value) AS total_revenue,
@@ -285,10 +283,9 @@ DIM_CUSTOMER_SQL = _with_enriched(
     avg(delivery_days) AS avg_delivery_days
 FROM enriched WHERE customer_state IS NOT NULL
 GROUP BY 1, 2"""
-)
+DIM_CUSTOMER_SQL = _with_enriched(DIM_CUSTOMER_SELECT)
 
-DIM_SELLER_SQL = _with_enriched(
-    """SELECT seller_id, seller_state, seller_city,
+DIM_SELLER_SELECT = """SELECT seller_id, seller_state, seller_city,
     count(DISTINCT order_id)::BIGINT AS total_orders,
     count(*)::BIGINT AS total_order_items,
     sum(price) AS total_revenue,
@@ -297,10 +294,9 @@ DIM_SELLER_SQL = _with_enriched(
     avg(delivery_days) AS avg_delivery_days
 FROM enriched WHERE seller_id IS NOT NULL
 GROUP BY 1, 2, 3"""
-)
+DIM_SELLER_SQL = _with_enriched(DIM_SELLER_SELECT)
 
-DIM_DATE_SQL = _with_enriched(
-    """SELECT date_key,
+DIM_DATE_SELECT = """SELECT date_key,
     CAST(year(date_key) AS INTEGER) AS year,
     CAST(month(date_key) AS INTEGER) AS month,
     CAST(day(date_key) AS INTEGER) AS day,
@@ -311,10 +307,9 @@ DIM_DATE_SQL = _with_enriched(
     dayofweek(date_key) IN (0, 6) AS is_weekend
 FROM (SELECT DISTINCT order_purchase_date AS date_key FROM enriched
       WHERE order_purchase_date IS NOT NULL)"""
-)
+DIM_DATE_SQL = _with_enriched(DIM_DATE_SELECT)
 
-AGG_MONTHLY_ORDERS_SQL = _with_enriched(
-    """SELECT order_purchase_year, order_purchase_month,
+AGG_MONTHLY_ORDERS_SELECT = """SELECT order_purchase_year, order_purchase_month,
     strftime(order_purchase_date, '%Y-%m') AS year_month,
     count(DISTINCT order_id)::BIGINT AS total_orders,
     count(*)::BIGINT AS total_order_items,
@@ -325,12 +320,10 @@ AGG_MONTHLY_ORDERS_SQL = _with_enriched(
     count_if(is_on_time)::BIGINT AS on_time_deliveries,
     CASE WHEN count(DISTINCT order_id) = 0 THEN NULL
         ELSE count_if(is_on_time)::DOUBLE / count(DISTINCT order_id) END AS on_time_rate
-FROM fact GROUP BY 1, 2, 3""",
-    fact=True,
-)
+FROM fact GROUP BY 1, 2, 3"""
+AGG_MONTHLY_ORDERS_SQL = _with_enriched(AGG_MONTHLY_ORDERS_SELECT, fact=True)
 
-AGG_CATEGORY_PERFORMANCE_SQL = _with_enriched(
-    """SELECT coalesce(product_category_name_english, 'unknown') AS product_category_name_english,
+AGG_CATEGORY_PERFORMANCE_SELECT = """SELECT coalesce(product_category_name_english, 'unknown') AS product_category_name_english,
     count(DISTINCT order_id)::BIGINT AS total_orders,
     count(*)::BIGINT AS total_order_items,
     sum(total_item_value) AS total_revenue,
@@ -339,12 +332,10 @@ AGG_CATEGORY_PERFORMANCE_SQL = _with_enriched(
     avg(delivery_days) AS avg_delivery_days,
     count_if(is_on_time)::DOUBLE / nullif(count(DISTINCT order_id), 0) AS on_time_rate
 FROM fact WHERE product_category_name_english IS NOT NULL
-GROUP BY 1""",
-    fact=True,
-)
+GROUP BY 1"""
+AGG_CATEGORY_PERFORMANCE_SQL = _with_enriched(AGG_CATEGORY_PERFORMANCE_SELECT, fact=True)
 
-AGG_DELIVERY_PERFORMANCE_SQL = _with_enriched(
-    """SELECT customer_state,
+AGG_DELIVERY_PERFORMANCE_SELECT = """SELECT customer_state,
     count(DISTINCT order_id)::BIGINT AS total_orders,
     avg(delivery_days) AS avg_delivery_days,
     avg(estimated_delivery_days) AS avg_estimated_delivery_days,
@@ -353,18 +344,35 @@ AGG_DELIVERY_PERFORMANCE_SQL = _with_enriched(
     count_if(is_on_time)::DOUBLE / nullif(count(DISTINCT order_id), 0) AS on_time_rate,
     avg(review_score) AS avg_review_score
 FROM fact WHERE customer_state IS NOT NULL AND delivery_days IS NOT NULL
-GROUP BY 1""",
-    fact=True,
-)
+GROUP BY 1"""
+AGG_DELIVERY_PERFORMANCE_SQL = _with_enriched(AGG_DELIVERY_PERFORMANCE_SELECT, fact=True)
 
-AGG_PAYMENT_ANALYSIS_SQL = _with_enriched(
-    """SELECT payment_type,
+AGG_PAYMENT_ANALYSIS_SELECT = """SELECT payment_type,
     count(DISTINCT order_id)::BIGINT AS total_orders,
     count(*)::BIGINT AS total_order_items,
     sum(payment_value) AS total_payment_value,
     avg(payment_value) AS avg_payment_value,
     avg(review_score) AS avg_review_score
 FROM fact WHERE payment_type IS NOT NULL
-GROUP BY 1""",
-    fact=True,
-)
+GROUP BY 1"""
+AGG_PAYMENT_ANALYSIS_SQL = _with_enriched(AGG_PAYMENT_ANALYSIS_SELECT, fact=True)
+
+# Each model's statement, for composing report statements on top of them.
+MODEL_SELECTS: dict[str, tuple[str, bool]] = {
+    "dim_product": (DIM_PRODUCT_SELECT, False),
+    "dim_customer": (DIM_CUSTOMER_SELECT, False),
+    "dim_seller": (DIM_SELLER_SELECT, False),
+    "dim_date": (DIM_DATE_SELECT, False),
+    "agg_monthly_orders": (AGG_MONTHLY_ORDERS_SELECT, True),
+    "agg_category_performance": (AGG_CATEGORY_PERFORMANCE_SELECT, True),
+    "agg_delivery_performance": (AGG_DELIVERY_PERFORMANCE_SELECT, True),
+    "agg_payment_analysis": (AGG_PAYMENT_ANALYSIS_SELECT, True),
+}
+
+
+def sql_over_models(body: str, *names: str) -> str:
+    """A statement whose body can read ``enriched``, ``fact`` and the named models."""
+    from tidemart.plans.enrich import ENRICHED_ROWS_CTE
+
+    models_cte = "".join(f",\n{name} AS (\n{MODEL_SELECTS[name][0]}\n)" for name in names)
+    return "WITH " + ENRICHED_ROWS_CTE + FACT_ROWS_CTE + models_cte + "\n" + body

@@ -153,3 +153,18 @@ def row_count_report(spark: SparkSession, result: BuildResult) -> DataFrame:
     """``model, row_count`` for the models of a build, in build order."""
     rows = [(name, int(result.row_counts[name])) for name in MODEL_ORDER]
     return spark.createDataFrame(rows, "model string, row_count bigint")
+
+
+def _row_counts_sql() -> str:
+    from tidemart.plans.models import sql_over_models
+
+    counted = {"orders_enriched": "enriched", "stg_orders": "enriched", "fct_orders": "fact"}
+    body = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS model, (SELECT count(*) FROM {counted.get(name, name)})::BIGINT AS row_count"
+        for name in MODEL_ORDER
+    )
+    return sql_over_models(body, *DIMENSIONS, *MARTS)
+
+
+# Reference statement of the row counts of a build in DuckDB SQL over the raw tables.
+BUILD_MARTS_SQL = _row_counts_sql()

@@ -124,3 +124,73 @@ def payment_value_by_type(payment: DataFrame) -> DataFrame:
 def monthly_on_time_trend(monthly: DataFrame) -> DataFrame:
     """On-time rate per month, oldest first; the rate may exceed 1."""
     return monthly.select("year_month", "on_time_rate").orderBy("year_month")
+
+
+# Reference statements in DuckDB SQL over the raw tables, used to test the
+# reports; each builds the marts it reads with ``sql_over_models``.
+def _sql(body: str, *marts: str) -> str:
+    from tidemart.plans.models import sql_over_models
+
+    return sql_over_models(body, *marts)
+
+
+KPI_SUMMARY_SQL = _sql(
+    """SELECT (SELECT sum(total_orders) FROM agg_monthly_orders)::BIGINT AS total_orders,
+    (SELECT sum(total_revenue) FROM agg_monthly_orders) AS total_revenue,
+    (SELECT avg(avg_order_item_value) FROM agg_monthly_orders) AS avg_item_value,
+    (SELECT avg(avg_delivery_days) FROM agg_delivery_performance) AS avg_delivery_days,
+    (SELECT avg(on_time_rate) FROM agg_delivery_performance) * 100 AS on_time_rate_pct""",
+    "agg_monthly_orders",
+    "agg_delivery_performance",
+)
+
+MONTHLY_TREND_SQL = _sql(
+    "SELECT year_month, total_orders, total_revenue FROM agg_monthly_orders ORDER BY year_month",
+    "agg_monthly_orders",
+)
+
+_TOP_CATEGORIES = """(SELECT * FROM agg_category_performance
+    ORDER BY total_revenue DESC NULLS FIRST, product_category_name_english ASC NULLS LAST
+    LIMIT 20)"""
+
+TOP_CATEGORIES_SQL = _sql(
+    f"""SELECT product_category_name_english, total_revenue, avg_review_score
+FROM {_TOP_CATEGORIES} ORDER BY total_revenue ASC NULLS LAST, product_category_name_english""",
+    "agg_category_performance",
+)
+
+CATEGORY_DEEP_DIVE_SQL = _sql(
+    f"""SELECT product_category_name_english, total_orders, total_revenue, avg_review_score
+FROM {_TOP_CATEGORIES} ORDER BY total_revenue DESC NULLS FIRST, product_category_name_english""",
+    "agg_category_performance",
+)
+
+STATE_ON_TIME_RANKING_SQL = _sql(
+    """SELECT customer_state, on_time_rate FROM agg_delivery_performance
+ORDER BY on_time_rate DESC NULLS LAST, customer_state""",
+    "agg_delivery_performance",
+)
+
+DELIVERY_VS_REVIEW_SQL = _sql(
+    """SELECT customer_state, avg_delivery_days, avg_review_score, total_orders, on_time_rate
+FROM agg_delivery_performance ORDER BY total_orders DESC, customer_state""",
+    "agg_delivery_performance",
+)
+
+PAYMENT_SHARE_SQL = _sql(
+    """SELECT payment_type, total_orders,
+    total_orders::DOUBLE / nullif(sum(total_orders) OVER (), 0) AS order_share
+FROM agg_payment_analysis""",
+    "agg_payment_analysis",
+)
+
+PAYMENT_VALUE_BY_TYPE_SQL = _sql(
+    """SELECT payment_type, avg_payment_value, avg_review_score, total_payment_value
+FROM agg_payment_analysis ORDER BY total_payment_value DESC NULLS FIRST, payment_type""",
+    "agg_payment_analysis",
+)
+
+MONTHLY_ON_TIME_TREND_SQL = _sql(
+    "SELECT year_month, on_time_rate FROM agg_monthly_orders ORDER BY year_month",
+    "agg_monthly_orders",
+)

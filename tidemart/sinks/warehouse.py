@@ -59,9 +59,10 @@ def load_warehouse_table(
 
     The load is refused (``ContractViolation``) before anything is emptied if any
     row has no purchase date or a text longer than its column's limit. The table
-    is created if absent, emptied with ``TRUNCATE`` and loaded with the 28
-    columns in order, NULLs kept. Rows read and rows loaded are both reported
-    and must agree.
+    is created if absent, then emptied and loaded with the 28
+    columns in order, NULLs kept. Emptying and loading are one ``INSERT
+    OVERWRITE``, so readers never see a half-empty table. Rows read and rows
+    loaded are both reported and must agree.
     """
     incoming = read_published(spark, published_prefix)
     broken = contract_violation_count(incoming)
@@ -74,9 +75,9 @@ def load_warehouse_table(
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl(ENRICHED.fields)}) USING parquet{where}"
     )
-    spark.sql(f"TRUNCATE TABLE {qualified}")
     observation = Observation("rows_read")
-    incoming.observe(observation, F.count(F.lit(1)).alias("rows")).write.insertInto(qualified)
+    counted = incoming.observe(observation, F.count(F.lit(1)).alias("rows"))
+    counted.write.insertInto(qualified, overwrite=True)
     spark.catalog.refreshTable(f"{namespace}.{table}")
     rows_read = int(observation.get["rows"])
     rows_loaded = spark.table(qualified).count()

@@ -38,3 +38,21 @@ def land_raw_sources(
             written = write_parquet(df, path)
             report.append((name, "landed", written.rows_written))
     return spark.createDataFrame(report, "source_table string, action string, rows bigint")
+
+
+# Reference statement of a landing into an empty raw area, in DuckDB SQL over
+# the raw tables: every table is landed with all of its rows.
+LAND_RAW_SOURCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS source_table, 'landed' AS action, count(*)::BIGINT AS rows FROM {name}"
+    for name in (
+        "shop_orders",
+        "order_items",
+        "products",
+        "category_translation",
+        "buyers",
+        "sellers",
+        "order_payments",
+        "order_reviews",
+        "zip_geolocation",
+    )
+)

@@ -159,3 +159,25 @@ def start_monthly_stream(orders: DataFrame, table_dir: str, checkpoint_dir: str)
         .option("checkpointLocation", checkpoint_dir)
         .start()
     )
+
+
+# Reference statements in DuckDB SQL of the final sink contents once every
+# order row has arrived, over the raw tables; used in tests.
+STREAM_DEDUP_ORDERS_SQL = "SELECT DISTINCT ON (order_id) * FROM shop_orders"
+
+
+def _monthly_sql() -> str:
+    from tidemart.plans.enrich import ENRICHED_ROWS_CTE
+
+    return (
+        "WITH "
+        + ENRICHED_ROWS_CTE
+        + """
+SELECT strftime(purchase_ts, '%Y-%m') AS year_month,
+    count(DISTINCT order_id)::BIGINT AS total_orders,
+    count(DISTINCT CASE WHEN delivered_ts IS NOT NULL THEN order_id END)::BIGINT AS delivered_orders
+FROM raw_orders WHERE purchase_ts IS NOT NULL GROUP BY 1"""
+    )
+
+
+STREAM_MONTHLY_ORDERS_SQL = _monthly_sql()
