@@ -6,40 +6,44 @@ no value remains, as SQL aggregates do.
 ``on_time_rate`` keeps the historical definition: on-time item rows divided by
 distinct orders. An order with three on-time items counts three times in the
 numerator and once in the denominator, so the rate can exceed 1; it is not
-clamped. :func:`on_time_share` is the per-order share that never exceeds 1.
+clamped. ``seller_on_time_performance`` reports the per-order share instead.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from tidemart.functions.columns import null_safe_ratio
+from tidemart.functions.columns import null_safe_ratio_sql, quote, sql
 
+TOTAL_ORDERS = "count(DISTINCT `order_id`)"
+TOTAL_ORDER_ITEMS = "count(1)"
+ON_TIME_DELIVERIES = "count_if(`is_on_time`)"
+ON_TIME_RATE = null_safe_ratio_sql(ON_TIME_DELIVERIES, TOTAL_ORDERS)
 
-def total_orders() -> Column:
+
+def total_orders(alias: str = "total_orders") -> Column:
     """Distinct orders."""
-    return F.count_distinct(F.col("order_id"))
+    return sql(TOTAL_ORDERS, alias)
 
 
-def total_order_items() -> Column:
+def total_order_items(alias: str = "total_order_items") -> Column:
     """Rows, including the one row of an order without items."""
-    return F.count(F.lit(1))
+    return sql(TOTAL_ORDER_ITEMS, alias)
 
 
-def on_time_deliveries() -> Column:
+def on_time_deliveries(alias: str = "on_time_deliveries") -> Column:
     """Item rows flagged on time."""
-    return F.count_if(F.col("is_on_time"))
+    return sql(ON_TIME_DELIVERIES, alias)
 
 
-def on_time_rate() -> Column:
+def on_time_rate(alias: str = "on_time_rate") -> Column:
     """On-time item rows over distinct orders; NULL when there are no orders."""
-    return null_safe_ratio(on_time_deliveries(), total_orders())
+    return sql(ON_TIME_RATE, alias)
 
 
-def mean(column: str) -> Column:
-    return F.avg(F.col(column))
+def mean(name: str, alias: str) -> Column:
+    return sql(f"avg({quote(name)})", alias)
 
 
-def total(column: str) -> Column:
-    return F.sum(F.col(column))
+def total(name: str, alias: str) -> Column:
+    return sql(f"sum({quote(name)})", alias)

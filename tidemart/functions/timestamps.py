@@ -9,9 +9,8 @@ and delivery does not add or remove an hour.
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from tidemart.functions.columns import as_column
+from tidemart.functions.columns import quote, sql
 
 # The only accepted layout of an exported order time: yyyy-MM-dd HH:mm:ss.
 ORDER_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -19,7 +18,12 @@ ORDER_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 SECONDS_PER_DAY = 86400
 
 
-def parse_order_time(text: Column | str) -> Column:
+def parse_order_time_sql(name: str) -> str:
+    c = quote(name)
+    return f"CASE WHEN {c} RLIKE '{ORDER_TIME_PATTERN}' THEN try_cast({c} AS TIMESTAMP_NTZ) END"
+
+
+def parse_order_time(name: str, alias: str | None = None) -> Column:
     """Text ``yyyy-MM-dd HH:mm:ss`` to ``timestamp_ntz``; anything else is NULL.
 
     The layout check rejects other shapes (a date alone, a ``T`` separator,
@@ -27,28 +31,45 @@ def parse_order_time(text: Column | str) -> Column:
     impossible calendar values such as month 13 or 30 February. Neither step
     raises, so junk input becomes NULL instead of failing the job.
     """
-    text = as_column(text)
-    return F.when(
-        text.rlike(ORDER_TIME_PATTERN), text.try_cast("timestamp_ntz")
-    ).cast("timestamp_ntz")
+    return sql(parse_order_time_sql(name), alias)
+
+
+def wallclock_seconds_sql(name: str) -> str:
+    """Seconds since 1970-01-01 00:00:00 of a ``timestamp_ntz``, read as wall-clock time.
+
+    Whole days come from the calendar date and the rest from the time of day, so
+    no time zone takes part.
+    """
+    c = quote(name)
+    return (
+        f"(CAST(datediff(to_date({c}), DATE'1970-01-01') AS BIGINT) * {SECONDS_PER_DAY}"
+        f" + hour({c}) * 3600 + minute({c}) * 60 + second({c}))"
+    )
+
+
+def wallclock_seconds(name: str, alias: str | None = None) -> Column:
+    return sql(wallclock_seconds_sql(name), alias)
 
 
-def wallclock_seconds(ts: Column | str) -> Column:
-    """Seconds since 1970-01-01 00:00:00 of a ``timestamp_ntz``, read as wall-clock time."""
-    ts = as_column(ts)
-    day_number = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
-    second_of_day = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
-    return day_number * SECONDS_PER_DAY + second_of_day
+def days_between_sql(start: str, end: str) -> str:
+    return (
+        f"(CAST({wallclock_seconds_sql(end)} - {wallclock_seconds_sql(start)} AS DOUBLE)"
+        f" / {SECONDS_PER_DAY}D)"
+    )
 
 
-def days_between(start: Column | str, end: Column | str) -> Column:
+def days_between(start: str, end: str, alias: str | None = None) -> Column:
     """Elapsed whole seconds from ``start`` to ``end`` divided by 86400.
 
     NULL when either side is NULL; negative when ``end`` is before ``start``.
     """
-    return (wallclock_seconds(end) - wallclock_seconds(start)) / F.lit(float(SECONDS_PER_DAY))
+    return sql(days_between_sql(start, end), alias)
+
+
+def on_time_sql(delivered: str, estimated: str) -> str:
+    return f"coalesce({quote(delivered)} <= {quote(estimated)}, false)"
 
 
-def on_time(delivered: Column | str, estimated: Column | str) -> Column:
+def on_time(delivered: str, estimated: str, alias: str | None = None) -> Column:
     """True when delivery is at or before the estimate; false otherwise, also for NULLs."""
-    return F.coalesce(as_column(delivered) <= as_column(estimated), F.lit(False))
+    return sql(on_time_sql(delivered, estimated), alias)

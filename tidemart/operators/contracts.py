@@ -9,16 +9,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tidemart.functions.timestamps import parse_order_time
+from tidemart.functions.columns import quote, sql
+from tidemart.functions.timestamps import parse_order_time_sql
 from tidemart.schemas import WAREHOUSE_VARCHAR_LIMITS
 
 
-def _rule_checks() -> list[tuple[str, F.Column]]:
-    checks = [("null_purchase_date", F.col("order_purchase_date").isNull())]
+def _rule_checks() -> list[tuple[str, str]]:
+    """(rule name, SQL condition that is true when a row breaks the rule)."""
+    checks = [("null_purchase_date", "order_purchase_date IS NULL")]
     for column, limit in WAREHOUSE_VARCHAR_LIMITS.items():
-        checks.append((f"too_long:{column}", F.coalesce(F.length(column) > limit, F.lit(False))))
+        checks.append((f"too_long:{column}", f"coalesce(length({quote(column)}) > {limit}, false)"))
     return checks
 
 
@@ -29,21 +30,15 @@ def contract_violations(enriched: DataFrame) -> DataFrame:
     often as it occurs. All rules are evaluated in one pass with an array of
     rule names that is exploded, so the input is scanned once.
     """
-    broken = F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in _rule_checks()]),
-        lambda rule: rule.isNotNull(),
-    )
-    return enriched.select(
-        "order_id", "order_item_id", F.explode(broken).alias("rule")
-    )
+    names = ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in _rule_checks())
+    broken = sql(f"explode(filter(array({names}), r -> r IS NOT NULL))", "rule")
+    return enriched.select("order_id", "order_item_id", broken)
 
 
 def contract_violation_count(enriched: DataFrame) -> int:
     """Number of (row, rule) violations, as one global aggregate."""
-    total = F.lit(0)
-    for _, cond in _rule_checks():
-        total = total + F.count_if(cond)
-    return int(enriched.agg(total.alias("n")).first()["n"])
+    total = " + ".join(f"count_if({cond})" for _, cond in _rule_checks())
+    return int(enriched.agg(sql(total, "n")).first()["n"])
 
 
 def quarantine_invalid_orders(shop_orders: DataFrame) -> DataFrame:
@@ -52,13 +47,14 @@ def quarantine_invalid_orders(shop_orders: DataFrame) -> DataFrame:
     ``order_id``, ``order_status`` and the raw purchase text are copied
     unchanged; exact repeats appear as often as they occur.
     """
-    raw = F.col("order_purchase_timestamp")
-    reason = F.when(raw.isNull(), F.lit("missing")).when(
-        parse_order_time(raw).isNull(), F.lit("unparseable")
+    reason = sql(
+        "CASE WHEN order_purchase_timestamp IS NULL THEN 'missing' "
+        f"WHEN {parse_order_time_sql('order_purchase_timestamp')} IS NULL THEN 'unparseable' END",
+        "reason",
     )
     return shop_orders.select(
-        "order_id", "order_status", "order_purchase_timestamp", reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
+        "order_id", "order_status", "order_purchase_timestamp", reason
+    ).where("reason IS NOT NULL")
 
 
 def _violation_sql() -> str:

@@ -7,8 +7,8 @@ item-level join never multiplies rows by the number of payments or reviews.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tidemart.functions.columns import sql
 from tidemart.operators.topn import asc, desc, first_per_key
 
 
@@ -35,9 +35,7 @@ def order_review_score(reviews: DataFrame) -> DataFrame:
     Every review row counts, including repeated review ids; NULL when all of an
     order's scores are NULL.
     """
-    return reviews.groupBy("order_id").agg(
-        F.avg(F.col("review_score").cast("double")).alias("review_score")
-    )
+    return reviews.groupBy("order_id").agg(sql("avg(CAST(review_score AS DOUBLE))", "review_score"))
 
 
 def translate_categories(products: DataFrame, translation: DataFrame) -> DataFrame:

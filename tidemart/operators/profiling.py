@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from tidemart.functions.columns import quote, sql
 
 
 def repeated_rows(name: str, table: DataFrame) -> DataFrame:
@@ -22,15 +23,15 @@ def repeated_rows(name: str, table: DataFrame) -> DataFrame:
     Rows equal in every column count as one; NULL equals NULL and text is
     compared exactly, as ``GROUP BY`` does.
     """
-    per_row = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_row = table.groupBy(*table.columns).agg(sql("count(1)", "_copies"))
     return per_row.agg(
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("total_rows"),
-        F.count(F.lit(1)).cast("long").alias("distinct_rows"),
+        sql("CAST(coalesce(sum(_copies), 0) AS BIGINT)", "total_rows"),
+        sql("CAST(count(1) AS BIGINT)", "distinct_rows"),
     ).select(
-        F.lit(name).alias("source_table"),
+        sql(f"'{name}'", "source_table"),
         "total_rows",
         "distinct_rows",
-        (F.col("total_rows") - F.col("distinct_rows")).alias("repeated_rows"),
+        sql("total_rows - distinct_rows", "repeated_rows"),
     )
 
 
@@ -73,24 +74,23 @@ def orphan_rows(ref: Reference, child: DataFrame, parent: DataFrame) -> DataFram
     left-joined to the distinct parent values, so the join moves one row per
     value instead of one per child row.
     """
+    child_column, parent_column = quote(ref.column), quote(ref.parent_column)
     counts = (
-        child.where(F.col(ref.column).isNotNull())
-        .groupBy(F.col(ref.column).alias("_value"))
-        .agg(F.count(F.lit(1)).alias("_rows"))
+        child.where(f"{child_column} IS NOT NULL")
+        .groupBy(sql(child_column, "_value"))
+        .agg(sql("count(1)", "_rows"))
     )
     parents = (
-        parent.where(F.col(ref.parent_column).isNotNull())
-        .select(F.col(ref.parent_column).alias("_value"))
+        parent.where(f"{parent_column} IS NOT NULL")
+        .select(sql(parent_column, "_value"))
         .distinct()
-        .withColumn("_found", F.lit(True))
+        .select("_value", sql("true", "_found"))
     )
     joined = counts.join(parents, on="_value", how="left")
     return joined.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("child_rows"),
-        F.coalesce(F.sum(F.when(F.col("_found").isNull(), F.col("_rows"))), F.lit(0))
-        .cast("long")
-        .alias("orphan_rows"),
-    ).select(F.lit(ref.name).alias("relation"), "child_rows", "orphan_rows")
+        sql("CAST(coalesce(sum(_rows), 0) AS BIGINT)", "child_rows"),
+        sql("CAST(coalesce(sum(CASE WHEN _found IS NULL THEN _rows END), 0) AS BIGINT)", "orphan_rows"),
+    ).select(sql(f"'{ref.name}'", "relation"), "child_rows", "orphan_rows")
 
 
 def orphan_references_report(

@@ -18,8 +18,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from tidemart.functions.columns import quote, sql
 
 ERROR = "error"
 WARN = "warn"
@@ -77,48 +78,45 @@ MODEL_CHECKS: tuple[Check, ...] = (
 )
 
 
-def _failure_condition(check: Check) -> Column:
+def _failure_condition(check: Check) -> str:
+    """SQL text that is true for a failing row."""
     if check.check_name == "not_null":
-        return F.col(check.target).isNull()
+        return f"{quote(check.target)} IS NULL"
     if check.check_name == "expression":
-        return ~F.expr(check.target)
+        return f"NOT ({check.target})"
     raise ValueError(f"no row condition for {check.check_name}")
 
 
-def _report_rows(checks: Sequence[Check], failures: Sequence[Column]) -> Column:
-    """An array of report structs, one per check, for exploding into rows."""
-    return F.array(
-        *[
-            F.struct(
-                F.lit(c.model).alias("model"),
-                F.lit(c.check_name).alias("check_name"),
-                F.lit(c.target).alias("target"),
-                F.lit(c.severity).alias("severity"),
-                f.cast("long").alias("failures"),
-            )
-            for c, f in zip(checks, failures)
-        ]
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _report_rows(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Turn a one-row frame of failure counts ``_f0.._fn`` into one report row per check."""
+    entries = ", ".join(
+        f"{_literal(c.model)}, {_literal(c.check_name)}, {_literal(c.target)}, "
+        f"{_literal(c.severity)}, CAST(_f{i} AS BIGINT)"
+        for i, c in enumerate(checks)
+    )
+    return df.selectExpr(
+        f"stack({len(checks)}, {entries}) AS (model, check_name, target, severity, failures)"
     )
 
 
 def _row_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    counts = [F.count_if(_failure_condition(c)).alias(f"_f{i}") for i, c in enumerate(checks)]
-    one_row = df.agg(*counts)
-    failures = [F.col(f"_f{i}") for i in range(len(checks))]
-    return one_row.select(F.explode(_report_rows(checks, failures)).alias("r")).select("r.*")
+    counts = [sql(f"count_if({_failure_condition(c)})", f"_f{i}") for i, c in enumerate(checks)]
+    return _report_rows(df.agg(*counts), checks)
 
 
 def _unique_check(df: DataFrame, check: Check) -> DataFrame:
+    column = quote(check.target)
     repeated = (
-        df.where(F.col(check.target).isNotNull())
+        df.where(f"{column} IS NOT NULL")
         .groupBy(check.target)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-    )
-    one_row = repeated.agg(F.count(F.lit(1)).alias("_f0"))
-    return one_row.select(F.explode(_report_rows([check], [F.col("_f0")])).alias("r")).select(
-        "r.*"
+        .agg(sql("count(1)", "_n"))
+        .where("_n > 1")
     )
+    return _report_rows(repeated.agg(sql("count(1)", "_f0")), [check])
 
 
 def run_checks(models: Mapping[str, DataFrame], checks: Iterable[Check] = MODEL_CHECKS) -> DataFrame:
@@ -134,8 +132,8 @@ def run_checks(models: Mapping[str, DataFrame], checks: Iterable[Check] = MODEL_
             _unique_check(df, c) for c in checks if c.model == model and c.check_name == "unique"
         )
     report = reduce(DataFrame.unionByName, parts)
-    return report.withColumn(
-        "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
+    return report.select(
+        "*", sql("CASE WHEN failures = 0 THEN 'pass' ELSE severity END", "status")
     )
 
 

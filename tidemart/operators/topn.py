@@ -11,8 +11,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from tidemart.functions.columns import quote, sql
 
 
 @dataclass(frozen=True)
@@ -32,20 +33,20 @@ def desc(column: str, nulls_last: bool = True) -> SortKey:
     return SortKey(column, descending=True, nulls_last=nulls_last)
 
 
-def ordering_struct(keys: Sequence[SortKey]) -> Column:
-    """A struct whose natural ascending order equals the requested ordering.
+def ordering_struct_sql(keys: Sequence[SortKey]) -> str:
+    """SQL text of a struct whose natural ascending order equals the requested ordering.
 
     Struct comparison is field by field with NULL smallest, so each key is
     preceded by a NULL flag that moves NULLs to the requested end, and a
     descending numeric key is negated.
     """
-    fields: list[Column] = []
-    for i, key in enumerate(keys):
-        value = F.col(key.column)
-        null_flag = value.isNull() if key.nulls_last else value.isNotNull()
-        fields.append(null_flag.alias(f"n{i}"))
-        fields.append((-value if key.descending else value).alias(f"v{i}"))
-    return F.struct(*fields)
+    fields = []
+    for key in keys:
+        c = quote(key.column)
+        flag = f"{c} IS NULL" if key.nulls_last else f"{c} IS NOT NULL"
+        fields.append(flag)
+        fields.append(f"-{c}" if key.descending else c)
+    return f"struct({', '.join(fields)})"
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[SortKey]) -> DataFrame:
@@ -55,9 +56,6 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[SortKey])
     ordering column may be returned in either order, so the ordering should make
     ties exact copies. Output columns keep the input's names and order.
     """
-    payload = [c for c in df.columns if c not in keys]
-    chosen = F.min_by(F.struct(*[F.col(c) for c in payload]), ordering_struct(order))
-    picked = df.groupBy(*keys).agg(chosen.alias("_first"))
-    return picked.select(
-        *[F.col(k) for k in keys], *[F.col(f"_first.{c}").alias(c) for c in payload]
-    ).select(*df.columns)
+    row = f"struct({', '.join(quote(c) for c in df.columns)})"
+    chosen = sql(f"min_by({row}, {ordering_struct_sql(order)})", "_first")
+    return df.groupBy(*keys).agg(chosen).select("_first.*")

@@ -8,11 +8,10 @@ holding a large share of rows is still reduced map-side before any shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidemart.functions import measures as m
 from tidemart.functions.calendar import year_month
-from tidemart.functions.columns import null_safe_ratio
+from tidemart.functions.columns import null_safe_ratio, sql
 from tidemart.plans.reports import TOP_K, share_of_total
 
 # Relative standard error of the distinct-person estimate. Three standard
@@ -35,14 +34,15 @@ def monthly_revenue_growth(monthly: DataFrame) -> DataFrame:
         "year_month",
         "total_orders",
         "total_revenue",
-        F.date_format(
-            F.add_months(F.to_date(F.concat(F.col("year_month"), F.lit("-01"))), -1), "yyyy-MM"
-        ).alias("_prev_month"),
+        sql(
+            "date_format(add_months(to_date(concat(year_month, '-01')), -1), 'yyyy-MM')",
+            "_prev_month",
+        ),
     )
     previous = monthly.select(
-        F.col("year_month").alias("_prev_month"),
-        F.col("total_orders").alias("prev_month_orders"),
-        F.col("total_revenue").alias("prev_month_revenue"),
+        sql("year_month", "_prev_month"),
+        sql("total_orders", "prev_month_orders"),
+        sql("total_revenue", "prev_month_revenue"),
     )
     joined = current.join(previous, on="_prev_month", how="left")
     return joined.select(
@@ -51,24 +51,22 @@ def monthly_revenue_growth(monthly: DataFrame) -> DataFrame:
         "total_revenue",
         "prev_month_orders",
         "prev_month_revenue",
+        null_safe_ratio("total_orders - prev_month_orders", "prev_month_orders", "order_growth"),
         null_safe_ratio(
-            F.col("total_orders") - F.col("prev_month_orders"), F.col("prev_month_orders")
-        ).alias("order_growth"),
-        null_safe_ratio(
-            F.col("total_revenue") - F.col("prev_month_revenue"), F.col("prev_month_revenue")
-        ).alias("revenue_growth"),
+            "total_revenue - prev_month_revenue", "prev_month_revenue", "revenue_growth"
+        ),
     )
 
 
 def category_monthly_revenue(fct: DataFrame) -> DataFrame:
     """Orders, items and revenue per translated category and purchase month."""
     return (
-        fct.where(F.col("product_category_name_english").isNotNull())
-        .groupBy("product_category_name_english", year_month("order_purchase_date").alias("year_month"))
+        fct.where("product_category_name_english IS NOT NULL")
+        .groupBy("product_category_name_english", year_month("order_purchase_date", "year_month"))
         .agg(
-            m.total_orders().alias("total_orders"),
-            m.total_order_items().alias("total_order_items"),
-            m.total("total_item_value").alias("total_revenue"),
+            m.total_orders(),
+            m.total_order_items(),
+            m.total("total_item_value", "total_revenue"),
         )
     )
 
@@ -76,13 +74,13 @@ def category_monthly_revenue(fct: DataFrame) -> DataFrame:
 def state_to_state_shipping(fct: DataFrame) -> DataFrame:
     """Flows from seller state to customer state: orders, items, mean freight and days."""
     return (
-        fct.where(F.col("seller_state").isNotNull() & F.col("customer_state").isNotNull())
+        fct.where("seller_state IS NOT NULL AND customer_state IS NOT NULL")
         .groupBy("seller_state", "customer_state")
         .agg(
-            m.total_orders().alias("total_orders"),
-            m.total_order_items().alias("total_order_items"),
-            m.mean("freight_value").alias("avg_freight_value"),
-            m.mean("delivery_days").alias("avg_delivery_days"),
+            m.total_orders(),
+            m.total_order_items(),
+            m.mean("freight_value", "avg_freight_value"),
+            m.mean("delivery_days", "avg_delivery_days"),
         )
     )
 
@@ -90,37 +88,33 @@ def state_to_state_shipping(fct: DataFrame) -> DataFrame:
 def repeat_customers(fct: DataFrame) -> DataFrame:
     """People with at least two distinct orders: count, first and last date, total spent."""
     return (
-        fct.where(F.col("customer_unique_id").isNotNull())
+        fct.where("customer_unique_id IS NOT NULL")
         .groupBy("customer_unique_id")
         .agg(
-            m.total_orders().alias("total_orders"),
-            F.min("order_purchase_date").alias("first_purchase_date"),
-            F.max("order_purchase_date").alias("last_purchase_date"),
-            m.total("total_item_value").alias("total_spent"),
+            m.total_orders(),
+            sql("min(order_purchase_date)", "first_purchase_date"),
+            sql("max(order_purchase_date)", "last_purchase_date"),
+            m.total("total_item_value", "total_spent"),
         )
-        .where(F.col("total_orders") >= 2)
+        .where("total_orders >= 2")
     )
 
 
 def review_score_by_delivery_outcome(fct: DataFrame) -> DataFrame:
     """Orders and mean review for on-time, late and undelivered orders."""
-    outcome = (
-        F.when(F.col("is_on_time"), F.lit("on_time"))
-        .when(F.col("order_delivered_customer_date").isNotNull(), F.lit("late"))
-        .otherwise(F.lit("undelivered"))
-    )
-    return fct.groupBy(outcome.alias("outcome")).agg(
-        m.total_orders().alias("total_orders"),
-        m.mean("review_score").alias("avg_review_score"),
+    outcome = sql(
+        "CASE WHEN is_on_time THEN 'on_time' "
+        "WHEN order_delivered_customer_date IS NOT NULL THEN 'late' "
+        "ELSE 'undelivered' END",
+        "outcome",
     )
+    return fct.groupBy(outcome).agg(m.total_orders(), m.mean("review_score", "avg_review_score"))
 
 
 def top_sellers_by_revenue(dim_seller: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` sellers with the highest price revenue (NULL first, ties by id)."""
     return (
-        dim_seller.orderBy(
-            F.col("total_revenue").desc_nulls_first(), F.col("seller_id").asc_nulls_last()
-        )
+        dim_seller.orderBy(sql("total_revenue").desc_nulls_first(), sql("seller_id").asc_nulls_last())
         .limit(k)
         .select("seller_id", "seller_state", "seller_city", "total_orders", "total_revenue")
     )
@@ -128,31 +122,30 @@ def top_sellers_by_revenue(dim_seller: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def seller_on_time_performance(fct: DataFrame) -> DataFrame:
     """Per seller: orders, delivered orders, on-time orders and on-time share of delivered."""
-    delivered_order = F.when(F.col("order_delivered_customer_date").isNotNull(), F.col("order_id"))
-    on_time_order = F.when(F.col("is_on_time"), F.col("order_id"))
     grouped = (
-        fct.where(F.col("seller_id").isNotNull())
+        fct.where("seller_id IS NOT NULL")
         .groupBy("seller_id")
         .agg(
-            m.total_orders().alias("total_orders"),
-            F.count_distinct(delivered_order).alias("delivered_orders"),
-            F.count_distinct(on_time_order).alias("on_time_orders"),
+            m.total_orders(),
+            sql(
+                "count(DISTINCT CASE WHEN order_delivered_customer_date IS NOT NULL "
+                "THEN order_id END)",
+                "delivered_orders",
+            ),
+            sql("count(DISTINCT CASE WHEN is_on_time THEN order_id END)", "on_time_orders"),
         )
     )
-    return grouped.withColumn(
-        "on_time_share", null_safe_ratio(F.col("on_time_orders"), F.col("delivered_orders"))
+    return grouped.select(
+        "*", null_safe_ratio("on_time_orders", "delivered_orders", "on_time_share")
     )
 
 
 def state_monthly_orders(fct: DataFrame) -> DataFrame:
     """Orders and revenue per customer state and purchase month."""
     return (
-        fct.where(F.col("customer_state").isNotNull())
-        .groupBy("customer_state", year_month("order_purchase_date").alias("year_month"))
-        .agg(
-            m.total_orders().alias("total_orders"),
-            m.total("total_item_value").alias("total_revenue"),
-        )
+        fct.where("customer_state IS NOT NULL")
+        .groupBy("customer_state", year_month("order_purchase_date", "year_month"))
+        .agg(m.total_orders(), m.total("total_item_value", "total_revenue"))
     )
 
 
@@ -164,17 +157,15 @@ def installments_by_payment_type(payments: DataFrame) -> DataFrame:
     """
     unique = payments.dropDuplicates(["order_id", "payment_sequential"])
     return unique.groupBy("payment_type", "payment_installments").agg(
-        F.count(F.lit(1)).alias("payments"),
-        F.sum("payment_value").alias("total_value"),
-        F.avg("payment_value").alias("avg_value"),
+        sql("count(1)", "payments"),
+        sql("sum(payment_value)", "total_value"),
+        sql("avg(payment_value)", "avg_value"),
     )
 
 
 def order_status_summary(shop_orders: DataFrame) -> DataFrame:
     """Orders and share of orders per exported status (exact text)."""
-    per_status = shop_orders.groupBy("order_status").agg(
-        F.count_distinct("order_id").alias("total_orders")
-    )
+    per_status = shop_orders.groupBy("order_status").agg(m.total_orders())
     return share_of_total(per_status, "total_orders", "order_share")
 
 
@@ -184,10 +175,11 @@ def approx_unique_customers_by_month(fct: DataFrame) -> DataFrame:
     The sketch is mergeable, so each task sends one small sketch per month
     instead of every person id.
     """
-    return fct.groupBy(year_month("order_purchase_date").alias("year_month")).agg(
-        F.approx_count_distinct("customer_unique_id", rsd=UNIQUE_CUSTOMERS_RSD)
-        .cast("double")
-        .alias("unique_customers_estimate")
+    return fct.groupBy(year_month("order_purchase_date", "year_month")).agg(
+        sql(
+            f"CAST(approx_count_distinct(customer_unique_id, {UNIQUE_CUSTOMERS_RSD}) AS DOUBLE)",
+            "unique_customers_estimate",
+        )
     )
 
 
@@ -199,21 +191,23 @@ def approx_delivery_quantiles_by_state(fct: DataFrame) -> DataFrame:
     map-side before the shuffle.
     """
     per_order = (
-        fct.where(F.col("customer_state").isNotNull() & F.col("delivery_days").isNotNull())
+        fct.where("customer_state IS NOT NULL AND delivery_days IS NOT NULL")
         .select("customer_state", "order_id", "delivery_days")
         .dropDuplicates(["customer_state", "order_id"])
     )
-    quantiles = F.percentile_approx(
-        "delivery_days", [0.5, 0.9], QUANTILE_ACCURACY
-    )
     return (
         per_order.groupBy("customer_state")
-        .agg(F.count(F.lit(1)).alias("delivered_orders"), quantiles.alias("_q"))
+        .agg(
+            sql("count(1)", "delivered_orders"),
+            sql(
+                f"percentile_approx(delivery_days, array(0.5D, 0.9D), {QUANTILE_ACCURACY})", "_q"
+            ),
+        )
         .select(
             "customer_state",
             "delivered_orders",
-            F.col("_q")[0].alias("median_delivery_days"),
-            F.col("_q")[1].alias("p90_delivery_days"),
+            sql("_q[0]", "median_delivery_days"),
+            sql("_q[1]", "p90_delivery_days"),
         )
     )
 

@@ -16,8 +16,8 @@ does that. Rows without a readable purchase time are dropped before any join.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tidemart.functions.columns import sql
 from tidemart.functions.timestamps import days_between, on_time, parse_order_time
 from tidemart.operators.lookups import dominant_payment, order_review_score, translate_categories
 from tidemart.schemas import ENRICHED_COLUMNS
@@ -47,26 +47,24 @@ def parse_orders(shop_orders: DataFrame) -> DataFrame:
         "order_id",
         "customer_id",
         "order_status",
-        parse_order_time("order_purchase_timestamp").alias("order_purchase_timestamp"),
-        parse_order_time("order_delivered_customer_date").alias("order_delivered_customer_date"),
-        parse_order_time("order_estimated_delivery_date").alias("order_estimated_delivery_date"),
+        parse_order_time("order_purchase_timestamp", "order_purchase_timestamp"),
+        parse_order_time("order_delivered_customer_date", "order_delivered_customer_date"),
+        parse_order_time("order_estimated_delivery_date", "order_estimated_delivery_date"),
     )
-    purchase = F.col("order_purchase_timestamp")
+    purchase = "order_purchase_timestamp"
     return parsed.select(
         "order_id",
         "customer_id",
         "order_status",
-        purchase.alias("order_purchase_timestamp"),
-        F.to_date(purchase).alias("order_purchase_date"),
-        F.year(purchase).alias("order_purchase_year"),
-        F.month(purchase).alias("order_purchase_month"),
+        purchase,
+        sql(f"to_date({purchase})", "order_purchase_date"),
+        sql(f"year({purchase})", "order_purchase_year"),
+        sql(f"month({purchase})", "order_purchase_month"),
         "order_delivered_customer_date",
         "order_estimated_delivery_date",
-        days_between(purchase, "order_delivered_customer_date").alias("delivery_days"),
-        days_between(purchase, "order_estimated_delivery_date").alias("estimated_delivery_days"),
-        on_time("order_delivered_customer_date", "order_estimated_delivery_date").alias(
-            "is_on_time"
-        ),
+        days_between(purchase, "order_delivered_customer_date", "delivery_days"),
+        days_between(purchase, "order_estimated_delivery_date", "estimated_delivery_days"),
+        on_time("order_delivered_customer_date", "order_estimated_delivery_date", "is_on_time"),
     )
 
 
@@ -82,7 +80,7 @@ def parse_order_timestamps(shop_orders: DataFrame) -> DataFrame:
 
 def order_grain(src: RawSources) -> DataFrame:
     """Dated orders with buyer, dominant payment and mean review: one row per order row."""
-    orders = parse_orders(src.shop_orders).where(F.col("order_purchase_timestamp").isNotNull())
+    orders = parse_orders(src.shop_orders).where("order_purchase_timestamp IS NOT NULL")
     buyers = src.buyers.select(
         "customer_id", "customer_unique_id", "customer_city", "customer_state"
     )
@@ -108,9 +106,8 @@ def item_grain(src: RawSources) -> DataFrame:
 def enrich_orders(src: RawSources) -> DataFrame:
     """The 28-column item-level table (see the module docstring for the plan)."""
     joined = order_grain(src).join(item_grain(src), on="order_id", how="left")
-    return joined.withColumn(
-        "total_item_value", F.col("price") + F.col("freight_value")
-    ).select(*ENRICHED_COLUMNS)
+    total = sql("`price` + `freight_value`", "total_item_value")
+    return joined.select(*[total if c == "total_item_value" else c for c in ENRICHED_COLUMNS])
 
 
 # Reference statement of the enriched rows in DuckDB SQL, over the raw tables

@@ -16,7 +16,6 @@ sum ``price`` only, while the customer dimension and the marts sum
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidemart.functions import measures as m
 from tidemart.functions.calendar import (
@@ -26,10 +25,23 @@ from tidemart.functions.calendar import (
     month_name,
     year_month,
 )
+from tidemart.functions.columns import quote, sql
 from tidemart.functions.keys import surrogate_key
 from tidemart.operators.topn import asc, first_per_key
 from tidemart.schemas import ENRICHED, FACT_COLUMNS
 
+
+def _english_category():
+    """The English category name, 'unknown' when missing.
+
+    The models filter NULL names out first, so the default only guards against
+    a changed filter.
+    """
+    return sql(
+        "coalesce(`product_category_name_english`, 'unknown')", "product_category_name_english"
+    )
+
+
 # The order that picks the surviving row among rows sharing (order_id,
 # order_item_id). Rows still tied on all of these are exact copies.
 FACT_DEDUP_ORDER = [
@@ -48,9 +60,17 @@ def stg_orders(enriched: DataFrame) -> DataFrame:
     instead of failing the job. Casts to the type a column already has are
     removed by the optimizer.
     """
-    return enriched.select(
-        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in ENRICHED.fields]
-    )
+    actual = dict(enriched.dtypes)
+    wanted = [(f.name, f.dataType.simpleString()) for f in ENRICHED.fields]
+    if list(actual.items()) == wanted:
+        return enriched
+    columns = [
+        f.name
+        if actual.get(f.name) == f.dataType.simpleString()
+        else sql(f"try_cast({quote(f.name)} AS {f.dataType.simpleString()})", f.name)
+        for f in ENRICHED.fields
+    ]
+    return enriched.select(*columns)
 
 
 def fct_orders(stg: DataFrame) -> DataFrame:
@@ -61,29 +81,22 @@ def fct_orders(stg: DataFrame) -> DataFrame:
     freight (ascending, NULLs last) is kept; a NULL item number is one value.
     The key is the MD5 of ``order_id-order_item_id``.
     """
-    dated = stg.where(F.col("order_purchase_date").isNotNull())
+    dated = stg.where("order_purchase_date IS NOT NULL")
     deduped = first_per_key(dated, keys=["order_id", "order_item_id"], order=FACT_DEDUP_ORDER)
-    return deduped.withColumn(
-        "order_item_key", surrogate_key("order_id", "order_item_id")
-    ).select(*FACT_COLUMNS)
+    return deduped.select(surrogate_key("order_id", "order_item_id", alias="order_item_key"), "*")
 
 
 def dim_product(stg: DataFrame) -> DataFrame:
     """Per translated category: orders, items, price revenue, mean price and review."""
     return (
-        stg.where(F.col("product_category_name_english").isNotNull())
-        .groupBy(
-            F.coalesce(F.col("product_category_name_english"), F.lit("unknown")).alias(
-                "product_category_name_english"
-            ),
-            "product_category_name",
-        )
+        stg.where("product_category_name_english IS NOT NULL")
+        .groupBy(_english_category(), "product_category_name")
         .agg(
-            m.total_orders().alias("total_orders"),
-            m.total_order_items().alias("total_order_items"),
-            m.total("price").alias("total_revenue"),
-            m.mean("price").alias("avg_item_price"),
-            m.mean("review_score").alias("avg_review_score"),
+            m.total_orders("total_orders"),
+            m.total_order_items("total_order_items"),
+            m.total("price", "total_revenue"),
+            m.mean("price", "avg_item_price"),
+            m.mean("review_score", "avg_review_score"),
         )
     )
 
@@ -91,15 +104,15 @@ def dim_product(stg: DataFrame) -> DataFrame:
 def dim_customer(stg: DataFrame) -> DataFrame:
     """Per customer state and city (exact text): people, orders, revenue and means."""
     return (
-        stg.where(F.col("customer_state").isNotNull())
+        stg.where("customer_state IS NOT NULL")
         .groupBy("customer_state", "customer_city")
         .agg(
-            F.count_distinct("customer_unique_id").alias("unique_customers"),
-            m.total_orders().alias("total_orders"),
-            m.total("total_item_value").alias("total_revenue"),
-            m.mean("total_item_value").alias("avg_order_item_value"),
-            m.mean("review_score").alias("avg_review_score"),
-            m.mean("delivery_days").alias("avg_delivery_days"),
+            sql("count(DISTINCT `customer_unique_id`)", "unique_customers"),
+            m.total_orders("total_orders"),
+            m.total("total_item_value", "total_revenue"),
+            m.mean("total_item_value", "avg_order_item_value"),
+            m.mean("review_score", "avg_review_score"),
+            m.mean("delivery_days", "avg_delivery_days"),
         )
     )
 
@@ -107,15 +120,15 @@ def dim_customer(stg: DataFrame) -> DataFrame:
 def dim_seller(stg: DataFrame) -> DataFrame:
     """Per seller and its place: orders, items, price revenue and means."""
     return (
-        stg.where(F.col("seller_id").isNotNull())
+        stg.where("seller_id IS NOT NULL")
         .groupBy("seller_id", "seller_state", "seller_city")
         .agg(
-            m.total_orders().alias("total_orders"),
-            m.total_order_items().alias("total_order_items"),
-            m.total("price").alias("total_revenue"),
-            m.mean("price").alias("avg_item_price"),
-            m.mean("review_score").alias("avg_review_score"),
-            m.mean("delivery_days").alias("avg_delivery_days"),
+            m.total_orders("total_orders"),
+            m.total_order_items("total_order_items"),
+            m.total("price", "total_revenue"),
+            m.mean("price", "avg_item_price"),
+            m.mean("review_score", "avg_review_score"),
+            m.mean("delivery_days", "avg_delivery_days"),
         )
     )
 
@@ -123,21 +136,20 @@ def dim_seller(stg: DataFrame) -> DataFrame:
 def dim_date(stg: DataFrame) -> DataFrame:
     """One row per purchase date that occurs, with its calendar attributes."""
     dates = (
-        stg.where(F.col("order_purchase_date").isNotNull())
-        .select(F.col("order_purchase_date").alias("date_key"))
+        stg.where("order_purchase_date IS NOT NULL")
+        .select(sql("order_purchase_date", "date_key"))
         .distinct()
     )
-    day = F.col("date_key")
     return dates.select(
-        day.alias("date_key"),
-        F.year(day).alias("year"),
-        F.month(day).alias("month"),
-        F.dayofmonth(day).alias("day"),
-        day_of_week(day).alias("day_of_week"),
-        day_name(day).alias("day_name"),
-        month_name(day).alias("month_name"),
-        year_month(day).alias("year_month"),
-        is_weekend(day).alias("is_weekend"),
+        "date_key",
+        sql("year(date_key)", "year"),
+        sql("month(date_key)", "month"),
+        sql("dayofmonth(date_key)", "day"),
+        day_of_week("date_key", "day_of_week"),
+        day_name("date_key", "day_name"),
+        month_name("date_key", "month_name"),
+        year_month("date_key", "year_month"),
+        is_weekend("date_key", "is_weekend"),
     )
 
 
@@ -147,17 +159,17 @@ def agg_monthly_orders(fct: DataFrame) -> DataFrame:
         fct.groupBy(
             "order_purchase_year",
             "order_purchase_month",
-            year_month("order_purchase_date").alias("year_month"),
+            year_month("order_purchase_date", "year_month"),
         )
         .agg(
-            m.total_orders().alias("total_orders"),
-            m.total_order_items().alias("total_order_items"),
-            m.total("total_item_value").alias("total_revenue"),
-            m.mean("total_item_value").alias("avg_order_item_value"),
-            m.mean("review_score").alias("avg_review_score"),
-            m.mean("delivery_days").alias("avg_delivery_days"),
-            m.on_time_deliveries().alias("on_time_deliveries"),
-            m.on_time_rate().alias("on_time_rate"),
+            m.total_orders("total_orders"),
+            m.total_order_items("total_order_items"),
+            m.total("total_item_value", "total_revenue"),
+            m.mean("total_item_value", "avg_order_item_value"),
+            m.mean("review_score", "avg_review_score"),
+            m.mean("delivery_days", "avg_delivery_days"),
+            m.on_time_deliveries("on_time_deliveries"),
+            m.on_time_rate("on_time_rate"),
         )
     )
 
@@ -165,38 +177,33 @@ def agg_monthly_orders(fct: DataFrame) -> DataFrame:
 def agg_category_performance(fct: DataFrame) -> DataFrame:
     """Per translated category: orders, items, revenue, means and on-time rate."""
     return (
-        fct.where(F.col("product_category_name_english").isNotNull())
-        .groupBy(
-            F.coalesce(F.col("product_category_name_english"), F.lit("unknown")).alias(
-                "product_category_name_english"
-            )
-        )
+        fct.where("product_category_name_english IS NOT NULL")
+        .groupBy(_english_category())
         .agg(
-            m.total_orders().alias("total_orders"),
-            m.total_order_items().alias("total_order_items"),
-            m.total("total_item_value").alias("total_revenue"),
-            m.mean("total_item_value").alias("avg_order_item_value"),
-            m.mean("review_score").alias("avg_review_score"),
-            m.mean("delivery_days").alias("avg_delivery_days"),
-            m.on_time_rate().alias("on_time_rate"),
+            m.total_orders("total_orders"),
+            m.total_order_items("total_order_items"),
+            m.total("total_item_value", "total_revenue"),
+            m.mean("total_item_value", "avg_order_item_value"),
+            m.mean("review_score", "avg_review_score"),
+            m.mean("delivery_days", "avg_delivery_days"),
+            m.on_time_rate("on_time_rate"),
         )
     )
 
 
 def agg_delivery_performance(fct: DataFrame) -> DataFrame:
     """Per customer state over delivered rows: durations, delay, on-time counts, review."""
-    delay = F.col("delivery_days") - F.col("estimated_delivery_days")
     return (
-        fct.where(F.col("customer_state").isNotNull() & F.col("delivery_days").isNotNull())
+        fct.where("customer_state IS NOT NULL AND delivery_days IS NOT NULL")
         .groupBy("customer_state")
         .agg(
-            m.total_orders().alias("total_orders"),
-            m.mean("delivery_days").alias("avg_delivery_days"),
-            m.mean("estimated_delivery_days").alias("avg_estimated_delivery_days"),
-            F.avg(delay).alias("avg_delay_days"),
-            m.on_time_deliveries().alias("on_time_deliveries"),
-            m.on_time_rate().alias("on_time_rate"),
-            m.mean("review_score").alias("avg_review_score"),
+            m.total_orders("total_orders"),
+            m.mean("delivery_days", "avg_delivery_days"),
+            m.mean("estimated_delivery_days", "avg_estimated_delivery_days"),
+            sql("avg(`delivery_days` - `estimated_delivery_days`)", "avg_delay_days"),
+            m.on_time_deliveries("on_time_deliveries"),
+            m.on_time_rate("on_time_rate"),
+            m.mean("review_score", "avg_review_score"),
         )
     )
 
@@ -208,14 +215,14 @@ def agg_payment_analysis(fct: DataFrame) -> DataFrame:
     once per item in the total and the mean.
     """
     return (
-        fct.where(F.col("payment_type").isNotNull())
+        fct.where("payment_type IS NOT NULL")
         .groupBy("payment_type")
         .agg(
-            m.total_orders().alias("total_orders"),
-            m.total_order_items().alias("total_order_items"),
-            m.total("payment_value").alias("total_payment_value"),
-            m.mean("payment_value").alias("avg_payment_value"),
-            m.mean("review_score").alias("avg_review_score"),
+            m.total_orders("total_orders"),
+            m.total_order_items("total_order_items"),
+            m.total("payment_value", "total_payment_value"),
+            m.mean("payment_value", "avg_payment_value"),
+            m.mean("review_score", "avg_review_score"),
         )
     )
 

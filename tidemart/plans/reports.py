@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemart.functions.columns import null_safe_ratio
+from tidemart.functions.columns import null_safe_ratio_sql, sql
 
 TOP_K = 20
 
@@ -27,28 +27,27 @@ def kpi_summary(monthly: DataFrame, delivery: DataFrame) -> DataFrame:
     Both marts are stacked into one frame and reduced by a single global
     aggregate, so no join is needed to put the figures side by side.
     """
-    null = F.lit(None).cast("double")
     stacked = monthly.select(
-        F.col("total_orders").cast("long").alias("total_orders"),
-        F.col("total_revenue").alias("total_revenue"),
-        F.col("avg_order_item_value").alias("avg_item_value"),
-        null.alias("avg_delivery_days"),
-        null.alias("on_time_rate"),
+        sql("CAST(total_orders AS BIGINT)", "total_orders"),
+        "total_revenue",
+        sql("avg_order_item_value", "avg_item_value"),
+        sql("CAST(NULL AS DOUBLE)", "avg_delivery_days"),
+        sql("CAST(NULL AS DOUBLE)", "on_time_rate"),
     ).unionByName(
         delivery.select(
-            F.lit(None).cast("long").alias("total_orders"),
-            null.alias("total_revenue"),
-            null.alias("avg_item_value"),
-            F.col("avg_delivery_days"),
-            F.col("on_time_rate"),
+            sql("CAST(NULL AS BIGINT)", "total_orders"),
+            sql("CAST(NULL AS DOUBLE)", "total_revenue"),
+            sql("CAST(NULL AS DOUBLE)", "avg_item_value"),
+            "avg_delivery_days",
+            "on_time_rate",
         )
     )
     return stacked.agg(
-        F.sum("total_orders").cast("long").alias("total_orders"),
-        F.sum("total_revenue").alias("total_revenue"),
-        F.avg("avg_item_value").alias("avg_item_value"),
-        F.avg("avg_delivery_days").alias("avg_delivery_days"),
-        (F.avg("on_time_rate") * 100.0).alias("on_time_rate_pct"),
+        sql("CAST(sum(total_orders) AS BIGINT)", "total_orders"),
+        sql("sum(total_revenue)", "total_revenue"),
+        sql("avg(avg_item_value)", "avg_item_value"),
+        sql("avg(avg_delivery_days)", "avg_delivery_days"),
+        sql("avg(on_time_rate) * 100.0D", "on_time_rate_pct"),
     )
 
 
@@ -60,8 +59,7 @@ def monthly_trend(monthly: DataFrame) -> DataFrame:
 def _top_revenue_categories(category: DataFrame, k: int) -> DataFrame:
     """The ``k`` categories with the highest revenue (NULL first, ties by name)."""
     return category.orderBy(
-        F.col("total_revenue").desc_nulls_first(),
-        F.col("product_category_name_english").asc_nulls_last(),
+        F.desc_nulls_first("total_revenue"), F.asc_nulls_last("product_category_name_english")
     ).limit(k)
 
 
@@ -70,7 +68,7 @@ def top_categories(category: DataFrame, k: int = TOP_K) -> DataFrame:
     return (
         _top_revenue_categories(category, k)
         .select("product_category_name_english", "total_revenue", "avg_review_score")
-        .orderBy(F.col("total_revenue").asc_nulls_last(), "product_category_name_english")
+        .orderBy(F.asc_nulls_last("total_revenue"), "product_category_name_english")
     )
 
 
@@ -79,14 +77,14 @@ def category_deep_dive(category: DataFrame, k: int = TOP_K) -> DataFrame:
     return (
         _top_revenue_categories(category, k)
         .select("product_category_name_english", "total_orders", "total_revenue", "avg_review_score")
-        .orderBy(F.col("total_revenue").desc_nulls_first(), "product_category_name_english")
+        .orderBy(F.desc_nulls_first("total_revenue"), "product_category_name_english")
     )
 
 
 def state_on_time_ranking(delivery: DataFrame) -> DataFrame:
     """States by on-time rate, best first, NULL rates last, ties by state."""
     return delivery.select("customer_state", "on_time_rate").orderBy(
-        F.col("on_time_rate").desc_nulls_last(), F.col("customer_state").asc_nulls_last()
+        F.desc_nulls_last("on_time_rate"), F.asc_nulls_last("customer_state")
     )
 
 
@@ -94,7 +92,7 @@ def delivery_vs_review(delivery: DataFrame) -> DataFrame:
     """Delivery days, review, orders and on-time rate per state, busiest first."""
     return delivery.select(
         "customer_state", "avg_delivery_days", "avg_review_score", "total_orders", "on_time_rate"
-    ).orderBy(F.col("total_orders").desc_nulls_last(), F.col("customer_state").asc_nulls_last())
+    ).orderBy(F.desc_nulls_last("total_orders"), F.asc_nulls_last("customer_state"))
 
 
 def share_of_total(df: DataFrame, count_column: str, share_column: str) -> DataFrame:
@@ -103,8 +101,10 @@ def share_of_total(df: DataFrame, count_column: str, share_column: str) -> DataF
     The input is one row per group of a low-cardinality key (payment types,
     order statuses), so the total is taken with a window over the whole result.
     """
-    total = F.sum(count_column).over(Window.partitionBy())
-    return df.withColumn(share_column, null_safe_ratio(F.col(count_column), total))
+    total = F.sum(count_column).over(Window.partitionBy()).alias("_total")
+    with_total = df.select("*", total)
+    share = sql(null_safe_ratio_sql(count_column, "_total"), share_column)
+    return with_total.select(*df.columns, share)
 
 
 def payment_share(payment: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def payment_value_by_type(payment: DataFrame) -> DataFrame:
     """Mean payment and review per type, largest total value first (NULL first)."""
     return payment.select(
         "payment_type", "avg_payment_value", "avg_review_score", "total_payment_value"
-    ).orderBy(F.col("total_payment_value").desc_nulls_first(), F.col("payment_type").asc_nulls_last())
+    ).orderBy(F.desc_nulls_first("total_payment_value"), F.asc_nulls_last("payment_type"))
 
 
 def monthly_on_time_trend(monthly: DataFrame) -> DataFrame:

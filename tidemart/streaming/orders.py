@@ -19,11 +19,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemart.functions.calendar import year_month
-from tidemart.functions.timestamps import parse_order_time
+from tidemart.functions.columns import sql
+from tidemart.functions.timestamps import parse_order_time_sql
 from tidemart.plans import enrich
 from tidemart.schemas import ENRICHED_COLUMNS, SHOP_ORDERS
 from tidemart.sources.raw import RawSources
@@ -82,16 +81,15 @@ def materialise_lookups(sources: RawSources) -> StaticLookups:
 
 def enrich_order_rows(orders: DataFrame, lookups: StaticLookups) -> DataFrame:
     """Enriched rows of a (streaming or static) frame of raw order rows."""
-    parsed = enrich.parse_orders(orders).where(F.col("order_purchase_timestamp").isNotNull())
+    parsed = enrich.parse_orders(orders).where("order_purchase_timestamp IS NOT NULL")
     joined = (
         parsed.join(lookups.buyers, on="customer_id", how="left")
         .join(lookups.payments, on="order_id", how="left")
         .join(lookups.reviews, on="order_id", how="left")
         .join(lookups.items, on="order_id", how="left")
     )
-    return joined.withColumn("total_item_value", F.col("price") + F.col("freight_value")).select(
-        *ENRICHED_COLUMNS
-    )
+    total = sql("`price` + `freight_value`", "total_item_value")
+    return joined.select(*[total if c == "total_item_value" else c for c in ENRICHED_COLUMNS])
 
 
 def start_enrich_stream(
@@ -126,17 +124,19 @@ def monthly_counts(orders: DataFrame) -> DataFrame:
     Rows whose purchase time is not a valid ``yyyy-MM-dd HH:mm:ss`` are ignored,
     repeats of an order count once, and nothing is dropped for lateness.
     """
+    purchase = parse_order_time_sql("order_purchase_timestamp")
+    delivered = parse_order_time_sql("order_delivered_customer_date")
     dated = orders.select(
         "order_id",
-        year_month(parse_order_time("order_purchase_timestamp")).alias("year_month"),
-        parse_order_time("order_delivered_customer_date").isNotNull().alias("_delivered"),
-    ).where(F.col("year_month").isNotNull())
+        sql(f"date_format({purchase}, 'yyyy-MM')", "year_month"),
+        sql(f"{delivered} IS NOT NULL", "_delivered"),
+    ).where("year_month IS NOT NULL")
     return (
         dated.dropDuplicates(["order_id"])
         .groupBy("year_month")
         .agg(
-            F.count(F.lit(1)).alias("total_orders"),
-            F.count_if(F.col("_delivered")).alias("delivered_orders"),
+            sql("count(1)", "total_orders"),
+            sql("count_if(_delivered)", "delivered_orders"),
         )
     )
 
