@@ -11,7 +11,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tidemart.functions.columns import sql
 from tidemart.schemas import RAW_SCHEMAS
 
 
@@ -42,15 +44,23 @@ _MULTILINE_CSV = {"order_reviews"}
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one raw table exported as CSV with a header, using its declared schema.
-
-    The header is checked against the declared column names
-    (``enforceSchema=false``), so a reordered file is read by name instead of
-    being silently misread by position. Zip prefixes stay text, keeping leading
-    zeros. Malformed values become NULL.
+    """Read one raw table exported as CSV with a header, using its declared types.
+
+    Columns are matched by header name, not by position: the header is read
+    first (one line, no inference), the declared types are arranged in the
+    file's column order, Spark checks the header against them
+    (``enforceSchema=false``), and the result is returned in declared order.
+    Declared columns missing from the file are NULL; unknown ones are dropped.
+    Zip prefixes stay text, keeping leading zeros. Malformed values become NULL.
     """
+    declared = RAW_SCHEMAS[name]
+    header = spark.read.option("header", "true").csv(path).columns
+    by_name = {f.name: f for f in declared.fields}
+    in_file_order = StructType(
+        [by_name.get(col, StructField(col, StringType(), True)) for col in header]
+    )
     reader = (
-        spark.read.schema(RAW_SCHEMAS[name])
+        spark.read.schema(in_file_order)
         .option("header", "true")
         .option("enforceSchema", "false")
         .option("mode", "PERMISSIVE")
@@ -58,7 +68,13 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     )
     if name in _MULTILINE_CSV:
         reader = reader.option("multiLine", "true").option("escape", '"')
-    return reader.csv(path)
+    frame = reader.csv(path)
+    return frame.select(
+        *[
+            f.name if f.name in header else sql(f"CAST(NULL AS {f.dataType.simpleString()})", f.name)
+            for f in declared.fields
+        ]
+    )
 
 
 @dataclass(frozen=True)
