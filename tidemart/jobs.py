@@ -424,4 +424,4 @@ def late_delivery_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train the late-delivery model on delivered orders and score the open orders."""
     from tidemart.plans import risk
 
-    return risk.score_open_orders(_fct(spark, source_dir))
+    return risk.score_open_orders(_fct(spark, source_dir), new_work_dir(spark, "risk-model"))

@@ -136,14 +136,20 @@ class RiskModel:
         )
 
 
-def train(features: DataFrame, reg_param: float = 0.01) -> RiskModel:
-    """Fit the risk pipeline on delivered orders."""
-    return RiskModel(risk_pipeline(reg_param).fit(delivered(features)))
+def train(features: DataFrame, model_dir: str, reg_param: float = 0.01) -> RiskModel:
+    """Fit the risk pipeline on delivered orders, store it in ``model_dir`` and load it back.
+
+    Scoring always uses the stored model, the artefact a scheduled scoring job
+    would load; the reloaded model also carries no training summary.
+    """
+    fitted = risk_pipeline(reg_param).fit(delivered(features))
+    fitted.write().overwrite().save(model_dir)
+    return RiskModel(PipelineModel.load(model_dir))
 
 
-def score_open_orders(enriched: DataFrame) -> DataFrame:
+def score_open_orders(enriched: DataFrame, model_dir: str) -> DataFrame:
     """Train on delivered orders and return open orders with their late probability."""
     features = order_features(enriched).checkpoint(eager=True)
-    model = train(features)
+    model = train(features, model_dir)
     scored = model.score(open_orders(features))
     return scored.withColumn("predicted_late", F.col("late_probability") >= 0.5)
