@@ -55,7 +55,13 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[SortKey])
     NULL key values form one group, as in ``GROUP BY``. Rows that tie on every
     ordering column may be returned in either order, so the ordering should make
     ties exact copies. Output columns keep the input's names and order.
+
+    The key columns are passed through from the grouping itself, so the result
+    stays known to be hash-partitioned by ``keys`` and a following join or
+    aggregation on them needs no further shuffle.
     """
-    row = f"struct({', '.join(quote(c) for c in df.columns)})"
+    payload = [c for c in df.columns if c not in keys]
+    row = f"struct({', '.join(quote(c) for c in payload)})"
     chosen = sql(f"min_by({row}, {ordering_struct_sql(order)})", "_first")
-    return df.groupBy(*keys).agg(chosen).select("_first.*")
+    picked = df.groupBy(*keys).agg(chosen).select(*keys, "_first.*")
+    return picked if picked.columns == df.columns else picked.select(*df.columns)

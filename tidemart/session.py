@@ -14,12 +14,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins from runtime
 # sizes (broadcast only when a side is measured small), coalesces small shuffle
-# partitions and splits skewed join partitions, so one hot key cannot pin a
-# whole join on one task.
+# partitions towards 256 MB and splits skewed join partitions - even when that
+# costs an extra shuffle - so one hot key (a seller with a tenth of all items, an
+# order repeated many times) cannot pin a whole join on one task.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",

@@ -33,6 +33,38 @@ def read_published(spark: SparkSession, prefix: str) -> DataFrame:
     )
 
 
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """A source table or a built model from the catalog, by (qualified) name."""
+    return spark.table(name)
+
+
+def materialize(
+    spark: SparkSession,
+    df: DataFrame,
+    name: str,
+    kind: str = "table",
+    location: str | None = None,
+) -> None:
+    """Publish ``df`` as ``namespace.name``: a view, or a table rebuilt in full.
+
+    The namespace is created if absent. A view is registered as a temporary
+    view named after the model (persistent views need SQL text); a table is
+    replaced in full, stored at ``location`` when given.
+    """
+    namespace, _, model = name.rpartition(".")
+    if namespace:
+        ensure_namespace(spark, namespace)
+    if kind == "view":
+        df.createOrReplaceTempView(model)
+        return
+    if kind != "table":
+        raise ValueError(f"unknown materialization {kind!r}")
+    writer = df.write.mode("overwrite").format("parquet")
+    if location:
+        writer = writer.option("path", location)
+    writer.saveAsTable(name)
+
+
 class ContractViolation(ValueError):
     """Raised when input breaks the warehouse table's contract; nothing was changed."""
 
