@@ -6,8 +6,8 @@ Shape of the plan (see ``enrich_orders``):
   dominant payment and to the mean review score (both already one row per
   ``order_id``, and already hash-partitioned by it from their aggregation);
 * item grain: items left-joined to translated products and to sellers;
-* the two sides meet in one left join on ``order_id``, so an order without
-  items keeps one row with NULL item, product and seller columns.
+* the two sides meet on ``order_id``; an order without items keeps one row
+  with NULL item, product and seller columns.
 
 Repeated input rows multiply and nothing is deduplicated here; the fact table
 does that. Rows without a readable purchase time are dropped before any join.
@@ -104,8 +104,26 @@ def item_grain(src: RawSources) -> DataFrame:
 
 
 def enrich_orders(src: RawSources) -> DataFrame:
-    """The 28-column item-level table (see the module docstring for the plan)."""
-    joined = order_grain(src).join(item_grain(src), on="order_id", how="left")
+    """The 28-column item-level table (see the module docstring for the plan).
+
+    Semantically ``orders LEFT JOIN items``. It is written as an inner join plus
+    the orders that have no item at all, because adaptive execution can split
+    a skewed key on either side of an inner join but only on the left side of
+    a left join: one order holding a large share of all item rows would
+    otherwise be joined by a single task. The item-less orders come from an
+    anti join against the distinct item order ids, which are reduced map-side
+    first; the order side is shuffled once and its exchange reused by both
+    branches.
+    """
+    orders = order_grain(src)
+    items = item_grain(src)
+    matched = orders.join(items, on="order_id", how="inner")
+    item_orders = src.order_items.select("order_id").distinct()
+    missing_item_columns = [c for c in items.columns if c != "order_id"]
+    itemless = orders.join(item_orders, on="order_id", how="left_anti").select(
+        "*", *[sql(f"CAST(NULL AS {t})", c) for c, t in items.select(*missing_item_columns).dtypes]
+    )
+    joined = matched.unionByName(itemless)
     total = sql("`price` + `freight_value`", "total_item_value")
     return joined.select(*[total if c == "total_item_value" else c for c in ENRICHED_COLUMNS])
 
