@@ -151,3 +151,4 @@ def test_csv_sources_end_to_end(spark):
     assert [f.name for f in enriched.schema.fields][:3] == ["order_id", "order_item_id", "order_status"]
     assert dict(enriched.dtypes)["order_purchase_timestamp"] == "timestamp_ntz"
     assert enriched.where(F.col("order_purchase_date").isNull()).count() == 0
+

@@ -22,7 +22,7 @@ from tidemart.plans import analysis, pipeline, reports
 from tidemart.plans import enrich as enrich_plan
 from tidemart.plans import models
 from tidemart.schemas import ENRICHMENT_INPUTS, FACT, RAW_SCHEMAS
-from tidemart.session import new_work_dir
+from tidemart.session import cut_lineage, new_work_dir
 from tidemart.sinks import files, warehouse
 from tidemart.sources.landing import land_raw_sources as land
 from tidemart.sources.raw import read_raw_table, read_sources
@@ -254,9 +254,9 @@ def build_marts(spark: SparkSession, source_dir: str, target_dir: str | None = N
 
 def _checked_models(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """All models, with the enriched rows and the fact checkpointed once and reused."""
-    enriched = _enriched(spark, source_dir).checkpoint(eager=True)
+    enriched = cut_lineage(_enriched(spark, source_dir))
     stg = models.stg_orders(enriched)
-    fct = models.fct_orders(stg).checkpoint(eager=True)
+    fct = cut_lineage(models.fct_orders(stg))
     built = {"stg_orders": stg, "fct_orders": fct}
     built.update({name: build(stg) for name, build in pipeline.DIMENSIONS.items()})
     built.update({name: build(fct) for name, build in pipeline.MARTS.items()})

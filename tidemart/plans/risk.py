@@ -20,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.session import cut_lineage
+
 NUMERIC_FEATURES = [
     "estimated_delivery_days",
     "purchase_month",
@@ -149,7 +151,7 @@ def train(features: DataFrame, model_dir: str, reg_param: float = 0.01) -> RiskM
 
 def score_open_orders(enriched: DataFrame, model_dir: str) -> DataFrame:
     """Train on delivered orders and return open orders with their late probability."""
-    features = order_features(enriched).checkpoint(eager=True)
+    features = cut_lineage(order_features(enriched))
     model = train(features, model_dir)
     scored = model.score(open_orders(features))
     return scored.withColumn("predicted_late", F.col("late_probability") >= 0.5)

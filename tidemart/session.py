@@ -7,10 +7,9 @@ in ``spark.checkpoint.dir``; a folder is created there per run.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins from runtime
 # sizes (broadcast only when a side is measured small), coalesces small shuffle
@@ -47,22 +46,37 @@ def build_session(
     return builder.getOrCreate()
 
 
+class MissingCheckpointDir(RuntimeError):
+    """``spark.checkpoint.dir`` must name shared storage before jobs can stage data."""
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a private one only when unset.
+    """Return the shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is.
-    When it is unset (a unit test on one machine) a fresh folder is made and
-    registered, so ``DataFrame.checkpoint`` and streaming checkpoints work.
+    The folder must be on storage every executor can reach; jobs never fall back
+    to a machine-local temporary folder. Tests on one machine set the setting
+    themselves when the environment leaves it unset.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="tidemart-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise MissingCheckpointDir(
+            "set spark.checkpoint.dir to a shared folder (for example on HDFS or S3)"
+        )
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` with a reliable checkpoint in the shared checkpoint folder.
+
+    The result is read back from the checkpoint files, so later plans do not
+    recompute ``df`` and a lost executor does not force its recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, run-unique folder under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/tidemart/{label}-{uuid.uuid4().hex[:12]}"

@@ -25,6 +25,7 @@ from tidemart.functions.columns import sql
 from tidemart.functions.timestamps import parse_order_time_sql
 from tidemart.plans import enrich
 from tidemart.schemas import ENRICHED_COLUMNS, SHOP_ORDERS
+from tidemart.session import cut_lineage
 from tidemart.sources.raw import RawSources
 
 
@@ -72,10 +73,10 @@ def materialise_lookups(sources: RawSources) -> StaticLookups:
         "customer_id", "customer_unique_id", "customer_city", "customer_state"
     )
     return StaticLookups(
-        buyers=buyers.checkpoint(eager=True),
-        payments=dominant_payment(sources.order_payments).checkpoint(eager=True),
-        reviews=order_review_score(sources.order_reviews).checkpoint(eager=True),
-        items=enrich.item_grain(sources).checkpoint(eager=True),
+        buyers=cut_lineage(buyers),
+        payments=cut_lineage(dominant_payment(sources.order_payments)),
+        reviews=cut_lineage(order_review_score(sources.order_reviews)),
+        items=cut_lineage(enrich.item_grain(sources)),
     )
 
 
