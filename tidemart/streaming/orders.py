@@ -58,6 +58,7 @@ class StaticLookups:
     payments: DataFrame
     reviews: DataFrame
     items: DataFrame
+    item_orders: DataFrame
 
 
 def materialise_lookups(sources: RawSources) -> StaticLookups:
@@ -77,18 +78,29 @@ def materialise_lookups(sources: RawSources) -> StaticLookups:
         payments=cut_lineage(dominant_payment(sources.order_payments)),
         reviews=cut_lineage(order_review_score(sources.order_reviews)),
         items=cut_lineage(enrich.item_grain(sources)),
+        item_orders=cut_lineage(sources.order_items.select("order_id").distinct()),
     )
 
 
 def enrich_order_rows(orders: DataFrame, lookups: StaticLookups) -> DataFrame:
-    """Enriched rows of a (streaming or static) frame of raw order rows."""
-    parsed = enrich.parse_orders(orders).where("order_purchase_timestamp IS NOT NULL")
-    joined = (
-        parsed.join(lookups.buyers, on="customer_id", how="left")
+    """Enriched rows of a (streaming or static) frame of raw order rows.
+
+    As in the batch enrichment, items are attached with an inner join plus the
+    orders that have none (an anti join against the distinct item order ids),
+    so a hot order's items can be split across tasks.
+    """
+    parsed = (
+        enrich.parse_orders(orders)
+        .where("order_purchase_timestamp IS NOT NULL")
+        .join(lookups.buyers, on="customer_id", how="left")
         .join(lookups.payments, on="order_id", how="left")
         .join(lookups.reviews, on="order_id", how="left")
-        .join(lookups.items, on="order_id", how="left")
     )
+    item_columns = [(c, t) for c, t in lookups.items.dtypes if c != "order_id"]
+    itemless = parsed.join(lookups.item_orders, on="order_id", how="left_anti").select(
+        "*", *[sql(f"CAST(NULL AS {t})", c) for c, t in item_columns]
+    )
+    joined = parsed.join(lookups.items, on="order_id", how="inner").unionByName(itemless)
     total = sql("`price` + `freight_value`", "total_item_value")
     return joined.select(*[total if c == "total_item_value" else c for c in ENRICHED_COLUMNS])
 
