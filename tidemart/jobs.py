@@ -348,6 +348,14 @@ def state_monthly_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.state_monthly_orders(_fct(spark, source_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.customer_cohort_retention(_fct(spark, source_dir))
+
+
+def late_delivery_by_seller_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.late_delivery_by_seller_state(_fct(spark, source_dir))
+
+
 def installments_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.installments_by_payment_type(read_raw_table(spark, source_dir, "order_payments"))
 

@@ -7,7 +7,8 @@ holding a large share of rows is still reduced map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tidemart.functions import measures as m
 from tidemart.functions.calendar import year_month
@@ -212,6 +213,72 @@ def approx_delivery_quantiles_by_state(fct: DataFrame) -> DataFrame:
     )
 
 
+def customer_cohort_retention(fct: DataFrame) -> DataFrame:
+    """Share of each first-purchase month's people who order again in later months.
+
+    ``cohort_month`` is a person's first purchase month; for every later month
+    offset ``months_since_first`` (0 is the cohort month itself),
+    ``active_customers`` counts the cohort's people with an order in that month
+    and ``retention_rate`` divides it by ``cohort_size``. People are reduced to
+    distinct (person, month) pairs map-side first, so one very active person
+    costs at most one row per calendar month; the first month per person is a
+    window over those few rows.
+    """
+    person_months = (
+        fct.where("customer_unique_id IS NOT NULL")
+        .select("customer_unique_id", sql("trunc(order_purchase_date, 'MM')", "_month"))
+        .distinct()
+    )
+    first = Window.partitionBy("customer_unique_id")
+    with_cohort = person_months.select(
+        "_month", F.min("_month").over(first).alias("_cohort")
+    )
+    active = with_cohort.groupBy("_cohort", "_month").agg(sql("count(1)", "active_customers"))
+    sizes = active.where("_cohort = _month").select(
+        "_cohort", sql("active_customers", "cohort_size")
+    )
+    return active.join(sizes, on="_cohort").select(
+        sql("date_format(_cohort, 'yyyy-MM')", "cohort_month"),
+        sql("CAST(months_between(_month, _cohort) AS INT)", "months_since_first"),
+        "cohort_size",
+        "active_customers",
+        null_safe_ratio("active_customers", "cohort_size", "retention_rate"),
+    )
+
+
+# Delay thresholds, in days after the promised date, of the lateness buckets.
+LATE_THRESHOLDS_DAYS = (1, 3, 7)
+
+
+def late_delivery_by_seller_state(fct: DataFrame) -> DataFrame:
+    """Per seller state: delivered orders, late ones, and how late.
+
+    Over delivered rows with a seller state; each (seller state, order) counts
+    once, so an order shipped from two states counts in both. ``late_orders``
+    arrived after the estimate; ``late_over_<n>_days`` more than n days after
+    it; ``avg_days_late`` is the mean delay of the late orders.
+    """
+    per_order = (
+        fct.where("seller_state IS NOT NULL AND delivery_days IS NOT NULL")
+        .select(
+            "seller_state",
+            "order_id",
+            sql("delivery_days - estimated_delivery_days", "_delay"),
+            "is_on_time",
+        )
+        .dropDuplicates(["seller_state", "order_id"])
+    )
+    buckets = [
+        sql(f"count_if(_delay > {n})", f"late_over_{n}_days") for n in LATE_THRESHOLDS_DAYS
+    ]
+    return per_order.groupBy("seller_state").agg(
+        sql("count(1)", "delivered_orders"),
+        sql("count_if(NOT is_on_time)", "late_orders"),
+        *buckets,
+        sql("avg(CASE WHEN NOT is_on_time THEN _delay END)", "avg_days_late"),
+    )
+
+
 # Reference statements in DuckDB SQL over the raw tables, used to test the
 # exact analyses (the approximate ones are tested against exact counts).
 def _sql(body: str, *models: str) -> str:
@@ -290,3 +357,34 @@ FROM (SELECT DISTINCT * FROM order_payments) GROUP BY 1, 2"""
 ORDER_STATUS_SUMMARY_SQL = """SELECT order_status, count(DISTINCT order_id)::BIGINT AS total_orders,
     count(DISTINCT order_id)::DOUBLE / sum(count(DISTINCT order_id)) OVER () AS order_share
 FROM shop_orders GROUP BY 1"""
+
+CUSTOMER_COHORT_RETENTION_SQL = _sql(
+    """, person_months AS (
+    SELECT DISTINCT customer_unique_id, date_trunc('month', order_purchase_date) AS m
+    FROM fact WHERE customer_unique_id IS NOT NULL
+), cohorts AS (
+    SELECT customer_unique_id, min(m) AS cohort FROM person_months GROUP BY 1
+), active AS (
+    SELECT c.cohort, p.m, count(*) AS active_customers
+    FROM person_months p JOIN cohorts c USING (customer_unique_id) GROUP BY 1, 2
+)
+SELECT strftime(a.cohort, '%Y-%m') AS cohort_month,
+    CAST(date_diff('month', a.cohort, a.m) AS INTEGER) AS months_since_first,
+    s.active_customers::BIGINT AS cohort_size,
+    a.active_customers::BIGINT AS active_customers,
+    a.active_customers::DOUBLE / s.active_customers AS retention_rate
+FROM active a JOIN active s ON s.cohort = a.cohort AND s.m = s.cohort"""
+)
+
+LATE_DELIVERY_BY_SELLER_STATE_SQL = _sql(
+    """SELECT seller_state, count(*)::BIGINT AS delivered_orders,
+    count_if(NOT is_on_time)::BIGINT AS late_orders,
+    count_if(delay > 1)::BIGINT AS late_over_1_days,
+    count_if(delay > 3)::BIGINT AS late_over_3_days,
+    count_if(delay > 7)::BIGINT AS late_over_7_days,
+    avg(CASE WHEN NOT is_on_time THEN delay END) AS avg_days_late
+FROM (SELECT DISTINCT ON (seller_state, order_id) seller_state, order_id,
+        delivery_days - estimated_delivery_days AS delay, is_on_time
+      FROM fact WHERE seller_state IS NOT NULL AND delivery_days IS NOT NULL)
+GROUP BY 1"""
+)
