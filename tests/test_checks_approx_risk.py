@@ -18,6 +18,7 @@ from tidemart.plans.analysis import (
     approx_delivery_quantiles_by_state,
     approx_unique_customers_by_month,
 )
+from tidemart.sources.raw import read_sources
 
 
 def _models(stg, fct):
@@ -137,7 +138,8 @@ def test_fact_dedup_reuses_join_partitioning_and_scans_are_pruned(spark, data_ro
     folder = os.path.join(data_root, "sf0.001")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = jobs.fct_orders(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        fact = models.fct_orders(models.stg_orders(enrich.enrich_orders(read_sources(spark, folder))))
+        plan = fact._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]

@@ -85,9 +85,14 @@ def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.table("stg_orders")
 
 
-def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Deduplicated item fact with surrogate key."""
-    return _fct(spark, source_dir)
+def fct_orders(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Deduplicated item fact with surrogate key, stored as table ``marts.fct_orders``.
+
+    The table is replaced in full on every run and read back.
+    """
+    path = location or new_work_dir(spark, "fct_orders")
+    warehouse.materialize(spark, _fct(spark, source_dir), "marts.fct_orders", "table", path)
+    return spark.table("marts.fct_orders")
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -200,11 +205,11 @@ def enforce_load_contract(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_invalid_orders(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Raw orders with a missing or unreadable purchase time, stored in their own table."""
+    """Raw orders with a missing or unreadable purchase time, stored as ``quarantine.invalid_orders``."""
     target = target_dir or new_work_dir(spark, "quarantine")
     quarantined = contracts.quarantine_invalid_orders(read_raw_table(spark, source_dir, "shop_orders"))
-    files.write_parquet(quarantined, target)
-    return spark.read.parquet(target)
+    warehouse.materialize(spark, quarantined, "quarantine.invalid_orders", "table", target)
+    return spark.table("quarantine.invalid_orders")
 
 
 def upsert_fact_orders(
