@@ -96,34 +96,42 @@ def fct_orders(spark: SparkSession, source_dir: str, location: str | None = None
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per translated category: orders, items, price revenue, mean price and review."""
     return models.dim_product(_stg(spark, source_dir))
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer state and city: people, orders, revenue, item value, review and delivery days."""
     return models.dim_customer(_stg(spark, source_dir))
 
 
 def dim_seller(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller and place: orders, items, price revenue, mean price, review and delivery days."""
     return models.dim_seller(_stg(spark, source_dir))
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar attributes of every purchase date that occurs."""
     return models.dim_date(_stg(spark, source_dir))
 
 
 def agg_monthly_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per purchase month: orders, items, revenue, means and on-time counts."""
     return models.agg_monthly_orders(_fct(spark, source_dir))
 
 
 def agg_category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per translated category: orders, items, revenue, means and on-time rate."""
     return models.agg_category_performance(_fct(spark, source_dir))
 
 
 def agg_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer state, delivered rows only: durations, delay, on-time counts, review."""
     return models.agg_delivery_performance(_fct(spark, source_dir))
 
 
 def agg_payment_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per dominant payment type: orders, items, payment value and review."""
     return models.agg_payment_analysis(_fct(spark, source_dir))
 
 
@@ -282,39 +290,48 @@ def _marts(spark: SparkSession, source_dir: str, names: tuple[str, ...]) -> dict
 
 
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row of headline figures computed from the monthly and delivery marts."""
     marts = _marts(spark, source_dir, ("agg_monthly_orders", "agg_delivery_performance"))
     return reports.kpi_summary(marts["agg_monthly_orders"], marts["agg_delivery_performance"])
 
 
 def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and revenue per month, oldest first."""
     return reports.monthly_trend(agg_monthly_orders(spark, source_dir))
 
 
 def top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 highest-revenue categories with their review score, ascending by revenue."""
     return reports.top_categories(agg_category_performance(spark, source_dir))
 
 
 def category_deep_dive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, revenue and review of the 20 highest-revenue categories."""
     return reports.category_deep_dive(agg_category_performance(spark, source_dir))
 
 
 def state_on_time_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer states by on-time rate, best first."""
     return reports.state_on_time_ranking(agg_delivery_performance(spark, source_dir))
 
 
 def delivery_vs_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per state: delivery days, review, orders and on-time rate, busiest first."""
     return reports.delivery_vs_review(agg_delivery_performance(spark, source_dir))
 
 
 def payment_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each payment type's share of orders."""
     return reports.payment_share(agg_payment_analysis(spark, source_dir))
 
 
 def payment_value_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean payment and review per payment type, largest total first."""
     return reports.payment_value_by_type(agg_payment_analysis(spark, source_dir))
 
 
 def monthly_on_time_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time rate per month, oldest first."""
     return reports.monthly_on_time_trend(agg_monthly_orders(spark, source_dir))
 
 
@@ -322,67 +339,83 @@ def monthly_on_time_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month growth of orders and revenue."""
     return analysis.monthly_revenue_growth(agg_monthly_orders(spark, source_dir))
 
 
 def category_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, items and revenue per translated category and month."""
     return analysis.category_monthly_revenue(_fct(spark, source_dir))
 
 
 def state_to_state_shipping(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flows from seller state to customer state: orders, items, freight, days."""
     return analysis.state_to_state_shipping(_fct(spark, source_dir))
 
 
 def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People with two or more orders: count, first and last date, total spent."""
     return analysis.repeat_customers(_fct(spark, source_dir))
 
 
 def review_score_by_delivery_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and review for on-time, late and undelivered orders."""
     return analysis.review_score_by_delivery_outcome(_fct(spark, source_dir))
 
 
 def top_sellers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 sellers with the highest price revenue."""
     return analysis.top_sellers_by_revenue(dim_seller(spark, source_dir))
 
 
 def seller_on_time_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller: orders, delivered, on time and on-time share of delivered."""
     return analysis.seller_on_time_performance(_fct(spark, source_dir))
 
 
 def state_monthly_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and revenue per customer state and month."""
     return analysis.state_monthly_orders(_fct(spark, source_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each first-purchase month's people ordering again later."""
     return analysis.customer_cohort_retention(_fct(spark, source_dir))
 
 
 def late_delivery_by_seller_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller state: delivered and late orders and how late."""
     return analysis.late_delivery_by_seller_state(_fct(spark, source_dir))
 
 
 def installments_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments, total and mean value per type and installment count."""
     return analysis.installments_by_payment_type(read_raw_table(spark, source_dir, "order_payments"))
 
 
 def order_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and share of orders per exported status."""
     return analysis.order_status_summary(read_raw_table(spark, source_dir, "shop_orders"))
 
 
 def approx_unique_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct people per purchase month."""
     return analysis.approx_unique_customers_by_month(_fct(spark, source_dir))
 
 
 def approx_delivery_quantiles_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of delivery days per state."""
     return analysis.approx_delivery_quantiles_by_state(_fct(spark, source_dir))
 
 
 def duplicate_raw_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact repeated rows in every raw table."""
     tables = {name: read_raw_table(spark, source_dir, name) for name in RAW_SCHEMAS}
     return profiling.duplicate_rows_report(tables)
 
 
 def orphan_references_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows whose reference points at a missing row, per reference."""
     tables = {name: read_raw_table(spark, source_dir, name) for name in ENRICHMENT_INPUTS}
     return profiling.orphan_references_report(tables)
 
