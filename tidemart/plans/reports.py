@@ -7,10 +7,10 @@ stored marts carry no order of their own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.functions.columns import null_safe_ratio_sql, sql
+from tidemart.functions.columns import sql
 
 TOP_K = 20
 
@@ -96,15 +96,15 @@ def delivery_vs_review(delivery: DataFrame) -> DataFrame:
 
 
 def share_of_total(df: DataFrame, count_column: str, share_column: str) -> DataFrame:
-    """Add ``count / sum(count)`` over all rows of a small grouped result.
+    """Add ``count / sum(count)`` over all rows.
 
-    The input is one row per group of a low-cardinality key (payment types,
-    order statuses), so the total is taken with a window over the whole result.
+    The total is a scalar subquery: Spark computes the one-row sum first (with a
+    map-side partial sum) and hands it to every task as a value, so the rows are
+    never gathered into one partition or joined to anything.
     """
-    total = F.sum(count_column).over(Window.partitionBy()).alias("_total")
-    with_total = df.select("*", total)
-    share = sql(null_safe_ratio_sql(count_column, "_total"), share_column)
-    return with_total.select(*df.columns, share)
+    total = df.select(F.sum(count_column)).scalar()
+    share = F.try_divide(F.col(count_column).cast("double"), total.cast("double"))
+    return df.select("*", share.alias(share_column))
 
 
 def payment_share(payment: DataFrame) -> DataFrame:
