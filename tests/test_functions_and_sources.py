@@ -23,6 +23,8 @@ def test_parse_order_time_accepts_only_the_export_layout(spark):
         ("2017-10-02", None),
         ("2017-10-02T10:56:33", None),
         (" 2017-10-02 10:56:33", None),
+        ("2017-10-02 10:56:33\n", None),
+        ("2017-10-02 10:56:33 ", None),
         ("31/12/2017 10:00", None),
         ("NaN", None),
         ("", None),
@@ -152,3 +154,44 @@ def test_csv_sources_end_to_end(spark):
     assert dict(enriched.dtypes)["order_purchase_timestamp"] == "timestamp_ntz"
     assert enriched.where(F.col("order_purchase_date").isNull()).count() == 0
 
+
+
+def _python_parse(text):
+    import re
+
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", text):
+        return None
+    try:
+        return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+
+
+def test_parse_order_time_matches_python_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    field = st.integers(min_value=0, max_value=99).map(lambda n: f"{n:02d}")
+    stamp = st.builds(
+        lambda y, mo, d, h, mi, s: f"{y:04d}-{mo}-{d} {h}:{mi}:{s}",
+        st.integers(min_value=1, max_value=9999),
+        field, field, field, field, field,
+    )
+    noisy = st.one_of(
+        stamp,
+        stamp.map(lambda t: t.replace(" ", "T")),
+        stamp.map(lambda t: " " + t),
+        stamp.map(lambda t: t[:-3]),
+        stamp.map(lambda t: t + "\n"),
+        st.text(max_size=20),
+        st.none(),
+    )
+
+    @settings(max_examples=10, deadline=None)
+    @given(texts=st.lists(noisy, min_size=1, max_size=60))
+    def check(texts):
+        df = spark.createDataFrame([(t,) for t in texts], "s string")
+        got = [r[0] for r in df.select(parse_order_time("s")).collect()]
+        assert got == [_python_parse(t) for t in texts]
+
+    check()

@@ -19,8 +19,13 @@ SECONDS_PER_DAY = 86400
 
 
 def parse_order_time_sql(name: str) -> str:
+    # The length check also rejects a trailing line break, which a regular
+    # expression's end anchor would let through.
     c = quote(name)
-    return f"CASE WHEN {c} RLIKE '{ORDER_TIME_PATTERN}' THEN try_cast({c} AS TIMESTAMP_NTZ) END"
+    return (
+        f"CASE WHEN length({c}) = 19 AND {c} RLIKE '{ORDER_TIME_PATTERN}' "
+        f"THEN try_cast({c} AS TIMESTAMP_NTZ) END"
+    )
 
 
 def parse_order_time(name: str, alias: str | None = None) -> Column:
