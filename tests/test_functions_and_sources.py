@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemart.functions.keys import NULL_KEY_PART, surrogate_key
 from tidemart.functions.timestamps import days_between, on_time, parse_order_time
 from tidemart.plans import enrich, models
-from tidemart.sources.raw import RawSources, read_csv_table
+from tidemart.sources.raw import read_csv_sources
 
 
 def test_parse_order_time_accepts_only_the_export_layout(spark):
@@ -127,17 +127,17 @@ CSV_FILES = {
 
 def test_csv_sources_end_to_end(spark):
     folder = tempfile.mkdtemp(prefix="csv-sources-")
-    tables = {}
     for name, text in CSV_FILES.items():
-        path = os.path.join(folder, f"{name}.csv")
-        with open(path, "w") as handle:
+        file_name = "orders_export.csv" if name == "shop_orders" else f"{name}.csv"
+        with open(os.path.join(folder, file_name), "w") as handle:
             handle.write(text)
-        tables[name] = read_csv_table(spark, path, name)
+    sources = read_csv_sources(spark, folder, {"shop_orders": "orders_export.csv"})
+    tables = {name: getattr(sources, name) for name in CSV_FILES}
     assert tables["order_reviews"].count() == 2
     assert tables["buyers"].where("customer_zip_code_prefix = '09790'").count() == 1
     assert tables["sellers"].first()["seller_city"] == "campinas"
 
-    enriched = enrich.enrich_orders(RawSources(**tables))
+    enriched = enrich.enrich_orders(sources)
     rows = {r["order_id"]: r for r in enriched.collect()}
     assert len(rows) == 2
     assert rows["order1"]["delivery_days"] == 728920 / 86400

@@ -102,3 +102,21 @@ def read_sources(spark: SparkSession, root: str) -> RawSources:
     return RawSources(
         **{name: read_raw_table(spark, root, name) for name in RawSources.__dataclass_fields__}
     )
+
+
+def read_csv_sources(
+    spark: SparkSession, root: str, file_names: dict[str, str] | None = None
+) -> RawSources:
+    """Read the eight enrichment inputs from CSV exports in ``root``.
+
+    Each table is read from ``<name>.csv`` unless ``file_names`` maps the table
+    name to another file (or folder) name, as exports often use their own.
+    """
+    names = file_names or {}
+    root = root.rstrip("/")
+    return RawSources(
+        **{
+            name: read_csv_table(spark, f"{root}/{names.get(name, name + '.csv')}", name)
+            for name in RawSources.__dataclass_fields__
+        }
+    )
