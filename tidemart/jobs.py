@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.functions.timestamps import parse_order_time
-from tidemart.operators import contracts, profiling
+from tidemart.operators import contracts, lookups, profiling
 from tidemart.operators.merge import upsert_partitioned
 from tidemart.operators.quality import MODEL_CHECKS, run_checks
-from tidemart.plans import analysis, pipeline, reports
+from tidemart.plans import analysis, pipeline, reports, risk
 from tidemart.plans import enrich as enrich_plan
 from tidemart.plans import models
 from tidemart.schemas import ENRICHMENT_INPUTS, FACT, RAW_SCHEMAS
@@ -53,23 +53,17 @@ def parse_order_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dominant_payment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order, the single largest payment row."""
-    from tidemart.operators.lookups import dominant_payment as build
-
-    return build(read_raw_table(spark, source_dir, "order_payments"))
+    return lookups.dominant_payment(read_raw_table(spark, source_dir, "order_payments"))
 
 
 def order_review_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean review score per order."""
-    from tidemart.operators.lookups import order_review_score as build
-
-    return build(read_raw_table(spark, source_dir, "order_reviews"))
+    return lookups.order_review_score(read_raw_table(spark, source_dir, "order_reviews"))
 
 
 def translate_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every product with its English category name."""
-    from tidemart.operators.lookups import translate_categories as build
-
-    return build(
+    return lookups.translate_categories(
         read_raw_table(spark, source_dir, "products"),
         read_raw_table(spark, source_dir, "category_translation"),
     )
@@ -468,6 +462,4 @@ def stream_monthly_orders(
 
 def late_delivery_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train the late-delivery model on delivered orders and score the open orders."""
-    from tidemart.plans import risk
-
     return risk.score_open_orders(_fct(spark, source_dir), new_work_dir(spark, "risk-model"))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.functions.columns import sql
+from tidemart.operators.lookups import dominant_payment, order_review_score
 from tidemart.functions.timestamps import parse_order_time_sql
 from tidemart.plans import enrich
 from tidemart.schemas import ENRICHED_COLUMNS, SHOP_ORDERS
@@ -68,8 +69,6 @@ def materialise_lookups(sources: RawSources) -> StaticLookups:
     joins and the payment and review reductions. ``checkpoint`` writes them to
     the shared checkpoint folder and cuts their lineage.
     """
-    from tidemart.operators.lookups import dominant_payment, order_review_score
-
     buyers = sources.buyers.select(
         "customer_id", "customer_unique_id", "customer_city", "customer_state"
     )
@@ -180,11 +179,9 @@ STREAM_DEDUP_ORDERS_SQL = "SELECT DISTINCT ON (order_id) * FROM shop_orders"
 
 
 def _monthly_sql() -> str:
-    from tidemart.plans.enrich import ENRICHED_ROWS_CTE
-
     return (
         "WITH "
-        + ENRICHED_ROWS_CTE
+        + enrich.ENRICHED_ROWS_CTE
         + """
 SELECT strftime(purchase_ts, '%Y-%m') AS year_month,
     count(DISTINCT order_id)::BIGINT AS total_orders,
