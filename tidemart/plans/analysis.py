@@ -122,20 +122,27 @@ def top_sellers_by_revenue(dim_seller: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def seller_on_time_performance(fct: DataFrame) -> DataFrame:
-    """Per seller: orders, delivered orders, on-time orders and on-time share of delivered."""
-    grouped = (
+    """Per seller: orders, delivered orders, on-time orders and on-time share of delivered.
+
+    Rows are first reduced to one per (seller, order) - map-side, and split by
+    order so a hot seller spreads over many tasks - carrying the order's
+    delivered and on-time flags (the same on all of its rows). The per-seller
+    counts are then plain sums, which avoids three distinct aggregates (and
+    the row-tripling expansion Spark uses for them).
+    """
+    per_order = (
         fct.where("seller_id IS NOT NULL")
-        .groupBy("seller_id")
+        .groupBy("seller_id", "order_id")
         .agg(
-            m.total_orders(),
-            sql(
-                "count(DISTINCT CASE WHEN order_delivered_customer_date IS NOT NULL "
-                "THEN order_id END)",
-                "delivered_orders",
-            ),
-            sql("count(DISTINCT CASE WHEN is_on_time THEN order_id END)", "on_time_orders"),
+            sql("max(CAST(order_delivered_customer_date IS NOT NULL AS INT))", "_delivered"),
+            sql("max(CAST(is_on_time AS INT))", "_on_time"),
         )
     )
+    grouped = per_order.groupBy("seller_id").agg(
+        sql("count(1)", "total_orders"),
+        sql("CAST(sum(_delivered) AS BIGINT)", "delivered_orders"),
+        sql("CAST(sum(_on_time) AS BIGINT)", "on_time_orders"),
+    )
     return grouped.select(
         "*", null_safe_ratio("on_time_orders", "delivered_orders", "on_time_share")
     )

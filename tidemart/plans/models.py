@@ -102,20 +102,41 @@ def dim_product(stg: DataFrame) -> DataFrame:
 
 
 def dim_customer(stg: DataFrame) -> DataFrame:
-    """Per customer state and city (exact text): people, orders, revenue and means."""
-    return (
+    """Per customer state and city (exact text): people, orders, revenue and means.
+
+    Rows are first reduced to one per (state, city, order) with partial sums
+    and counts, and the order's person (one per order). The per-place result
+    then needs a single distinct count (people) instead of two, so Spark plans
+    it without duplicating every row for a second distinct aggregate.
+    """
+    per_order = (
         stg.where("customer_state IS NOT NULL")
-        .groupBy("customer_state", "customer_city")
+        .groupBy("customer_state", "customer_city", "order_id")
         .agg(
-            sql("count(DISTINCT `customer_unique_id`)", "unique_customers"),
-            m.total_orders("total_orders"),
-            m.total("total_item_value", "total_revenue"),
-            m.mean("total_item_value", "avg_order_item_value"),
-            m.mean("review_score", "avg_review_score"),
-            m.mean("delivery_days", "avg_delivery_days"),
+            sql("first(customer_unique_id, true)", "_person"),
+            *[
+                piece
+                for column in ("total_item_value", "review_score", "delivery_days")
+                for piece in (
+                    sql(f"sum({column})", f"_sum_{column}"),
+                    sql(f"count({column})", f"_n_{column}"),
+                )
+            ],
         )
     )
 
+    def mean(column: str, alias: str):
+        return sql(f"sum(_sum_{column}) / sum(_n_{column})", alias)
+
+    return per_order.groupBy("customer_state", "customer_city").agg(
+        sql("count(DISTINCT _person)", "unique_customers"),
+        sql("count(1)", "total_orders"),
+        sql("sum(_sum_total_item_value)", "total_revenue"),
+        mean("total_item_value", "avg_order_item_value"),
+        mean("review_score", "avg_review_score"),
+        mean("delivery_days", "avg_delivery_days"),
+    )
+
 
 def dim_seller(stg: DataFrame) -> DataFrame:
     """Per seller and its place: orders, items, price revenue and means."""
