@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tidemart.llm.storage import read_table
+from tidemart.llm.words import distinct
 
 SHINGLE_WORDS = 5
 _WORD = re.compile(r"\w+")
@@ -89,7 +90,7 @@ class ItemIndex:
             return
         coded, half = coded[known], known // self.stride
         n = len(self.terms)
-        keys = np.unique(np.concatenate((half * n + coded, np.maximum(half - 1, 0) * n + coded)))
+        keys = distinct(np.concatenate((half * n + coded, np.maximum(half - 1, 0) * n + coded)))
         passage, term = keys // n, keys % n
         cuts = np.flatnonzero(np.diff(passage, prepend=-1))
         for at in range(0, len(cuts), 256):

@@ -16,24 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.llm.storage import read_table
+from tidemart.llm.words import distinct
 
-GRAM_LENGTHS = (1, 2, 3, 4)
+GRAM_LENGTHS = range(1, 5)
 BUCKET_BITS = 18
 GOOD_FROM = 0.3
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+# Odd constants that spread n-grams over the buckets and keep the lengths apart.
+_MIX, _APART = np.uint32(0x9E3779B1), np.uint32(0x01000193)
 
 
 def gram_buckets(text: bytes | None) -> np.ndarray:
     """Distinct hash buckets of the n-grams of a whole text."""
-    b = np.frombuffer(text or b"", np.uint8).astype(np.uint64)
-    found = []
+    first = np.frombuffer(text or b"", np.uint8).astype(np.uint32)
+    code, buckets = first, []
     for n in GRAM_LENGTHS:
-        if len(b) >= n:
-            code = np.full(len(b) - n + 1, n, np.uint64)
-            for i in range(n):
-                code = (code << np.uint64(8)) | b[i : len(b) - n + 1 + i]
-            found.append(np.unique((code * _MIX >> np.uint64(64 - BUCKET_BITS)).astype(np.uint32)))
-    return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint32)
+        if n > 1:
+            code = (code[:-1] << np.uint32(8)) | first[n - 1 :]
+        if not len(code):
+            break
+        buckets.append((code + np.uint32(n) * _APART) * _MIX >> np.uint32(32 - BUCKET_BITS))
+    return distinct(np.concatenate(buckets)) if buckets else first
 
 
 @dataclass(frozen=True)
