@@ -13,11 +13,12 @@ import numpy as np
 from tidemart.llm.words import split_words
 
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 @lru_cache(maxsize=4)
 def _powers(base: int, bits: int) -> np.ndarray:
-    powers = np.full(1 << bits, base % (1 << 64), np.uint64)
+    powers = np.full(1 << bits, base, np.uint64)
     powers[0] = 1
     return np.cumprod(powers)
 
@@ -27,7 +28,7 @@ def sequence_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     bits = max(12, len(codes).bit_length())
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * _powers(_BASE, bits)[: len(codes)], out=sums[1:])
-    x = (sums[ends] - sums[starts]) * _powers(pow(_BASE, -1, 1 << 64), bits)[starts]
+    x = (sums[ends] - sums[starts]) * _powers(_INVERSE, bits)[starts]
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(32))
 
