@@ -32,35 +32,36 @@ _NONE = np.uint64(2**64 - 1)
 
 
 def _symbols(codes: np.ndarray) -> np.ndarray:
-    """Words as the 32-bit symbols that automata read."""
-    return (codes >> np.uint64(32)).astype(np.uint32)
+    """One of 64 ASCII characters per word: an automaton's step searches a node's children one by one."""
+    return (codes >> np.uint64(58)).astype(np.uint8) + np.uint8(ord("0"))
 
 
-def smallest_phrases(codes: np.ndarray, window: int) -> np.ndarray:
-    """The smallest phrase of every window, each once, as rows of symbols."""
+def smallest_phrases(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest phrase of every window, each once: hashes and rows of symbols."""
     phrases = window_hashes(codes, PHRASE_WORDS)
     smallest = distinct(sliding_min(phrases, window - PHRASE_WORDS + 1))
     order = np.argsort(phrases)
     at = order[np.searchsorted(phrases, smallest, sorter=order)]
-    return _symbols(codes)[at[:, None] + np.arange(PHRASE_WORDS)]
+    return smallest, _symbols(codes)[at[:, None] + np.arange(PHRASE_WORDS)]
 
 
 def repeated_phrases(docs: DataFrame, window: int) -> DataFrame:
-    """Column ``phrase``: the smallest phrases of windows that at least two documents share."""
+    """Column ``symbols``: the smallest phrases of windows that at least two documents share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = (word_codes(t.as_py()) for t in batch.column(0).cast(pa.binary()))
             found = [smallest_phrases(c, window) for c in codes if len(c) >= window]
             if found:
-                data = np.concatenate(found)
-                phrases = pa.FixedSizeBinaryArray.from_buffers(
-                    pa.binary(4 * PHRASE_WORDS), len(data), [None, pa.py_buffer(data.tobytes())]
+                hashes, symbols = (np.concatenate(c) for c in zip(*found))
+                offsets = np.arange(len(hashes) + 1, dtype=np.int32) * PHRASE_WORDS
+                symbols = pa.StringArray.from_buffers(len(hashes), pa.py_buffer(offsets), pa.py_buffer(symbols.tobytes()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.view(np.int64)), symbols], names=["phrase", "symbols"]
                 )
-                yield pa.RecordBatch.from_arrays([phrases.cast(pa.binary())], names=["phrase"])
 
-    phrases = docs.select("text").mapInArrow(run, "phrase binary")
-    return phrases.groupBy("phrase").count().where("count > 1").select("phrase")
+    phrases = docs.select("text").mapInArrow(run, "phrase long, symbols string")
+    return phrases.groupBy("phrase", "symbols").count().where("count > 1").select("symbols")
 
 
 @lru_cache(maxsize=1)
@@ -68,17 +69,17 @@ def _automaton(path: str) -> ahocorasick.Automaton:
     """The automaton of one file of phrases; a Python worker keeps the one it used last."""
     store, name = fs.FileSystem.from_uri(path)
     with store.open_input_file(name) as file:
-        column = pq.read_table(file)["phrase"]
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-    for phrase in column:
-        automaton.add_word(tuple(np.frombuffer(phrase.as_py(), np.uint32).tolist()), 1)
+        phrases = pq.read_table(file)["symbols"].to_pylist()
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for phrase in phrases:
+        automaton.add_word(phrase)
     automaton.make_automaton()
     return automaton
 
 
 def _runs(codes: np.ndarray, automaton: ahocorasick.Automaton, window: int) -> tuple[np.ndarray, ...] | None:
     """Runs of windows with one located smallest phrase: first windows, lengths, phrases and all window hashes."""
-    ends = [end for end, _ in automaton.iter(tuple(_symbols(codes).tolist()))]
+    ends = [end for end, _ in automaton.iter(_symbols(codes).tobytes().decode())]
     if not ends:
         return None
     phrases, width = window_hashes(codes, PHRASE_WORDS), window - PHRASE_WORDS + 1
