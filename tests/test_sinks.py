@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck_for
 from tidemart import jobs
+from tidemart.operators.merge import upsert_partitioned
 from tidemart.plans import enrich, models
 from tidemart.schemas import FACT, RAW_SCHEMAS
 from tidemart.sinks import files, warehouse
@@ -140,6 +141,36 @@ def test_landing_skips_landed_tables(spark, small):
     assert tables["shop_orders"].exceptAll(stored).count() == 0
 
 
+def test_landing_keeps_a_table_stored_without_a_marker(spark):
+    area = fresh()
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{area}/raw/t")
+    report = land_raw_sources(spark, {"t": spark.range(9), "new": spark.range(4)}, area).collect()
+    assert [tuple(r) for r in report] == [("t", "skipped", 3), ("new", "landed", 4)]
+    assert spark.read.parquet(f"{area}/raw/t").count() == 3
+    assert sorted(n for n in os.listdir(f"{area}/raw") if not n.startswith(".")) == ["new", "t"]
+
+
+def test_upsert_moves_a_key_out_of_a_month_of_its_own(spark):
+    target = f"{fresh()}/table"
+    schema = "k string, v int, month int"
+
+    def merge(rows):
+        upsert_partitioned(spark, spark.createDataFrame(rows, schema), target, "k", ["month"])
+
+    merge([("a", 1, 1), ("b", 1, 2)])
+    for _ in range(2):
+        merge([("a", 2, 2), ("c", 2, 3)])
+        stored = spark.read.schema(schema).parquet(target)
+        assert sorted(map(tuple, stored.collect())) == [("a", 2, 2), ("b", 1, 2), ("c", 2, 3)]
+
+
+def test_partitioned_writers_report_stored_rows(spark, small):
+    fact = jobs._fct(spark, small)
+    for write in (files.write_month_partitioned, files.write_day_clustered):
+        report = write(fact, f"{fresh()}/fact")
+        assert report.rows_written == spark.read.parquet(report.path).count()
+
+
 def test_upsert_matches_full_fact_and_is_idempotent(spark, small, fact_rows):
     target = os.path.join(fresh(), "fct")
     merged = jobs.upsert_fact_orders(spark, small, target)

@@ -8,6 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 
 from tests.conftest import assert_same_rows, duck_for
+from tidemart import jobs
 from tidemart.plans import enrich as enrich_plan
 from tidemart.sources.raw import read_sources
 from tidemart.streaming import orders as streams
@@ -79,3 +80,15 @@ def test_enrich_stream_restart(spark, data_root):
     result = spark.read.parquet(f"{scratch}/sink")
     expected = duck_for(folder).execute(enrich_plan.ENRICH_ORDERS_SQL).fetchall()
     assert_same_rows(result, expected)
+
+
+def test_streams_read_every_table_layout(spark, data_root):
+    """One file, ``<name>.parquet/`` and ``<name>/`` with part files give the same counts."""
+    source = os.path.join(data_root, "sf0.001", "shop_orders.parquet")
+    orders = spark.read.parquet(source)
+    expected = orders.select("order_id").distinct().count()
+    for name in ("shop_orders.parquet", "shop_orders"):
+        folder = tempfile.mkdtemp(prefix="layout-")
+        orders.repartition(3).write.parquet(os.path.join(folder, name))
+        assert jobs.stream_dedup_orders(spark, folder).count() == expected
+    assert jobs.stream_dedup_orders(spark, os.path.dirname(source)).count() == expected

@@ -49,6 +49,8 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("overwrite").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
+    if args.job == "build_marts" and spark.table("marts.run_status").first()["status"] == "failed":
+        return 1
     return 0
 
 

@@ -22,10 +22,10 @@ from tidemart.plans import analysis, pipeline, reports, risk
 from tidemart.plans import enrich as enrich_plan
 from tidemart.plans import models
 from tidemart.schemas import ENRICHMENT_INPUTS, FACT, RAW_SCHEMAS
-from tidemart.session import cut_lineage, new_work_dir
+from tidemart.session import cut_lineage, new_work_dir, output_dir
 from tidemart.sinks import files, warehouse
 from tidemart.sources.landing import land_raw_sources as land
-from tidemart.sources.raw import read_raw_table, read_sources
+from tidemart.sources.raw import read_raw_table, read_sources, table_path
 from tidemart.streaming import orders as order_streams
 
 log = logging.getLogger(__name__)
@@ -84,7 +84,7 @@ def fct_orders(spark: SparkSession, source_dir: str, location: str | None = None
 
     The table is replaced in full on every run and read back.
     """
-    path = location or new_work_dir(spark, "fct_orders")
+    path = location or output_dir(spark, "fct_orders", source_dir)
     warehouse.materialize(spark, _fct(spark, source_dir), "marts.fct_orders", "table", path)
     return spark.table("marts.fct_orders")
 
@@ -134,7 +134,7 @@ def agg_payment_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def enrich_orders(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Build the enriched table, store it as Parquet (replacing earlier output), read it back."""
-    target = target_dir or new_work_dir(spark, "orders_enriched")
+    target = target_dir or output_dir(spark, "orders_enriched", source_dir)
     report = files.write_parquet(_enriched(spark, source_dir), target)
     log.info("enrich_orders wrote %d rows to %s", report.rows_written, report.path)
     return spark.read.parquet(target)
@@ -142,7 +142,7 @@ def enrich_orders(spark: SparkSession, source_dir: str, target_dir: str | None =
 
 def publish_enriched(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Publish the enriched table to a processed area, replacing all earlier files."""
-    target = target_dir or new_work_dir(spark, "processed")
+    target = target_dir or output_dir(spark, "processed", source_dir)
     files.publish_parquet(spark, _enriched(spark, source_dir), target)
     return warehouse.read_published(spark, target)
 
@@ -172,7 +172,7 @@ def write_month_partitioned_fact(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Store the fact partitioned by purchase year and month; return the stored rows."""
-    target = target_dir or new_work_dir(spark, "fct_by_month")
+    target = target_dir or output_dir(spark, "fct_by_month", source_dir)
     files.write_month_partitioned(_fct(spark, source_dir), target)
     return spark.read.schema(FACT).parquet(target).select(*FACT.fieldNames())
 
@@ -181,7 +181,7 @@ def write_clustered_fact(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Store the fact partitioned by purchase day, clustered by state and category."""
-    target = target_dir or new_work_dir(spark, "fct_by_day")
+    target = target_dir or output_dir(spark, "fct_by_day", source_dir)
     files.write_day_clustered(_fct(spark, source_dir), target)
     return spark.read.schema(FACT).parquet(target).select(*FACT.fieldNames())
 
@@ -194,7 +194,7 @@ def write_bucketed_fact(
     location: str | None = None,
 ) -> DataFrame:
     """Save the fact as a catalog table bucketed by customer state, sorted by purchase date."""
-    path = location or new_work_dir(spark, "fct_bucketed")
+    path = location or output_dir(spark, "fct_bucketed", source_dir)
     warehouse.save_bucketed(_fct(spark, source_dir), table, buckets, location=path)
     return spark.table(table).select(*FACT.fieldNames())
 
@@ -246,14 +246,18 @@ def upsert_fact_orders(
 def build_marts(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Full refresh of every model; returns ``model, row_count``.
 
-    The check report is stored as ``marts.quality_report``. A failing check of
-    severity ``error`` is logged as a failed run; ``tidemart.plans.pipeline``
-    raises instead when called with ``fail_on_error=True``.
+    The check report is stored as ``marts.quality_report`` and the outcome as
+    ``marts.run_status``: ``failed`` if a check of severity ``error`` failed, in
+    which case the command line exits with 1.
     """
-    target = target_dir or new_work_dir(spark, "marts")
+    target = target_dir or output_dir(spark, "marts", source_dir)
     result = pipeline.build_marts(
         spark, read_sources(spark, source_dir), target, namespace="marts", fail_on_error=False
     )
+    status = [("succeeded" if result.succeeded else "failed", len(result.failed_checks))]
+    warehouse.materialize(
+        spark, spark.createDataFrame(status, "status string, failed_checks int"), "marts.run_status", "table", f"{target}/run_status"
+    )
     if not result.succeeded:
         log.error("build_marts failed its quality gate: %d error checks", len(result.failed_checks))
     return pipeline.row_count_report(spark, result)
@@ -382,6 +386,16 @@ def late_delivery_by_seller_state(spark: SparkSession, source_dir: str) -> DataF
     return analysis.late_delivery_by_seller_state(_fct(spark, source_dir))
 
 
+def freight_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight as a share of item value per translated category and month."""
+    return analysis.freight_share_by_category(_fct(spark, source_dir))
+
+
+def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and 90th percentile of days between a person's orders, per customer state."""
+    return analysis.repeat_purchase_interval(_fct(spark, source_dir))
+
+
 def installments_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payments, total and mean value per type and installment count."""
     return analysis.installments_by_payment_type(read_raw_table(spark, source_dir, "order_payments"))
@@ -430,7 +444,7 @@ def stream_enrich_orders(
     """Stream the order rows through the enrichment into an append-only Parquet sink."""
     work = work_dir or new_work_dir(spark, "stream-enrich")
     lookups = order_streams.materialise_lookups(read_sources(spark, source_dir))
-    stream = order_streams.read_order_stream(spark, source_dir, file_glob="shop_orders*.parquet")
+    stream = order_streams.read_order_stream(spark, table_path(spark, source_dir, "shop_orders"))
     _run_to_end(
         order_streams.start_enrich_stream(stream, lookups, f"{work}/sink", f"{work}/checkpoint")
     )
@@ -442,7 +456,7 @@ def stream_dedup_orders(
 ) -> DataFrame:
     """Stream the order rows, keeping one row per order id across the whole stream."""
     work = work_dir or new_work_dir(spark, "stream-dedup")
-    stream = order_streams.read_order_stream(spark, source_dir, file_glob="shop_orders*.parquet")
+    stream = order_streams.read_order_stream(spark, table_path(spark, source_dir, "shop_orders"))
     _run_to_end(order_streams.start_dedup_stream(stream, f"{work}/sink", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/sink")
 
@@ -452,7 +466,7 @@ def stream_monthly_orders(
 ) -> DataFrame:
     """Stream the order rows into a running table of monthly order counts."""
     work = work_dir or new_work_dir(spark, "stream-monthly")
-    stream = order_streams.read_order_stream(spark, source_dir, file_glob="shop_orders*.parquet")
+    stream = order_streams.read_order_stream(spark, table_path(spark, source_dir, "shop_orders"))
     _run_to_end(order_streams.start_monthly_stream(stream, f"{work}/table", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/table")
 

@@ -6,7 +6,9 @@ incoming (a row may move between partitions). For each affected partition the
 new content is: the stored rows whose key is not incoming, plus the incoming
 rows. The result is staged under the shared work area and then written back
 with dynamic partition overwrite, so partitions not touched are never
-rewritten, and repeating the same merge gives the same table.
+rewritten. Partitions that lost their last row are overwritten with no rows. A
+merge that was cut short is completed by repeating it, and repeating a whole one
+gives the same table.
 """
 
 from __future__ import annotations
@@ -14,11 +16,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemart.session import new_work_dir
 from tidemart.sinks.files import delete_own_path, path_exists
 
 
+def _write(rows: DataFrame, path: str, key: str, partition_by: Sequence[str]) -> None:
+    """Overwrite the partitions that ``rows`` has; each task writes to one or a few of them."""
+    (
+        rows.repartitionByRange(*partition_by, key)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+
+
 def upsert_partitioned(
     spark: SparkSession,
     updates: DataFrame,
@@ -30,37 +44,32 @@ def upsert_partitioned(
 
     Matching keys are replaced, new keys inserted, nothing is deleted. If the
     table does not exist yet it is created from ``updates``. ``updates`` must
-    hold at most one row per key.
+    hold at most one row per key; it is computed once.
     """
-    columns = updates.columns
+    columns, schema = updates.columns, updates.schema
+    work = new_work_dir(spark, "merge-staging")
+    updates.write.parquet(f"{work}/incoming")
+    incoming = spark.read.schema(schema).parquet(f"{work}/incoming")
     if not path_exists(spark, table_dir):
-        updates.write.mode("overwrite").partitionBy(*partition_by).parquet(table_dir)
+        _write(incoming, table_dir, key, partition_by)
+        delete_own_path(spark, work)
         return
 
-    stored = spark.read.schema(updates.schema).parquet(table_dir).select(*columns)
-    incoming_keys = updates.select(key).distinct()
-    moved_from = stored.join(incoming_keys, on=key, how="left_semi").select(*partition_by)
-    affected = updates.select(*partition_by).unionByName(moved_from).distinct()
-
-    kept = stored.join(affected, on=list(partition_by), how="left_semi").join(
-        incoming_keys, on=key, how="left_anti"
-    )
-    merged = kept.select(*columns).unionByName(updates.select(*columns))
+    stored = spark.read.schema(schema).parquet(table_dir)
+    keys = incoming.select(key)
+    replaced = stored.join(keys, on=key, how="left_semi")
+    affected = incoming.select(*partition_by).unionByName(replaced.select(*partition_by)).distinct()
+    kept = stored.join(affected, on=list(partition_by), how="left_semi").join(keys, on=key, how="left_anti")
+    merged = kept.select(*columns).unionByName(incoming.select(*columns))
+    merged.write.parquet(f"{work}/merged")
+    merged = spark.read.schema(schema).parquet(f"{work}/merged")
 
-    staging = new_work_dir(spark, "merge-staging")
-    (
-        merged.repartitionByRange(*partition_by, key)
-        .write.mode("overwrite")
-        .partitionBy(*partition_by)
-        .parquet(staging)
-    )
-    (
-        spark.read.schema(updates.schema)
-        .parquet(staging)
-        .select(*columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(table_dir)
-    )
-    delete_own_path(spark, staging)
+    folder = F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1).alias("folder")
+    held = stored.select(*partition_by, key, folder).join(keys, on=key, how="left_semi")
+    left = merged.select(*partition_by).distinct()
+    emptied = held.join(left, on=list(partition_by), how="left_anti").select("folder").distinct().collect()
+    _write(merged, table_dir, key, partition_by)
+    nothing = merged.drop(*partition_by).limit(0)
+    for row in emptied:
+        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(row["folder"])
+    delete_own_path(spark, work)

@@ -1,9 +1,8 @@
 """Keep one row per key, chosen by an explicit, total ordering.
 
-Implemented as a grouped ``min_by`` over a sort key rather than a ranking
-window: the aggregate runs a partial (map-side) step before the shuffle, so each
-task forwards at most one row per key, and a key that holds a large share of
-all rows never lands whole on one reducer.
+Implemented as a ranking window limited to rank one: Spark applies that limit in
+every task before the shuffle, so each task forwards at most one row per key, and
+a key that holds a large share of all rows never lands whole on one reducer.
 """
 
 from __future__ import annotations
@@ -11,14 +10,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tidemart.functions.columns import quote, sql
+from tidemart.functions.columns import quote
 
 
 @dataclass(frozen=True)
 class SortKey:
-    """One component of an ordering. ``descending`` is supported for numbers only."""
+    """One component of an ordering."""
 
     column: str
     descending: bool = False
@@ -33,20 +33,11 @@ def desc(column: str, nulls_last: bool = True) -> SortKey:
     return SortKey(column, descending=True, nulls_last=nulls_last)
 
 
-def ordering_struct_sql(keys: Sequence[SortKey]) -> str:
-    """SQL text of a struct whose natural ascending order equals the requested ordering.
-
-    Struct comparison is field by field with NULL smallest, so each key is
-    preceded by a NULL flag that moves NULLs to the requested end, and a
-    descending numeric key is negated.
-    """
-    fields = []
-    for key in keys:
-        c = quote(key.column)
-        flag = f"{c} IS NULL" if key.nulls_last else f"{c} IS NOT NULL"
-        fields.append(flag)
-        fields.append(f"-{c}" if key.descending else c)
-    return f"struct({', '.join(fields)})"
+def _order_by(key: SortKey) -> Column:
+    column = F.col(quote(key.column))
+    if key.descending:
+        return column.desc_nulls_last() if key.nulls_last else column.desc_nulls_first()
+    return column.asc_nulls_last() if key.nulls_last else column.asc_nulls_first()
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[SortKey]) -> DataFrame:
@@ -56,12 +47,9 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[SortKey])
     ordering column may be returned in either order, so the ordering should make
     ties exact copies. Output columns keep the input's names and order.
 
-    The key columns are passed through from the grouping itself, so the result
-    stays known to be hash-partitioned by ``keys`` and a following join or
+    Columns that the caller never uses are pruned from the scan, and the result
+    stays known to be hash-partitioned by ``keys``, so a following join or
     aggregation on them needs no further shuffle.
     """
-    payload = [c for c in df.columns if c not in keys]
-    row = f"struct({', '.join(quote(c) for c in payload)})"
-    chosen = sql(f"min_by({row}, {ordering_struct_sql(order)})", "_first")
-    picked = df.groupBy(*keys).agg(chosen).select(*keys, "_first.*")
-    return picked if picked.columns == df.columns else picked.select(*df.columns)
+    ranked = Window.partitionBy(*keys).orderBy(*[_order_by(key) for key in order])
+    return df.withColumn("_place", F.row_number().over(ranked)).where("_place = 1").drop("_place")

@@ -280,12 +280,57 @@ def late_delivery_by_seller_state(fct: DataFrame) -> DataFrame:
     ]
     return per_order.groupBy("seller_state").agg(
         sql("count(1)", "delivered_orders"),
-        sql("count_if(NOT is_on_time)", "late_orders"),
+        sql("count_if(NOT is_on_time AND _delay IS NOT NULL)", "late_orders"),
         *buckets,
         sql("avg(CASE WHEN NOT is_on_time THEN _delay END)", "avg_days_late"),
     )
 
 
+def freight_share_by_category(fct: DataFrame) -> DataFrame:
+    """Per translated category and purchase month: freight, item value and the share of freight.
+
+    Items without a value (price or freight unknown) count in neither sum. A share
+    above 0.5 means that shipping costs more than the goods.
+    """
+    return (
+        fct.where("product_category_name_english IS NOT NULL")
+        .groupBy("product_category_name_english", sql("date_format(order_purchase_date, 'yyyy-MM')", "year_month"))
+        .agg(
+            sql("sum(CASE WHEN total_item_value IS NOT NULL THEN freight_value END)", "total_freight"),
+            sql("sum(total_item_value)", "total_revenue"),
+        )
+        .select("*", sql("total_freight / nullif(total_revenue, 0)", "freight_share"))
+    )
+
+
+def repeat_purchase_interval(fct: DataFrame) -> DataFrame:
+    """Per customer state: intervals between a person's consecutive orders, in days.
+
+    An interval belongs to the state of its later order. Equal intervals are
+    counted before the exact quantiles are taken, so a state with most of the
+    people brings one row per different number of seconds, not one per order.
+    """
+    orders = (
+        fct.where("customer_unique_id IS NOT NULL")
+        .select("order_id", "customer_unique_id", "customer_state", "order_purchase_timestamp")
+        .dropDuplicates(["order_id"])
+    )
+    seconds = sql("unix_seconds(CAST(order_purchase_timestamp AS TIMESTAMP))", "_at")
+    person = "PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp, order_id"
+    gaps = (
+        orders.select("*", seconds)
+        .select("customer_state", sql(f"_at - lag(_at) OVER ({person})", "_seconds"))
+        .where("_seconds IS NOT NULL AND customer_state IS NOT NULL")
+        .groupBy("customer_state", "_seconds")
+        .agg(sql("count(1)", "_n"))
+    )
+    return gaps.groupBy("customer_state").agg(
+        sql("sum(_n)", "intervals"),
+        sql("percentile(_seconds / 86400, 0.5, _n)", "median_days"),
+        sql("percentile(_seconds / 86400, 0.9, _n)", "p90_days"),
+    )
+
+
 # Reference statements in DuckDB SQL over the raw tables, used to test the
 # exact analyses (the approximate ones are tested against exact counts).
 def _sql(body: str, *models: str) -> str:
@@ -385,7 +430,7 @@ FROM active a JOIN active s ON s.cohort = a.cohort AND s.m = s.cohort"""
 
 LATE_DELIVERY_BY_SELLER_STATE_SQL = _sql(
     """SELECT seller_state, count(*)::BIGINT AS delivered_orders,
-    count_if(NOT is_on_time)::BIGINT AS late_orders,
+    count_if(NOT is_on_time AND delay IS NOT NULL)::BIGINT AS late_orders,
     count_if(delay > 1)::BIGINT AS late_over_1_days,
     count_if(delay > 3)::BIGINT AS late_over_3_days,
     count_if(delay > 7)::BIGINT AS late_over_7_days,
@@ -395,3 +440,20 @@ FROM (SELECT DISTINCT ON (seller_state, order_id) seller_state, order_id,
       FROM fact WHERE seller_state IS NOT NULL AND delivery_days IS NOT NULL)
 GROUP BY 1"""
 )
+
+FREIGHT_SHARE_BY_CATEGORY_SQL = _sql(
+    """SELECT product_category_name_english, strftime(order_purchase_date, '%Y-%m') AS year_month,
+    sum(freight_value) FILTER (total_item_value IS NOT NULL) AS total_freight,
+    sum(total_item_value) AS total_revenue,
+    total_freight / nullif(total_revenue, 0) AS freight_share
+FROM fact WHERE product_category_name_english IS NOT NULL GROUP BY 1, 2"""
+)
+
+REPEAT_PURCHASE_INTERVAL_SQL = _sql(
+    """SELECT customer_state, count(*)::BIGINT AS intervals,
+    quantile_cont(days, 0.5) AS median_days, quantile_cont(days, 0.9) AS p90_days
+FROM (SELECT customer_state, epoch(order_purchase_timestamp - lag(order_purchase_timestamp) OVER (
+        PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp, order_id)) / 86400 AS days
+      FROM (SELECT DISTINCT ON (order_id) * FROM fact WHERE customer_unique_id IS NOT NULL))
+WHERE days IS NOT NULL AND customer_state IS NOT NULL GROUP BY 1"""
+)

@@ -31,17 +31,6 @@ from tidemart.operators.topn import asc, first_per_key
 from tidemart.schemas import ENRICHED
 
 
-def _english_category():
-    """The English category name, 'unknown' when missing.
-
-    The models filter NULL names out first, so the default only guards against
-    a changed filter.
-    """
-    return sql(
-        "coalesce(`product_category_name_english`, 'unknown')", "product_category_name_english"
-    )
-
-
 # The order that picks the surviving row among rows sharing (order_id,
 # order_item_id). Rows still tied on all of these are exact copies.
 FACT_DEDUP_ORDER = [
@@ -90,7 +79,7 @@ def dim_product(stg: DataFrame) -> DataFrame:
     """Per translated category: orders, items, price revenue, mean price and review."""
     return (
         stg.where("product_category_name_english IS NOT NULL")
-        .groupBy(_english_category(), "product_category_name")
+        .groupBy("product_category_name_english", "product_category_name")
         .agg(
             m.total_orders("total_orders"),
             m.total_order_items("total_order_items"),
@@ -199,7 +188,7 @@ def agg_category_performance(fct: DataFrame) -> DataFrame:
     """Per translated category: orders, items, revenue, means and on-time rate."""
     return (
         fct.where("product_category_name_english IS NOT NULL")
-        .groupBy(_english_category())
+        .groupBy("product_category_name_english")
         .agg(
             m.total_orders("total_orders"),
             m.total_order_items("total_order_items"),
@@ -291,7 +280,7 @@ STG_ORDERS_SQL = _with_enriched("SELECT * FROM enriched")
 
 FCT_ORDERS_SQL = _with_enriched("SELECT * FROM fact", fact=True)
 
-DIM_PRODUCT_SELECT = """SELECT coalesce(product_category_name_english, 'unknown') AS product_category_name_english,
+DIM_PRODUCT_SELECT = """SELECT product_category_name_english,
     product_category_name,
     count(DISTINCT order_id)::BIGINT AS total_orders,
     count(*)::BIGINT AS total_order_items,
@@ -346,12 +335,11 @@ AGG_MONTHLY_ORDERS_SELECT = """SELECT order_purchase_year, order_purchase_month,
     avg(review_score) AS avg_review_score,
     avg(delivery_days) AS avg_delivery_days,
     count_if(is_on_time)::BIGINT AS on_time_deliveries,
-    CASE WHEN count(DISTINCT order_id) = 0 THEN NULL
-        ELSE count_if(is_on_time)::DOUBLE / count(DISTINCT order_id) END AS on_time_rate
+    count_if(is_on_time)::DOUBLE / count(DISTINCT order_id) AS on_time_rate
 FROM fact GROUP BY 1, 2, 3"""
 AGG_MONTHLY_ORDERS_SQL = _with_enriched(AGG_MONTHLY_ORDERS_SELECT, fact=True)
 
-AGG_CATEGORY_PERFORMANCE_SELECT = """SELECT coalesce(product_category_name_english, 'unknown') AS product_category_name_english,
+AGG_CATEGORY_PERFORMANCE_SELECT = """SELECT product_category_name_english,
     count(DISTINCT order_id)::BIGINT AS total_orders,
     count(*)::BIGINT AS total_order_items,
     sum(total_item_value) AS total_revenue,

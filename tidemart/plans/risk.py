@@ -36,7 +36,7 @@ NUMERIC_FEATURES = [
 CATEGORICAL_FEATURES = ["customer_state"]
 
 # Statuses of orders that will never be delivered; such orders are not scored.
-CLOSED_STATUSES = ("canceled", "unavailable")
+CLOSED_STATUSES = ("canceled", "unavailable", "delivered")
 
 
 def order_features(enriched: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def order_features(enriched: DataFrame) -> DataFrame:
         "order_purchase_timestamp",
         "order_estimated_delivery_date",
         "order_delivered_customer_date",
-        F.coalesce(F.col("estimated_delivery_days"), F.lit(0.0)).alias("estimated_delivery_days"),
+        "estimated_delivery_days",
         F.month(purchase).cast("double").alias("purchase_month"),
         F.dayofweek(purchase).cast("double").alias("purchase_day_of_week"),
         F.hour(purchase).cast("double").alias("purchase_hour"),
@@ -85,21 +85,29 @@ def order_features(enriched: DataFrame) -> DataFrame:
         "basket_freight",
         "ships_across_states",
         F.coalesce(F.col("customer_state"), F.lit("unknown")).alias("customer_state"),
-        F.when(F.col("order_delivered_customer_date").isNotNull(), 1.0 - F.col("_on_time"))
+        F.when(
+            F.col("order_delivered_customer_date").isNotNull()
+            & F.col("order_estimated_delivery_date").isNotNull(),
+            1.0 - F.col("_on_time"),
+        )
         .cast("double")
         .alias("late"),
     )
 
 
 def delivered(features: DataFrame) -> DataFrame:
-    """Orders with a known outcome (delivered), labelled ``late``."""
+    """Orders delivered at a known time and with an estimate, labelled ``late``."""
     return features.where(F.col("late").isNotNull())
 
 
 def open_orders(features: DataFrame) -> DataFrame:
-    """Orders not delivered yet that may still be delivered."""
+    """Orders with an estimate that are not delivered yet but may still be."""
     status = F.lower(F.trim(F.col("order_status")))
-    return features.where(F.col("late").isNull() & ~status.isin(*CLOSED_STATUSES))
+    return features.where(
+        F.col("order_delivered_customer_date").isNull()
+        & F.col("order_estimated_delivery_date").isNotNull()
+        & ~F.coalesce(status.isin(*CLOSED_STATUSES), F.lit(False))
+    )
 
 
 def risk_pipeline(reg_param: float = 0.01, max_iter: int = 100) -> Pipeline:

@@ -7,6 +7,7 @@ in ``spark.checkpoint.dir``; a folder is created there per run.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,3 +81,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, run-unique folder under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/tidemart/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def output_dir(spark: SparkSession, label: str, source_dir: str) -> str:
+    """The default place of a job's output: the same on every run over ``source_dir``, so a rerun replaces it."""
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/tidemart/{label}-of-{source}"

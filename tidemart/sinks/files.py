@@ -24,6 +24,33 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file or a folder with any file or folder that Spark would read."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return False
+    if fs.getFileStatus(hadoop_path).isFile():
+        return True
+    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hadoop_path))
+
+
+def move_own_path(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder this process created in the same run; an empty ``target`` folder takes its files."""
+    jvm = spark.sparkContext._jvm
+    old, new = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    fs = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(new):
+        moved = all(fs.rename(s.getPath(), jvm.org.apache.hadoop.fs.Path(new, s.getPath().getName()))
+                    for s in fs.listStatus(old) if not s.getPath().getName().startswith(("_", ".")))
+        fs.delete(old, True)
+    else:
+        moved = fs.rename(old, new)
+    if not moved:
+        raise OSError(f"could not move {source} to {target}")
+
+
 def delete_own_path(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created in the same run (staging only)."""
     jvm = spark.sparkContext._jvm
@@ -87,9 +114,9 @@ def write_month_partitioned(
     """
     keys = ["order_purchase_year", "order_purchase_month"]
     observation = Observation("rows_written")
-    counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     (
-        counted.repartitionByRange(*keys, tie_breaker)
+        df.repartitionByRange(*keys, tie_breaker)
+        .observe(observation, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*keys)
@@ -115,10 +142,10 @@ def write_day_clustered(
     data. The whole table is replaced.
     """
     observation = Observation("rows_written")
-    counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     (
-        counted.repartitionByRange(day_column, *cluster_by, tie_breaker)
+        df.repartitionByRange(day_column, *cluster_by, tie_breaker)
         .sortWithinPartitions(day_column, *cluster_by)
+        .observe(observation, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(day_column)

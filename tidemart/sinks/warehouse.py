@@ -124,16 +124,20 @@ def save_bucketed(
     buckets: int,
     bucket_by: str = "customer_state",
     sort_by: str = "order_purchase_date",
+    tie_breaker: str = "order_item_key",
     location: str | None = None,
 ) -> None:
     """Save ``df`` as a catalog table bucketed by ``bucket_by``, sorted by ``sort_by``.
 
     Later joins and aggregations on the bucket column read the buckets in place
-    with no shuffle. Each writing task writes its own file per bucket, so the
-    write itself needs no shuffle either. The table is replaced.
+    with no shuffle. Rows are dealt to the writing tasks by ranges of ``sort_by``
+    and ``tie_breaker``: the files of a bucket, taken in order, are sorted, and a
+    bucket value with most of the rows is written by several tasks. One task still
+    reads a whole bucket, which is the price of reading it in place. The table is
+    replaced.
     """
     writer = df.select(*FACT_COLUMNS) if set(FACT_COLUMNS) <= set(df.columns) else df
-    out = writer.write.mode("overwrite").format("parquet").bucketBy(buckets, bucket_by)
+    out = writer.repartitionByRange(sort_by, tie_breaker).write.mode("overwrite").format("parquet").bucketBy(buckets, bucket_by)
     out = out.sortBy(sort_by)
     if location:
         out = out.option("path", location)

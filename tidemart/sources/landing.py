@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemart.sinks.files import path_exists, write_parquet
+from tidemart.sinks.files import has_data, move_own_path, write_parquet
 
 
 def is_landed(spark: SparkSession, path: str) -> bool:
-    """A table counts as landed once its write committed (``_SUCCESS`` exists).
-
-    A folder left by a write that died part way has no marker; it is not a
-    landed table and the next run lands the table again.
-    """
-    return path_exists(spark, f"{path}/_SUCCESS")
+    """A table counts as landed if its file or folder is there with any data."""
+    return has_data(spark, path)
 
 
 def land_raw_sources(
@@ -26,7 +23,9 @@ def land_raw_sources(
     Returns ``source_table, action, rows``: ``landed`` or ``skipped``, and the
     rows the target holds for that table afterwards. A landed table is written
     with every column and row as given, repeats included; a skipped one is left
-    untouched. An immediate rerun therefore skips every table.
+    untouched. An immediate rerun therefore skips every table. A table is written
+    beside its place and then renamed, so a landing that was cut short leaves
+    nothing under the table's name and the next run lands it.
     """
     report = []
     for name, df in tables.items():
@@ -35,7 +34,9 @@ def land_raw_sources(
             rows = spark.read.parquet(path).count()
             report.append((name, "skipped", rows))
         else:
-            written = write_parquet(df, path)
+            staging = f"{raw_area.rstrip('/')}/raw/_{name}-{uuid.uuid4().hex[:12]}"
+            written = write_parquet(df, staging)
+            move_own_path(spark, staging, path)
             report.append((name, "landed", written.rows_written))
     return spark.createDataFrame(report, "source_table string, action string, rows bigint")
 

@@ -33,19 +33,18 @@ from tidemart.sources.raw import RawSources
 def read_order_stream(
     spark: SparkSession,
     landing_dir: str,
-    file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream raw order rows from Parquet files landing in ``landing_dir``.
+    """Stream raw order rows from Parquet files landing in ``landing_dir``, or from one file.
 
     Files are taken oldest first; ``max_files_per_trigger`` bounds the size of a
     micro-batch.
     """
-    reader = (
-        spark.readStream.schema(SHOP_ORDERS)
-        .option("pathGlobFilter", file_glob)
-        .option("latestFirst", "false")
-    )
+    reader = spark.readStream.schema(SHOP_ORDERS).option("latestFirst", "false")
+    path = spark._jvm.org.apache.hadoop.fs.Path(landing_dir)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
+        # A stream watches folders; this one admits the one file only.
+        reader, landing_dir = reader.option("pathGlobFilter", path.getName()), path.getParent().toString()
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing_dir)
