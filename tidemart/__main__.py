@@ -1,9 +1,15 @@
 """Command line: run one job over a folder of raw tables.
 
-    python -m tidemart <job> <source_dir> [--output PATH] [--show N]
+    python -m tidemart <job> <source_dir> [--output PATH] [--target PATH] [--show N]
 
 Without ``--output`` the first rows are printed; with it the result is written
-as Parquet, replacing what is there. ``python -m tidemart --list`` lists the jobs.
+as Parquet, replacing what is there. ``--target`` says where a job that stores
+tables keeps them. CSV exports are imported once and then used by every job:
+
+    python -m tidemart import_csv_exports /exports --target /data/raw
+    python -m tidemart build_marts /data/raw
+
+``python -m tidemart --list`` lists the jobs.
 """
 
 from __future__ import annotations
@@ -28,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name, e.g. agg_monthly_orders")
     parser.add_argument("source_dir", nargs="?", help="folder holding the raw tables")
     parser.add_argument("--output", help="write the result here as Parquet")
+    parser.add_argument("--target", help="folder for the tables that the job stores")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -41,10 +48,16 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in known or not args.source_dir:
         parser.error("give a known job and a source folder (see --list)")
 
+    job, options = known[args.job], {}
+    if args.target:
+        if "target_dir" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} takes no --target")
+        options["target_dir"] = args.target
+
     from tidemart.session import build_session
 
     spark = build_session(app_name=f"tidemart-{args.job}")
-    result = known[args.job](spark, args.source_dir)
+    result = job(spark, args.source_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -18,14 +18,14 @@ from tidemart.functions.timestamps import parse_order_time
 from tidemart.operators import contracts, lookups, profiling
 from tidemart.operators.merge import upsert_partitioned
 from tidemart.operators.quality import MODEL_CHECKS, run_checks
-from tidemart.plans import analysis, pipeline, reports, risk
+from tidemart.plans import analysis, customers, dashboard, payments, pipeline, reports, risk, shipping
 from tidemart.plans import enrich as enrich_plan
 from tidemart.plans import models
 from tidemart.schemas import ENRICHMENT_INPUTS, FACT, RAW_SCHEMAS
 from tidemart.session import cut_lineage, new_work_dir, output_dir
 from tidemart.sinks import files, warehouse
 from tidemart.sources.landing import land_raw_sources as land
-from tidemart.sources.raw import read_raw_table, read_sources, table_path
+from tidemart.sources.raw import read_csv_table, read_raw_table, read_sources, table_path
 from tidemart.streaming import orders as order_streams
 
 log = logging.getLogger(__name__)
@@ -168,6 +168,21 @@ def land_raw_sources(spark: SparkSession, source_dir: str, raw_area: str | None
     return land(spark, tables, area)
 
 
+def import_csv_exports(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Import a folder of CSV exports as typed tables every other job can run on; returns a profile.
+
+    Each of the nine raw tables is read from ``<name>.csv`` (a file or a folder of
+    files) and stored as ``<target_dir>/<name>.parquet``. The profile has one row
+    per stored table and column.
+    """
+    target = (target_dir or output_dir(spark, "imported", source_dir)).rstrip("/")
+    for name in RAW_SCHEMAS:
+        table = read_csv_table(spark, f"{source_dir.rstrip('/')}/{name}.csv", name)
+        table.write.mode("overwrite").parquet(f"{target}/{name}.parquet")
+    log.info("imported tables are in %s", target)
+    return profiling.column_profiles({name: read_raw_table(spark, target, name) for name in RAW_SCHEMAS})
+
+
 def write_month_partitioned_fact(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
@@ -333,6 +348,20 @@ def monthly_on_time_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.monthly_on_time_trend(agg_monthly_orders(spark, source_dir))
 
 
+def refresh_dashboard(spark: SparkSession, source_dir: str, marts_dir: str | None = None) -> DataFrame:
+    """Every dashboard report as one long table, read from the stored marts and stored beside them.
+
+    ``marts_dir`` is the target that ``build_marts`` was given, or its default.
+    The marts are built first only if they are not stored there yet.
+    """
+    stored = marts_dir or output_dir(spark, "marts", source_dir)
+    if not all(files.path_exists(spark, f"{stored}/{name}/_SUCCESS") for name in dashboard.MARTS_READ):
+        build_marts(spark, source_dir, stored)
+    marts = {name: spark.read.parquet(f"{stored}/{name}") for name in dashboard.MARTS_READ}
+    warehouse.materialize(spark, dashboard.dashboard_tiles(marts), "marts.dashboard", "table", f"{stored}/dashboard")
+    return spark.read.parquet(f"{stored}/dashboard")
+
+
 # -- further analyses -----------------------------------------------------------------------------
 
 
@@ -396,6 +425,34 @@ def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.repeat_purchase_interval(_fct(spark, source_dir))
 
 
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every person from 1 to 5 by recency, frequency and money spent."""
+    return customers.customer_rfm_scores(cut_lineage(customers.person_activity(_fct(spark, source_dir))))
+
+
+def category_basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Translated categories bought in one order, with how much more often than by chance."""
+    return customers.category_basket_pairs(cut_lineage(customers.order_baskets(_fct(spark, source_dir))))
+
+
+def delivery_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight, delivery time and lateness per 250 km between seller and buyer."""
+    people = [read_raw_table(spark, source_dir, name) for name in ("buyers", "sellers", "zip_geolocation")]
+    return shipping.delivery_by_distance(_fct(spark, source_dir), *people)
+
+
+def late_delivery_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer state: late orders by cause, late handover or slow transport."""
+    tables = [read_raw_table(spark, source_dir, name) for name in ("shop_orders", "order_items", "buyers")]
+    return shipping.late_delivery_causes(*tables)
+
+
+def reconcile_order_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose payments do not add up to the price and freight of their items."""
+    tables = [read_raw_table(spark, source_dir, name) for name in ("order_items", "order_payments")]
+    return payments.reconcile_order_payments(*tables)
+
+
 def installments_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payments, total and mean value per type and installment count."""
     return analysis.installments_by_payment_type(read_raw_table(spark, source_dir, "order_payments"))

@@ -1,6 +1,6 @@
-"""Raw-data audits: exact repeated rows and references to missing rows.
+"""Raw-data audits: column profiles, exact repeated rows and references to missing rows.
 
-Both audits first reduce a table to one row per distinct value (all columns,
+The row audits first reduce a table to one row per distinct value (all columns,
 or the reference column) with a count. That reduction runs map-side before the
 shuffle, so a value repeated millions of times - a hot seller, a flood of copies
 of one order - travels as a single counted row.
@@ -41,6 +41,34 @@ def duplicate_rows_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def column_profile(name: str, table: DataFrame) -> DataFrame:
+    """``source_table, column_name, row_count, filled_values, distinct_values`` per column of a table.
+
+    Filled values are neither NULL nor empty text; text is compared exactly.
+    Values are counted per column and value in every task before the shuffle. An
+    empty table has no values to count and still gets a row of zeros per column.
+    """
+    columns = ", ".join(f"'{column}', CAST({quote(column)} AS STRING)" for column in table.columns)
+    values = table.select(sql(f"stack({len(table.columns)}, {columns}) AS (column_name, value)"))
+    counted = values.groupBy("column_name", "value").agg(sql("count(1)", "n"))
+    profile = counted.groupBy("column_name").agg(
+        sql("sum(n)", "row_count"),
+        sql("coalesce(sum(CASE WHEN value <> '' THEN n END), 0)", "filled_values"),
+        sql("count_if(value <> '')", "distinct_values"),
+    )
+    names = ", ".join(f"'{column}'" for column in table.columns)
+    every_column = table.sparkSession.range(1).select(sql(f"explode(array({names}))", "column_name"))
+    counts = [sql(f"coalesce({c}, 0)", c) for c in ("row_count", "filled_values", "distinct_values")]
+    return every_column.join(profile, "column_name", "left").select(
+        sql(f"'{name}'", "source_table"), "column_name", *counts
+    )
+
+
+def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``column_profile`` of every table."""
+    return reduce(DataFrame.unionByName, [column_profile(name, df) for name, df in tables.items()])
+
+
 @dataclass(frozen=True)
 class Reference:
     """``child.column`` is expected to match a row of ``parent.parent_column``."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemart.functions import measures as m
 from tidemart.functions.calendar import year_month
 from tidemart.functions.columns import null_safe_ratio, sql
+from tidemart.functions.timestamps import wallclock_seconds
 from tidemart.plans.reports import TOP_K, share_of_total
 
 # Relative standard error of the distinct-person estimate. Three standard
@@ -315,7 +316,7 @@ def repeat_purchase_interval(fct: DataFrame) -> DataFrame:
         .select("order_id", "customer_unique_id", "customer_state", "order_purchase_timestamp")
         .dropDuplicates(["order_id"])
     )
-    seconds = sql("unix_seconds(CAST(order_purchase_timestamp AS TIMESTAMP))", "_at")
+    seconds = wallclock_seconds("order_purchase_timestamp", "_at")
     person = "PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp, order_id"
     gaps = (
         orders.select("*", seconds)

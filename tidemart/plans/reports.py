@@ -64,11 +64,11 @@ def _top_revenue_categories(category: DataFrame, k: int) -> DataFrame:
 
 
 def top_categories(category: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The top ``k`` categories by revenue with their review score, ascending by revenue."""
+    """The top ``k`` categories by revenue with their review score, in the opposite order of the deep dive."""
     return (
         _top_revenue_categories(category, k)
         .select("product_category_name_english", "total_revenue", "avg_review_score")
-        .orderBy(F.asc_nulls_last("total_revenue"), "product_category_name_english")
+        .orderBy(F.asc_nulls_last("total_revenue"), F.desc("product_category_name_english"))
     )
 
 
@@ -108,9 +108,10 @@ def share_of_total(df: DataFrame, count_column: str, share_column: str) -> DataF
 
 
 def payment_share(payment: DataFrame) -> DataFrame:
-    """Each payment type's share of orders; shares add up to 1."""
+    """Each payment type's share of orders, in the order of ``payment_value_by_type``; shares add up to 1."""
+    largest_first = payment.orderBy(F.desc_nulls_first("total_payment_value"), F.asc_nulls_last("payment_type"))
     return share_of_total(
-        payment.select("payment_type", "total_orders"), "total_orders", "order_share"
+        largest_first.select("payment_type", "total_orders"), "total_orders", "order_share"
     )
 
 
@@ -155,7 +156,7 @@ _TOP_CATEGORIES = """(SELECT * FROM agg_category_performance
 
 TOP_CATEGORIES_SQL = _sql(
     f"""SELECT product_category_name_english, total_revenue, avg_review_score
-FROM {_TOP_CATEGORIES} ORDER BY total_revenue ASC NULLS LAST, product_category_name_english""",
+FROM {_TOP_CATEGORIES} ORDER BY total_revenue ASC NULLS LAST, product_category_name_english DESC""",
     "agg_category_performance",
 )
 

@@ -38,8 +38,9 @@ def read_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(spark, root, name))
 
 
-# Review messages carry quoted line breaks, so that file is read as multi-line
-# CSV. Multi-line CSV cannot be split, so it is used for that table only.
+# Review messages carry quoted line breaks, so that table is read as multi-line
+# CSV. One task reads each such file whole: large exports of it should come as a
+# folder of many files.
 _MULTILINE_CSV = {"order_reviews"}
 
 
@@ -52,6 +53,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     (``enforceSchema=false``), and the result is returned in declared order.
     Declared columns missing from the file are NULL; unknown ones are dropped.
     Zip prefixes stay text, keeping leading zeros. Malformed values become NULL.
+    Quotes inside quoted fields are doubled; backslashes are ordinary characters.
     """
     declared = RAW_SCHEMAS[name]
     header = spark.read.option("header", "true").csv(path).columns
@@ -64,10 +66,10 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("header", "true")
         .option("enforceSchema", "false")
         .option("mode", "PERMISSIVE")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("escape", '"')
     )
     if name in _MULTILINE_CSV:
-        reader = reader.option("multiLine", "true").option("escape", '"')
+        reader = reader.option("multiLine", "true")
     frame = reader.csv(path)
     return frame.select(
         *[
