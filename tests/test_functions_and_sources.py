@@ -9,6 +9,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tidemart import jobs
 from tidemart.functions.keys import NULL_KEY_PART, surrogate_key
 from tidemart.functions.timestamps import days_between, on_time, parse_order_time
 from tidemart.plans import enrich, models
@@ -138,6 +139,20 @@ def test_csv_sources_end_to_end(spark):
     assert len(keys) == 3 and hashlib.md5(b"late-tent-2").hexdigest() in keys
 
 
+def test_imported_exports_feed_other_jobs(spark, tmp_path):
+    # The same made-up exports, with one place added.
+    places = "geolocation_zip_code_prefix,geolocation_lat,geolocation_lng,geolocation_city,geolocation_state\n"
+    for name, text in (CSV_FILES | {"zip_geolocation": places + "00731,-19.5,-44,vale alto,MG\n"}).items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    profile = jobs.import_csv_exports(spark, str(tmp_path), str(tmp_path / "stored")).collect()
+    counts = {(r["source_table"], r["column_name"]): tuple(r)[2:] for r in profile}
+    assert counts["order_items", "seller_id"] == (2, 2, 1)
+    assert counts["products", "product_category_name"] == (2, 1, 1)
+    assert counts["shop_orders", "order_delivered_carrier_date"] == (2, 0, 0)
+    months = jobs.agg_monthly_orders(spark, str(tmp_path / "stored")).collect()
+    assert {r["year_month"] for r in months} == {"2018-03", "2018-04"}
+
+
 def _python_parse(text):
     import re
 
