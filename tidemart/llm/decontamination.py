@@ -25,6 +25,8 @@ from tidemart.llm.storage import read_table
 from tidemart.llm.words import distinct
 
 SHINGLE_WORDS = 5
+#: Words that may lie between a question and an answer too short for a shingle.
+ANSWER_REACH = 16
 _WORD = re.compile(r"\w+")
 _BLOCK_ITEMS = 4
 
@@ -103,8 +105,12 @@ class ItemIndex:
                 for j in np.flatnonzero(scores >= threshold):
                     yield int(block * _BLOCK_ITEMS + j), int(passage[low] * self.stride), float(scores[j])
 
-    def overlap(self, item: int, passage: list[str]) -> tuple[float, float]:
-        """Shares of the question's and the answer's words that lie in shingles of ``passage``."""
+    def overlap(self, item: int, passage: list[str]) -> tuple[float, float, float]:
+        """Shares of the question's, the answer's and all words that ``passage`` has too.
+
+        Words count if they lie in a common shingle. An answer shorter than a
+        shingle also counts if it stands as a whole near words of the question.
+        """
         question, answer = self.parts[item]
         own, n = question + answer, SHINGLE_WORDS
         there = {tuple(passage[i : i + n]) for i in range(len(passage) - n + 1)}
@@ -113,7 +119,28 @@ class ItemIndex:
             if tuple(own[i : i + n]) in there:
                 covered[i : i + n] = True
         q, a = covered[: len(question)], covered[len(question) :]
-        return float(q.mean()), float(a.mean()) if len(a) else 1.0
+        if 0 < len(a) < n and not covered.all():
+            asked = _places(question, passage)
+            if len(q) < n and asked.any():
+                q[:] = True
+            for i in range(len(passage) - len(a) + 1):
+                end = i + len(a)
+                if passage[i:end] == answer and not asked[i:end].any():
+                    if asked[max(0, i - ANSWER_REACH) : end + ANSWER_REACH].any():
+                        a[:] = True
+                        break
+        return float(q.mean()), float(a.mean()) if len(a) else 1.0, float(covered.mean())
+
+
+def _places(question: list[str], passage: list[str]) -> np.ndarray:
+    """Which words of ``passage`` lie in a shingle of ``question`` or, if it is shorter, in all of it."""
+    n = min(SHINGLE_WORDS, len(question))
+    shingles = {tuple(question[i : i + n]) for i in range(len(question) - n + 1)}
+    found = np.zeros(len(passage), bool)
+    for i in range(len(passage) - n + 1):
+        if tuple(passage[i : i + n]) in shingles:
+            found[i : i + n] = True
+    return found
 
 
 def find_leaks(
@@ -122,14 +149,17 @@ def find_leaks(
     threshold: float = 0.6,
     question_overlap: float = 0.8,
     answer_overlap: float = 0.5,
+    item_overlap: float = 0.8,
     items_per_index: int = 1000,
 ) -> DataFrame:
     """One row per document and benchmark item that it holds, from whole texts.
 
     Columns ``doc_id, item_id, score`` (BM25 of the best passage as a share of the
     item's score against itself), ``question_overlap, answer_overlap``. A document
-    counts if a passage scores ``threshold`` and the given shares of the question's
-    and the answer's words lie in five-word shingles that both have in common.
+    counts if a passage scores ``threshold`` and has the given shares of the
+    question's and the answer's words, or ``item_overlap`` of all the item's words.
+    Words count in five-word shingles that both have in common; an answer of under
+    five words also counts where it stands near the question.
     Null or empty texts match nothing, nor do items of under five words, which
     chance alone would put into documents. A benchmark of over
     ``items_per_index`` items is searched in blocks of about that size, so no
@@ -157,8 +187,9 @@ def find_leaks(
                 for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                     words, best = words_of(text.as_py()), {}
                     for item, start, score in own.search(words, threshold):
-                        q, a = own.overlap(item, words[start : start + 2 * own.stride])
-                        if q >= question_overlap and a >= answer_overlap:
+                        passage = words[start : start + 2 * own.stride + ANSWER_REACH]
+                        q, a, whole = own.overlap(item, passage)
+                        if (q >= question_overlap and a >= answer_overlap) or whole >= item_overlap:
                             best[own.ids[item]] = max(best.get(own.ids[item], (0.0,)), (score, q, a))
                     leaks += [(doc_id, item_id, *figures) for item_id, figures in best.items()]
                 columns = list(zip(*leaks)) or [()] * 5
