@@ -223,9 +223,13 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def keep_identified(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents whose language can be told; the others (null, or no letter) go.
 
-    A document without a language label gets the predicted one.
+    A document without a language label gets the predicted one. If no document has
+    a label to learn from, all with a letter stay and their language stays null.
     """
-    found = identify_languages(docs, learn_languages(docs), carry=docs.columns)
+    model = learn_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model, carry=docs.columns)
     return (
         found.where(F.col("lang_pred") != UNDETERMINED)
         .withColumn("lang", F.coalesce("lang", "lang_pred"))
