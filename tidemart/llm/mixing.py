@@ -10,17 +10,21 @@ pre-aggregated by constraint. Rates are then rounded to whole copies.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemart.llm.storage import read_table, stage
 from tidemart.llm.words import BLANK
 
 MAX_COPIES = 3
+#: Documents of a source that are rounded together so that it meets its target.
+RESERVE = 500
 
 
 def word_count(text: str | Column) -> Column:
@@ -102,12 +106,41 @@ def _settle(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.assign(copies=rows["whole"] + extra)[["doc_id", "text_key", "source", "size", "copies"]]
 
 
-def round_rates(rated: DataFrame, reserve: int = 500) -> DataFrame:
-    """Whole ``copies`` in place of ``rate`` (columns ``doc_id, text_key, source, size, rate``).
+def _round_longest(rows: pd.DataFrame, max_copies: int) -> pd.DataFrame:
+    """Whole copies of the longest documents of one source, from the largest down.
+
+    What rounding owes or overdraws passes on to the smaller ones. As long as the
+    rest of the source can make up its target, no document is rounded beyond that.
+    """
+    rows = rows.sort_values(["size", "text_key", "doc_id"], ascending=[False, True, True])
+    target, rest = float(rows["target"].iloc[0]), float(rows["source_size"].iloc[0])
+    owed, copies = 0.0, []
+    for size, rate in zip(rows["size"], rows["rate"]):
+        rest -= size
+        whole = math.floor(rate + 1e-9)
+        owed += size * (rate - whole)
+        n = whole + int(rate - whole > 1e-6 and owed > size / 2)
+        fewest = math.ceil((target - max_copies * rest) / size - 1e-6)
+        most = math.floor(target / size + 1e-6)
+        if fewest <= most:
+            n = min(max(n, fewest), most)
+        else:
+            short, over = target - most * size - max_copies * rest, fewest * size - target
+            n = most if short <= over else fewest
+        n = min(max(n, 0), max_copies)
+        owed -= size * (n - whole)
+        target -= size * n
+        copies.append(n)
+    return rows.assign(copies=copies)[["doc_id", "text_key", "source", "size", "copies"]]
+
+
+def round_rates(rated: DataFrame) -> DataFrame:
+    """Whole ``copies`` in place of ``rate`` (columns ``doc_id, text_key, source, size, rate, words``).
 
     Copies are the rate rounded down or up. A hash decides for most documents,
     which over many of them keeps a source's tokens close to its target; about
-    ``reserve`` documents of each source then make up the difference. Reruns agree.
+    ``RESERVE`` documents of each source, the longer the likelier, then make up the
+    difference. ``words`` is the size of all the source's rows. Reruns agree.
     """
     whole = F.floor(F.col("rate") + 1e-9)
     part = F.col("rate") - whole
@@ -115,14 +148,13 @@ def round_rates(rated: DataFrame, reserve: int = 500) -> DataFrame:
     keys = ["doc_id", "text_key", "source", "size"]
     rows = rated.select(
         *keys,
+        "words",
         whole.alias("whole"),
         F.when(part > 1e-6, part).otherwise(0.0).alias("part"),
         F.xxhash64("text_key", "doc_id").alias("position"),
         (F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(1 << 30)) / unit).alias("draw"),
     )
-    counts = rows.groupBy(F.col("source").alias("_source")).agg(F.count("*").alias("documents"))
-    rows = rows.join(counts, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    reserved = F.pmod("position", F.lit(1 << 30)) / unit * F.col("documents") < reserve
+    reserved = F.pmod("position", F.lit(1 << 30)) / unit * F.col("words") < RESERVE * F.col("size")
     copies = F.col("whole") + (F.col("draw") < F.col("part")).cast("long")
     drawn = rows.where(~reserved).withColumn("copies", copies)
     owed = F.col("size") * (F.col("whole") + F.col("part") - F.col("copies"))
@@ -144,9 +176,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_copie
     (tokens of its source before and in the mix) and ``copies``, at most
     ``max_copies``. The mix is as large as the input. Sources, in order of their
     names with null last, take ``weights`` in turn. Texts without words have size
-    0 and are taken once. The list of sources passes through the Spark driver,
-    their documents do not. ``text_key`` is a hash that, with the id, leads back
-    to the text.
+    0 and are taken once. The longest documents of a source are rounded first, and
+    its others are then taken at the rate that its target still asks for. The list
+    of sources passes through the Spark driver, their documents do not.
+    ``text_key`` is a hash that, with the id, leads back to the text.
     """
     sized = stage(
         docs.select(
@@ -159,8 +192,29 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_copie
     shares = [weights[i % len(weights)] for i in range(len(sizes))]
     target = dict(zip((s for s, _ in sizes), capped_targets([n for _, n in sizes], shares, max_copies)))
     (multipliers,) = balance(tokens, ["source"], [{s: t for s, t in target.items() if t > 0}])
-    rate = F.least(F.exp(value_of(F.col("source"), multipliers)), F.lit(float(max_copies)))
-    mixed = round_rates(sized.withColumn("rate", rate))
+    rates = {s: min(math.exp(multipliers.get(s, 0.0)), max_copies) for s, _ in sizes}
+    words, source = dict(sizes), F.col("source")
+    long = F.col("size") * RESERVE > value_of(source, words)
+    longest = stage(
+        sized.where(long)
+        .select(
+            "*",
+            value_of(source, rates).alias("rate"),
+            value_of(source, words).alias("source_size"),
+            value_of(source, target).alias("target"),
+        )
+        .groupBy("source")
+        .applyInPandas(lambda rows: _round_longest(rows, max_copies), StructType([*sized.schema.fields, StructField("copies", LongType())])),
+        "longest-documents",
+    )
+    rounded = longest.groupBy("source").agg(F.sum("size").alias("size"), F.sum(F.col("size") * F.col("copies")).alias("taken"))
+    for row in rounded.collect():
+        words[row["source"]] -= row["size"]
+        if words[row["source"]]:
+            rate = (target[row["source"]] - row["taken"]) / words[row["source"]]
+            rates[row["source"]] = min(max(rate, 0.0), max_copies)
+    others = sized.where(~long).select("*", value_of(source, rates).alias("rate"), value_of(source, words).alias("words"))
+    mixed = round_rates(others).union(longest)
     return mixed.select(
         "doc_id",
         "text_key",
