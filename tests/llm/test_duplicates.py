@@ -116,6 +116,12 @@ def test_repeated_passages_of_no_documents(spark):
     assert remove_repeated_passages(docs_of(spark, [(1, "short"), (1, "short")])).count() == 2
 
 
+def test_long_texts_without_a_common_phrase_stay_whole(spark):
+    rows = [(i, " ".join(f"{letter}{n}" for n in range(60))) for i, letter in enumerate("ab")]
+    found = remove_repeated_passages(docs_of(spark, rows)).collect()
+    assert {(r["doc_id"], r["n_removed"], r["text"]) for r in found} == {(i, 0, t) for i, t in rows}
+
+
 def test_nearest_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(20, 8))

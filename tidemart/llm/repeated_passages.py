@@ -79,7 +79,8 @@ def _automaton(path: str) -> ahocorasick.Automaton:
 
 def _runs(codes: np.ndarray, automaton: ahocorasick.Automaton, window: int) -> tuple[np.ndarray, ...] | None:
     """Runs of windows with one located smallest phrase: first windows, lengths, phrases and all window hashes."""
-    ends = [end for end, _ in automaton.iter(_symbols(codes).tobytes().decode())]
+    # An automaton without phrases cannot be searched.
+    ends = [end for end, _ in automaton.iter(_symbols(codes).tobytes().decode())] if len(automaton) else []
     if not ends:
         return None
     phrases, width = window_hashes(codes, PHRASE_WORDS), window - PHRASE_WORDS + 1
