@@ -27,13 +27,23 @@ from tidemart.llm.words import distinct
 SHINGLE_WORDS = 5
 #: Words that may lie between a question and an answer too short for a shingle.
 ANSWER_REACH = 16
-_WORD = re.compile(r"\w+")
+#: Letters and marks of Thai, Lao, Burmese, Khmer, Japanese and Chinese, which put no space between words.
+_UNSPACED = (
+    "\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ece\u0edc-\u0edf\u1000-\u103f\u1050-\u108f\u1780-\u17d3"
+    "\u3005-\u3007\u3041-\u309a\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+    "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+)
+_ONE_UNSPACED = re.compile(f"[{_UNSPACED}]")
+_SPACED_WORD = re.compile(r"\w+")
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 _BLOCK_ITEMS = 4
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-case words without punctuation."""
-    return _WORD.findall((text or "").lower())
+    """Lower-case words without punctuation; single characters in scripts without spaces."""
+    text = (text or "").lower()
+    spaced = text.isascii() or not _ONE_UNSPACED.search(text)
+    return (_SPACED_WORD if spaced else _WORD).findall(text)
 
 
 def question_and_answer(text: str) -> tuple[list[str], list[str]]:
@@ -54,11 +64,16 @@ class ItemIndex:
     postings: np.ndarray
     block_max: np.ndarray
     stride: int
+    short: dict[tuple[str, ...], list[int]]
 
     @classmethod
     def build(cls, rows: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75) -> ItemIndex:
-        """Index ``(id, text)`` rows; items too short for a shingle are left out."""
+        """Index ``(id, text)`` rows; items too short for a shingle are kept apart, as whole sequences."""
         items = [(i, question_and_answer(text)) for i, text in sorted(set(rows))]
+        short: dict[tuple[str, ...], list[int]] = {}
+        for i, (q, a) in items:
+            if 0 < len(q + a) < SHINGLE_WORDS:
+                short.setdefault(tuple(q + a), []).append(i)
         items = [(i, (q, a)) for i, (q, a) in items if len(q + a) >= SHINGLE_WORDS]
         counts = [Counter(q + a) for _, (q, a) in items]
         terms = {t: i for i, t in enumerate(sorted({t for c in counts for t in c}))}
@@ -77,9 +92,15 @@ class ItemIndex:
                 postings[terms[t], j] = w / own
         block_max = postings.reshape(len(terms), blocks, _BLOCK_ITEMS).max(axis=2)
         return cls(
-            [i for i, _ in items], [p for _, p in items], terms, postings, block_max, max(64, int(lengths.max()))
+            [i for i, _ in items], [p for _, p in items], terms, postings, block_max, max(64, int(lengths.max())), short
         )
 
+    def short_items(self, words: list[str]) -> Iterator[int]:
+        """Ids of the items too short for a shingle whose words stand in ``words`` in sequence."""
+        for n in {len(sequence) for sequence in self.short}:
+            for sequence in self.short.keys() & set(zip(*(words[i:] for i in range(n)))):
+                yield from self.short[sequence]
+
     def search(self, words: list[str], threshold: float) -> Iterator[tuple[int, int, float]]:
         """``(item, first word, score)`` for every passage and item that reach ``threshold``.
 
@@ -160,8 +181,9 @@ def find_leaks(
     question's and the answer's words, or ``item_overlap`` of all the item's words.
     Words count in five-word shingles that both have in common; an answer of under
     five words also counts where it stands near the question.
-    Null or empty texts match nothing, nor do items of under five words, which
-    chance alone would put into documents. A benchmark of over
+    An item of under five words must stand in the text as a whole, word for word.
+    In scripts without spaces every character is a word. Null or empty texts match
+    nothing, nor do items without words. A benchmark of over
     ``items_per_index`` items is searched in blocks of about that size, so no
     index that is sent to the executors grows beyond it.
     """
@@ -185,7 +207,8 @@ def find_leaks(
             for batch in batches:
                 leaks = []
                 for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    words, best = words_of(text.as_py()), {}
+                    words = words_of(text.as_py())
+                    best = {item_id: (1.0, 1.0, 1.0) for item_id in own.short_items(words)}
                     for item, start, score in own.search(words, threshold):
                         passage = words[start : start + 2 * own.stride + ANSWER_REACH]
                         q, a, whole = own.overlap(item, passage)
