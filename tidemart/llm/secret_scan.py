@@ -3,9 +3,9 @@
 Three kinds of span are always reported: values assigned to a name such as
 ``password``, cloud access keys and long hexadecimal strings. Other long mixed
 strings are only candidates. For those the corpus decides: a value that turns up
-under many owners is a widely copied example, one that stays with a few owners
-looks like a live credential and is reported too. All of it runs as Spark
-expressions; positions count code points, ends are exclusive.
+under many owners or in very many repositories is a widely copied example, one
+that stays with a few looks like a live credential and is reported too. All of it
+runs as Spark expressions; positions count code points, ends are exclusive.
 """
 
 from __future__ import annotations
@@ -91,15 +91,17 @@ def find_secrets(
     repository_col: str = "doc_id",
     owner_col: str = "source",
     example_owners: int = 5,
+    example_repositories: int = 100,
 ) -> DataFrame:
     """Per row ``id, text_key, spans``: its secrets in order of start and kind.
 
     A span has ``start, kind`` (position in the list of kinds), ``end, value``
     (hash of the secret), ``owners, repositories`` (distinct ones in the corpus
-    that hold the value) and ``live``: fewer than ``example_owners`` owners have
-    it. Spans of the base kinds stay in any case, candidates only if live and
-    clear of the base spans. Null texts count as empty; repeated rows get equal
-    results. ``text_key`` is a hash that, with the id, leads back to the text.
+    that hold the value) and ``live``: fewer than ``example_owners`` owners and
+    fewer than ``example_repositories`` repositories have it. Spans of
+    the base kinds stay in any case, candidates only if live and clear of the base
+    spans. Null texts count as empty; repeated rows get equal results. ``text_key``
+    is a hash that, with the id, leads back to the text.
     """
     rows = stage(_candidates(docs, id_col, text_col, repository_col, owner_col), "secret-candidates")
     each = rows.where(F.size("spans") > 0).select("*", F.explode("spans").alias("span")).select(
@@ -110,10 +112,11 @@ def find_secrets(
     spread = by_owner.groupBy("value").agg(
         F.count("*").alias("owners"), F.sum("repositories").alias("repositories")
     )
+    live = (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)
     judged = each.join(spread, F.col("span.value") == F.col("value")).select(
         "id",
         "text_key",
-        F.struct("span.*", "owners", "repositories", (F.col("owners") < example_owners).alias("live")).alias("span"),
+        F.struct("span.*", "owners", "repositories", live.alias("live")).alias("span"),
     )
     per_row = judged.groupBy("id", "text_key").agg(F.sort_array(F.collect_set("span")).alias("spans"))
     candidate = len(BASE_KINDS)
