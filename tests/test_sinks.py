@@ -70,7 +70,7 @@ def test_day_clustered_files_are_sorted(spark, small, fact_rows):
 
 
 def test_bucketed_table_needs_no_shuffle_on_state(spark, small, fact_rows):
-    stored = jobs.write_bucketed_fact(spark, small, buckets=4, table="fct_bucketed_test", location=fresh())
+    stored = jobs.write_bucketed_fact(spark, small, buckets=4, table="fct_bucketed_test", target_dir=fresh())
     assert_same_rows(stored, fact_rows)
     detail = {r[0]: r[1] for r in spark.sql("DESCRIBE TABLE EXTENDED fct_bucketed_test").collect()}
     assert detail["Num Buckets"] == "4"

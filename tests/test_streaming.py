@@ -10,8 +10,10 @@ import pyarrow.parquet as pq
 from tests.conftest import assert_same_rows, duck_for
 from tidemart import jobs
 from tidemart.plans import enrich as enrich_plan
+from tidemart.schemas import SHOP_ORDERS
 from tidemart.sources.raw import read_sources
 from tidemart.streaming import orders as streams
+from tidemart.streaming import overdue
 
 
 def _land_in_chunks(source: str, landing: str, chunks: int) -> list[str]:
@@ -92,3 +94,35 @@ def test_streams_read_every_table_layout(spark, data_root):
         orders.repartition(3).write.parquet(os.path.join(folder, name))
         assert jobs.stream_dedup_orders(spark, folder).count() == expected
     assert jobs.stream_dedup_orders(spark, os.path.dirname(source)).count() == expected
+
+
+def test_overdue_orders_alert_once_also_after_a_restart(spark, data_root):
+    for name in ("sf0.001", "odd"):
+        folder = os.path.join(data_root, name)
+        scratch = _staged_run(
+            spark, folder, lambda s, d: overdue.start_overdue_stream(s, f"{d}/alerts", f"{d}/checkpoint")
+        )
+        expected = duck_for(folder).execute(overdue.STREAM_OVERDUE_ORDERS_SQL).fetchall()
+        assert_same_rows(spark.read.schema(overdue.ALERT).parquet(f"{scratch}/alerts"), expected)
+
+
+def test_alert_comes_when_the_clock_passes_the_estimate(spark):
+    """Made-up orders, one file per step; the alert of ``a`` needs no new row of ``a``."""
+    scratch = tempfile.mkdtemp(prefix="overdue-")
+    rows = [("a", "2024-01-01 10:00:00", "2024-01-05 00:00:00"), ("b", "2024-01-05 00:00:00", "2024-02-01 00:00:00"),
+            ("c", "2024-01-05 00:00:01", None), ("late", "2023-01-01 00:00:00", "2023-01-02 00:00:00"),
+            ("a", "2024-01-01 10:00:00", "2024-01-05 00:00:00")]
+    seen = []
+    for i, (order, purchase, estimate) in enumerate(rows):
+        values = dict.fromkeys(SHOP_ORDERS.fieldNames()) | {
+            "order_id": order, "customer_id": "x", "order_status": "shipped",
+            "order_purchase_timestamp": purchase, "order_estimated_delivery_date": estimate,
+        }
+        spark.createDataFrame([values], SHOP_ORDERS).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        query = overdue.start_overdue_stream(
+            streams.read_order_stream(spark, f"{scratch}/landing"), f"{scratch}/alerts", f"{scratch}/checkpoint"
+        )
+        query.processAllAvailable()
+        query.stop()
+        seen.append(sorted(r["order_id"] for r in spark.read.schema(overdue.ALERT).parquet(f"{scratch}/alerts").collect()))
+    assert seen == [[], [], ["a"], ["a", "late"], ["a", "late"]]

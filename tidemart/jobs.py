@@ -2,14 +2,16 @@
 
 A job reads the raw tables it needs with declared schemas, builds its result as
 one lazy plan and returns the DataFrame; the caller decides whether to show,
-collect or write it. Jobs that store data write under the shared work area
-named by ``spark.checkpoint.dir`` unless a target is given, and return what
-they read back.
+collect or write it. Jobs that store data take a ``target_dir``; without one they
+write under the shared work area named by ``spark.checkpoint.dir``. They return
+what they read back. Landing, streams and refreshes given the same target again
+go on where the last run ended.
 """
 
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +20,17 @@ from tidemart.functions.timestamps import parse_order_time
 from tidemart.operators import contracts, lookups, profiling
 from tidemart.operators.merge import upsert_partitioned
 from tidemart.operators.quality import MODEL_CHECKS, run_checks
-from tidemart.plans import analysis, customers, dashboard, payments, pipeline, reports, risk, shipping
+from tidemart.plans import analysis, anomalies, cities, customers, dashboard, monthly_refresh, payments, periods
+from tidemart.plans import pipeline, reports, reviews, risk, shipping
 from tidemart.plans import enrich as enrich_plan
 from tidemart.plans import models
 from tidemart.schemas import ENRICHMENT_INPUTS, FACT, RAW_SCHEMAS
-from tidemart.session import cut_lineage, new_work_dir, output_dir
+from tidemart.session import cut_lineage, new_work_dir, output_dir, stage_parquet
 from tidemart.sinks import files, warehouse
 from tidemart.sources.landing import land_raw_sources as land
 from tidemart.sources.raw import read_csv_table, read_raw_table, read_sources, table_path
 from tidemart.streaming import orders as order_streams
+from tidemart.streaming import overdue
 
 log = logging.getLogger(__name__)
 
@@ -148,10 +152,10 @@ def publish_enriched(spark: SparkSession, source_dir: str, target_dir: str | Non
 
 
 def load_warehouse_table(
-    spark: SparkSession, source_dir: str, work_dir: str | None = None
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Publish the enriched rows, validate them, then truncate and reload ``orders_enriched``."""
-    work = work_dir or new_work_dir(spark, "warehouse-load")
+    work = target_dir or output_dir(spark, "warehouse-load", source_dir)
     processed = f"{work}/processed"
     files.publish_parquet(spark, _enriched(spark, source_dir), processed)
     report = warehouse.load_warehouse_table(
@@ -161,23 +165,46 @@ def load_warehouse_table(
     return spark.table("`warehouse`.`orders_enriched`")
 
 
-def land_raw_sources(spark: SparkSession, source_dir: str, raw_area: str | None = None) -> DataFrame:
-    """Land the nine raw tables under ``<raw_area>/raw/<name>``, skipping landed ones."""
-    area = raw_area or new_work_dir(spark, "landing")
+def load_database(
+    spark: SparkSession, source_dir: str, url: str, table: str = "orders_enriched", batch_rows: int = 10_000
+) -> DataFrame:
+    """Validate the enriched rows, then truncate and reload a table of an external database over JDBC.
+
+    ``url`` is the JDBC address; its driver must be on Spark's class path. User and
+    password come from the environment variables ``JDBC_USER`` and ``JDBC_PASSWORD``,
+    so that they show in no command line. Returns ``table_name, rows_loaded``.
+    """
+    enriched = stage_parquet(_enriched(spark, source_dir), "database-load")
+    if broken := contracts.contract_violation_count(enriched):
+        raise warehouse.ContractViolation(f"{broken} contract violations; load refused, table kept")
+    login = {"user": os.environ.get("JDBC_USER"), "password": os.environ.get("JDBC_PASSWORD")}
+    properties = {"batchsize": str(batch_rows)} | {k: v for k, v in login.items() if v}
+    loaded = warehouse.load_jdbc(enriched, url, table, properties)
+    return spark.createDataFrame([(table, loaded)], "table_name string, rows_loaded bigint")
+
+
+def land_raw_sources(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Land the nine raw tables under ``<target_dir>/raw/<name>``, skipping landed ones."""
+    area = target_dir or new_work_dir(spark, "landing")
     tables = {name: read_raw_table(spark, source_dir, name) for name in RAW_SCHEMAS}
     return land(spark, tables, area)
 
 
-def import_csv_exports(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def import_csv_exports(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, file_names: dict[str, str] | None = None
+) -> DataFrame:
     """Import a folder of CSV exports as typed tables every other job can run on; returns a profile.
 
     Each of the nine raw tables is read from ``<name>.csv`` (a file or a folder of
-    files) and stored as ``<target_dir>/<name>.parquet``. The profile has one row
-    per stored table and column.
+    files), or from the name that ``file_names`` gives for it, and stored as
+    ``<target_dir>/<name>.parquet``. The profile has one row per stored table and column.
     """
+    names = {name: f"{name}.csv" for name in RAW_SCHEMAS} | (file_names or {})
+    if unknown := sorted(set(names) - set(RAW_SCHEMAS)):
+        raise ValueError(f"no such table: {', '.join(unknown)}")
     target = (target_dir or output_dir(spark, "imported", source_dir)).rstrip("/")
     for name in RAW_SCHEMAS:
-        table = read_csv_table(spark, f"{source_dir.rstrip('/')}/{name}.csv", name)
+        table = read_csv_table(spark, f"{source_dir.rstrip('/')}/{names[name]}", name)
         table.write.mode("overwrite").parquet(f"{target}/{name}.parquet")
     log.info("imported tables are in %s", target)
     return profiling.column_profiles({name: read_raw_table(spark, target, name) for name in RAW_SCHEMAS})
@@ -206,10 +233,10 @@ def write_bucketed_fact(
     source_dir: str,
     buckets: int = 8,
     table: str = "fct_orders_bucketed",
-    location: str | None = None,
+    target_dir: str | None = None,
 ) -> DataFrame:
     """Save the fact as a catalog table bucketed by customer state, sorted by purchase date."""
-    path = location or output_dir(spark, "fct_bucketed", source_dir)
+    path = target_dir or output_dir(spark, "fct_bucketed", source_dir)
     warehouse.save_bucketed(_fct(spark, source_dir), table, buckets, location=path)
     return spark.table(table).select(*FACT.fieldNames())
 
@@ -232,7 +259,7 @@ def quarantine_invalid_orders(
 def upsert_fact_orders(
     spark: SparkSession,
     source_dir: str,
-    table_dir: str | None = None,
+    target_dir: str | None = None,
     cutoff: str = "2018-01-01 00:00:00",
 ) -> DataFrame:
     """Store the fact of an early batch of orders, then merge the fact of all orders into it.
@@ -242,7 +269,7 @@ def upsert_fact_orders(
     matching ``order_item_key`` and inserts new ones, rewriting only the
     affected months.
     """
-    target = table_dir or new_work_dir(spark, "fct_upsert")
+    target = target_dir or new_work_dir(spark, "fct_upsert")
     sources = read_sources(spark, source_dir)
     purchase = parse_order_time("order_purchase_timestamp")
     first = sources.replace(
@@ -258,31 +285,42 @@ def upsert_fact_orders(
 # -- pipeline and checks -----------------------------------------------------------------
 
 
+def _store_run_status(spark: SparkSession, target: str, status: str, failed_checks: int | None) -> None:
+    row = spark.createDataFrame([(status, failed_checks)], "status string, failed_checks int")
+    warehouse.materialize(spark, row, "marts.run_status", "table", f"{target}/run_status")
+
+
 def build_marts(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Full refresh of every model; returns ``model, row_count``.
 
     The check report is stored as ``marts.quality_report`` and the outcome as
     ``marts.run_status``: ``failed`` if a check of severity ``error`` failed, in
-    which case the command line exits with 1.
+    which case the command line exits with 1. A run that stopped half-way leaves ``running``.
     """
     target = target_dir or output_dir(spark, "marts", source_dir)
+    _store_run_status(spark, target, "running", None)
     result = pipeline.build_marts(
         spark, read_sources(spark, source_dir), target, namespace="marts", fail_on_error=False
     )
-    status = [("succeeded" if result.succeeded else "failed", len(result.failed_checks))]
-    warehouse.materialize(
-        spark, spark.createDataFrame(status, "status string, failed_checks int"), "marts.run_status", "table", f"{target}/run_status"
-    )
+    _store_run_status(spark, target, "succeeded" if result.succeeded else "failed", len(result.failed_checks))
     if not result.succeeded:
         log.error("build_marts failed its quality gate: %d error checks", len(result.failed_checks))
     return pipeline.row_count_report(spark, result)
 
 
+def refresh_changed_months(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Bring stored tables and marts up to date, rewriting only purchase months that changed.
+
+    Give the same target every time; the first run builds everything.
+    """
+    target = target_dir or output_dir(spark, "refreshed", source_dir)
+    return monthly_refresh.refresh_changed_months(spark, read_sources(spark, source_dir), target)
+
+
 def _checked_models(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """All models, with the enriched rows and the fact checkpointed once and reused."""
-    enriched = cut_lineage(_enriched(spark, source_dir))
-    stg = models.stg_orders(enriched)
-    fct = cut_lineage(models.fct_orders(stg))
+    """All models, with the enriched rows and the fact stored once; each model reads the columns it needs."""
+    stg = models.stg_orders(stage_parquet(_enriched(spark, source_dir), "enriched"))
+    fct = stage_parquet(models.fct_orders(stg), "fact")
     built = {"stg_orders": stg, "fct_orders": fct}
     built.update({name: build(stg) for name, build in pipeline.DIMENSIONS.items()})
     built.update({name: build(fct) for name, build in pipeline.MARTS.items()})
@@ -348,13 +386,13 @@ def monthly_on_time_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.monthly_on_time_trend(agg_monthly_orders(spark, source_dir))
 
 
-def refresh_dashboard(spark: SparkSession, source_dir: str, marts_dir: str | None = None) -> DataFrame:
+def refresh_dashboard(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Every dashboard report as one long table, read from the stored marts and stored beside them.
 
-    ``marts_dir`` is the target that ``build_marts`` was given, or its default.
+    ``target_dir`` is the target that ``build_marts`` was given, or its default.
     The marts are built first only if they are not stored there yet.
     """
-    stored = marts_dir or output_dir(spark, "marts", source_dir)
+    stored = target_dir or output_dir(spark, "marts", source_dir)
     if not all(files.path_exists(spark, f"{stored}/{name}/_SUCCESS") for name in dashboard.MARTS_READ):
         build_marts(spark, source_dir, stored)
     marts = {name: spark.read.parquet(f"{stored}/{name}") for name in dashboard.MARTS_READ}
@@ -468,6 +506,34 @@ def approx_unique_customers_by_month(spark: SparkSession, source_dir: str) -> Da
     return analysis.approx_unique_customers_by_month(_fct(spark, source_dir))
 
 
+def unique_customers_any_period(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Estimated different people over any run of months, from stored monthly summaries."""
+    target = target_dir or output_dir(spark, "customer-sketches", source_dir)
+    periods.monthly_customer_sketches(_fct(spark, source_dir)).write.mode("overwrite").parquet(target)
+    return periods.unique_customers_any_period(spark.read.parquet(target))
+
+
+def unusual_order_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a customer state had far more or fewer orders than on the same weekday around it."""
+    return anomalies.unusual_order_days(stage_parquet(_fct(spark, source_dir), "fact"))
+
+
+def review_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How delay, freight and price each bear on the review score, the others held equal."""
+    return reviews.review_drivers(reviews.order_observations(_fct(spark, source_dir)))
+
+
+def city_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spellings of each city in buyers, sellers and the zip table, with one name for all of them."""
+    columns = {
+        "buyers": ("customer_state", "customer_city", "customer_zip_code_prefix"),
+        "sellers": ("seller_state", "seller_city", "seller_zip_code_prefix"),
+        "zip_geolocation": ("geolocation_state", "geolocation_city", "geolocation_zip_code_prefix"),
+    }
+    places = [read_raw_table(spark, source_dir, t).select(*c).toDF("state", "city", "prefix") for t, c in columns.items()]
+    return cities.city_spelling_variants(places[0].union(places[1]).union(places[2]))
+
+
 def approx_delivery_quantiles_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of delivery days per state."""
     return analysis.approx_delivery_quantiles_by_state(_fct(spark, source_dir))
@@ -496,10 +562,10 @@ def _run_to_end(query) -> None:
 
 
 def stream_enrich_orders(
-    spark: SparkSession, source_dir: str, work_dir: str | None = None
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Stream the order rows through the enrichment into an append-only Parquet sink."""
-    work = work_dir or new_work_dir(spark, "stream-enrich")
+    work = target_dir or new_work_dir(spark, "stream-enrich")
     lookups = order_streams.materialise_lookups(read_sources(spark, source_dir))
     stream = order_streams.read_order_stream(spark, table_path(spark, source_dir, "shop_orders"))
     _run_to_end(
@@ -509,25 +575,35 @@ def stream_enrich_orders(
 
 
 def stream_dedup_orders(
-    spark: SparkSession, source_dir: str, work_dir: str | None = None
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Stream the order rows, keeping one row per order id across the whole stream."""
-    work = work_dir or new_work_dir(spark, "stream-dedup")
+    work = target_dir or new_work_dir(spark, "stream-dedup")
     stream = order_streams.read_order_stream(spark, table_path(spark, source_dir, "shop_orders"))
     _run_to_end(order_streams.start_dedup_stream(stream, f"{work}/sink", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/sink")
 
 
 def stream_monthly_orders(
-    spark: SparkSession, source_dir: str, work_dir: str | None = None
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Stream the order rows into a running table of monthly order counts."""
-    work = work_dir or new_work_dir(spark, "stream-monthly")
+    work = target_dir or new_work_dir(spark, "stream-monthly")
     stream = order_streams.read_order_stream(spark, table_path(spark, source_dir, "shop_orders"))
     _run_to_end(order_streams.start_monthly_stream(stream, f"{work}/table", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/table")
 
 
+def stream_overdue_orders(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Stream the order rows and alert once for each order that passes its estimate undelivered."""
+    work = target_dir or new_work_dir(spark, "stream-overdue")
+    stream = order_streams.read_order_stream(spark, table_path(spark, source_dir, "shop_orders"))
+    _run_to_end(overdue.start_overdue_stream(stream, f"{work}/alerts", f"{work}/checkpoint"))
+    return spark.read.schema(overdue.ALERT).parquet(f"{work}/alerts")
+
+
 # -- risk model --------------------------------------------------------------------------------
 
 

@@ -129,24 +129,36 @@ def build_marts(
     result.row_counts["fct_orders"] = _save_table(
         models.fct_orders(stg), qualified("fct_orders"), f"{target_dir}/fct_orders"
     )
-    fct = spark.table(qualified("fct_orders"))
+    build_from_fact(spark, result, target_dir, stg, spark.table(qualified("fct_orders")))
+    if result.failed_checks and fail_on_error:
+        raise QualityGateFailed(_named(result.failed_checks))
+    return result
+
+
+def _named(checks: list) -> str:
+    return ", ".join(f"{r['model']}.{r['check_name']}({r['target']})" for r in checks)
+
+
+def build_from_fact(
+    spark: SparkSession, result: BuildResult, target_dir: str, stg: DataFrame, fct: DataFrame
+) -> None:
+    """Store dimensions, marts and the check report, given the stored staging rows and fact."""
+
+    def qualified(name: str) -> str:
+        return f"`{result.namespace}`.`{name}`"
 
     for name, build in DIMENSIONS.items():
         result.row_counts[name] = _save_table(build(stg), qualified(name), f"{target_dir}/{name}")
     for name, build in MARTS.items():
         result.row_counts[name] = _save_table(build(fct), qualified(name), f"{target_dir}/{name}")
 
-    stored = {name: spark.table(qualified(name)) for name in MODEL_ORDER if name != "orders_enriched"}
+    stored = {name: spark.table(qualified(name)) for name in (*DIMENSIONS, *MARTS)}
+    stored |= {"stg_orders": stg, "fct_orders": fct}
     report = run_checks(stored, MODEL_CHECKS)
     _save_table(report, qualified("quality_report"), f"{target_dir}/quality_report")
     result.checks = spark.table(qualified("quality_report")).collect()
-
     if result.failed_checks:
-        names = ", ".join(f"{r['model']}.{r['check_name']}({r['target']})" for r in result.failed_checks)
-        log.error("quality gate failed: %s", names)
-        if fail_on_error:
-            raise QualityGateFailed(names)
-    return result
+        log.error("quality gate failed: %s", _named(result.failed_checks))
 
 
 def row_count_report(spark: SparkSession, result: BuildResult) -> DataFrame:

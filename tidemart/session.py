@@ -83,6 +83,19 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/tidemart/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stage_parquet(df: DataFrame, label: str) -> DataFrame:
+    """Store ``df`` as Parquet in the shared checkpoint folder and return what was stored.
+
+    Like :func:`cut_lineage`, but readers take only the columns and row groups that
+    they need. The files go when the application ends.
+    """
+    spark, path = df.sparkSession, new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def output_dir(spark: SparkSession, label: str, source_dir: str) -> str:
     """The default place of a job's output: the same on every run over ``source_dir``, so a rerun replaces it."""
     source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:12]

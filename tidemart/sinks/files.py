@@ -101,7 +101,7 @@ def publish_parquet(spark: SparkSession, df: DataFrame, target: str) -> WriteRep
 
 
 def write_month_partitioned(
-    df: DataFrame, path: str, tie_breaker: str = "order_item_key"
+    df: DataFrame, path: str, tie_breaker: str = "order_item_key", keep_other_months: bool = False
 ) -> WriteReport:
     """Store ``df`` with one folder per (order_purchase_year, order_purchase_month).
 
@@ -109,8 +109,8 @@ def write_month_partitioned(
     task writes files for one or a few adjacent months instead of every task
     writing a small file into every month, and a large month is split over
     several tasks by the sampled ranges rather than landing on one. The whole
-    table is replaced; a reader filtering on year and month touches only the
-    matching folders.
+    table is replaced, or, with ``keep_other_months``, only the months that ``df``
+    has. A reader filtering on year and month touches only the matching folders.
     """
     keys = ["order_purchase_year", "order_purchase_month"]
     observation = Observation("rows_written")
@@ -118,7 +118,7 @@ def write_month_partitioned(
         df.repartitionByRange(*keys, tie_breaker)
         .observe(observation, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .option("partitionOverwriteMode", "dynamic" if keep_other_months else "static")
         .partitionBy(*keys)
         .parquet(path)
     )

@@ -26,7 +26,7 @@ from tidemart.operators.lookups import dominant_payment, order_review_score
 from tidemart.functions.timestamps import parse_order_time_sql
 from tidemart.plans import enrich
 from tidemart.schemas import ENRICHED_COLUMNS, SHOP_ORDERS
-from tidemart.session import cut_lineage
+from tidemart.session import stage_parquet
 from tidemart.sources.raw import RawSources
 
 
@@ -62,21 +62,20 @@ class StaticLookups:
 
 
 def materialise_lookups(sources: RawSources) -> StaticLookups:
-    """Reduce and join the fixed tables once and checkpoint them.
+    """Reduce and join the fixed tables once and store them as Parquet.
 
     Without this, every micro-batch would recompute the item/product/seller
-    joins and the payment and review reductions. ``checkpoint`` writes them to
-    the shared checkpoint folder and cuts their lineage.
+    joins and the payment and review reductions.
     """
     buyers = sources.buyers.select(
         "customer_id", "customer_unique_id", "customer_city", "customer_state"
     )
     return StaticLookups(
-        buyers=cut_lineage(buyers),
-        payments=cut_lineage(dominant_payment(sources.order_payments)),
-        reviews=cut_lineage(order_review_score(sources.order_reviews)),
-        items=cut_lineage(enrich.item_grain(sources)),
-        item_orders=cut_lineage(sources.order_items.select("order_id").distinct()),
+        buyers=stage_parquet(buyers, "stream-lookup"),
+        payments=stage_parquet(dominant_payment(sources.order_payments), "stream-lookup"),
+        reviews=stage_parquet(order_review_score(sources.order_reviews), "stream-lookup"),
+        items=stage_parquet(enrich.item_grain(sources), "stream-lookup"),
+        item_orders=stage_parquet(sources.order_items.select("order_id").distinct(), "stream-lookup"),
     )
 
 
