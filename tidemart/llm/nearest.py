@@ -4,6 +4,10 @@ The tree is fitted on a bounded sample, and every vector is filed under one leaf
 A query opens leaves best bin first. How many it opens is calibrated: for a sample
 of queries the true neighbours are found by comparing all vectors, and the search
 is widened until the leaves opened hold the wanted share of them.
+
+The nearest leaves are searched first. The others then return only what beats the
+worst of the neighbours found there, so that results grow with the queries and not
+with the leaves opened.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from tidemart.llm.storage import read_table, stage
 
 NEIGHBOURS = 20
 QUERY_EVERY = 20
+FIRST_LEAVES = 4
 _SCORES = 1 << 22
 
 
@@ -104,10 +109,10 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = NEIGHBOURS,
-    recall: float = 0.95,
+    recall: float = 0.97,
     sample: int = 50_000,
     calibration_queries: int = 256,
-    leaf_rows: int = 256,
+    leaf_rows: int | None = None,
     block_rows: int = 4096,
 ) -> DataFrame:
     """The ``k`` vectors with the largest inner product found for each query, itself left out.
@@ -116,14 +121,15 @@ def nearest_neighbours(
     that take part. Returns ``query_id, rank, vec_id, score``, ties to the smaller
     id. The tree is fitted on about ``sample`` vectors and calibrated on about
     ``calibration_queries`` queries. Equal vectors are searched once, and of those
-    only the ``k + 1`` smallest ids can be among the nearest. Leaves of more than
-    ``block_rows`` vectors are searched in blocks by several tasks.
+    only the ``k + 1`` smallest ids can be among the nearest. Leaves hold about
+    ``leaf_rows`` vectors, by default four times the square root of their number;
+    those of more than ``block_rows`` are searched in blocks by several tasks.
     """
     spark = vectors.sparkSession
     rows = stage(usable_vectors(vectors), "vectors")
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double")))
     total, dims, longest = rows.agg(F.count("*"), F.max(F.size("embedding")), F.max(norm)).first()
-    dims = dims or 1
+    dims, leaf_rows = dims or 1, leaf_rows or int(4 * total**0.5)
     drawn = _matrix(_drawn(rows, sample, total).orderBy("vec_id").toArrow()["embedding"], dims)
     tree = ClusterTree.build(drawn, longest or 1.0, max(8, leaf_rows * len(drawn) // max(total, 1)))
 
@@ -143,26 +149,34 @@ def nearest_neighbours(
     opened = _leaves_needed(filed, probes, tree, dims, k, recall)
     sizes = {leaf: n for leaf, n in filed.groupBy("leaf").count().collect()}
 
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, leaves = [], []
-            for i, query in enumerate(_matrix(batch["embedding"], dims)):
-                held = 0
-                for n, leaf in enumerate(tree.leaves_by_nearness(query)):
-                    if n >= opened and held > k:
-                        break
-                    held += sizes.get(leaf, 0)
-                    row.append(i)
-                    leaves.append(leaf)
-            yield pa.RecordBatch.from_arrays(
-                [batch["vec_id"].take(pa.array(row, pa.int64())), batch["embedding"].take(pa.array(row, pa.int64())),
-                 pa.array(leaves, pa.int64())],
-                names=["point", "embedding", "leaf"],
-            )
+    def visits(rest: bool):
+        """Queries with the leaves they open: the first few, or all others up to the calibrated number."""
+
+        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                row, leaves = [], []
+                for i, query in enumerate(_matrix(batch["embedding"], dims)):
+                    held = 0
+                    for n, leaf in enumerate(tree.leaves_by_nearness(query)):
+                        first = n < FIRST_LEAVES or held <= k
+                        if not first and (n >= opened or not rest):
+                            break
+                        held += sizes.get(leaf, 0)
+                        if first != rest:
+                            row.append(i)
+                            leaves.append(leaf)
+                at = pa.array(row, pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [*(column.take(at) for column in batch.columns), pa.array(leaves, pa.int64())],
+                    names=["point", "embedding", "least", "leaf"],
+                )
+
+        return visit
 
     def search(block: pa.Table, visits: pa.Table) -> pa.Table:
-        ids, point = block["vec_id"].to_numpy(), visits["point"].to_numpy()
+        ids, point, least = (t[c].to_numpy() for t, c in ((block, "vec_id"), (visits, "point"), (visits, "least")))
         q, v, score = best_pairs(_matrix(visits["embedding"], dims), _matrix(block["embedding"], dims), ids, k + 1)
+        q, v, score = (found[score >= least[q]] for found in (q, v, score))
         return pa.table({"point": point[q], "vec_id": ids[v], "score": score})
 
     def with_parts(leaves: DataFrame) -> DataFrame:
@@ -170,10 +184,18 @@ def nearest_neighbours(
         return leaves.join(F.broadcast(spark.createDataFrame(parts, "leaf long, parts int")), "leaf")
 
     blocks = with_parts(filed).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
-    visits = points.select("vec_id", "embedding").mapInArrow(visit, f"point long, embedding {kind}, leaf long")
-    visits = with_parts(visits).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    found = blocks.groupBy("leaf", "part").cogroup(visits.groupBy("leaf", "part"))
-    best = _first(found.applyInArrow(search, "point long, vec_id long, score double"), "point", k + 1).drop("rank")
+
+    def searched(asking: DataFrame, rest: bool) -> DataFrame:
+        dealt = asking.mapInArrow(visits(rest), f"point long, embedding {kind}, least double, leaf long")
+        dealt = with_parts(dealt).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        found = blocks.groupBy("leaf", "part").cogroup(dealt.groupBy("leaf", "part"))
+        return found.applyInArrow(search, "point long, vec_id long, score double")
+
+    asking = points.select(F.col("vec_id").alias("point"), "embedding", F.lit(float("-inf")).alias("least"))
+    near = stage(_first(searched(asking, rest=False), "point", k + 1).drop("rank"), "near-vectors")
+    worst = near.groupBy("point").agg(F.when(F.count("*") > k, F.min("score")).alias("worst"))
+    asking = asking.join(worst, "point", "left").select("point", "embedding", F.coalesce("worst", "least").alias("least"))
+    best = _first(near.unionByName(searched(asking, rest=True)), "point", k + 1).drop("rank")
     named = asked.join(points.withColumnRenamed("vec_id", "point"), "embedding")
     pairs = named.select(F.col("vec_id").alias("query_id"), "point").join(best, "point").where("vec_id <> query_id")
     return _first(pairs, "query_id", k).select("query_id", "rank", "vec_id", "score")
