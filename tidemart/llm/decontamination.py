@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,6 +54,26 @@ def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     return (head, tail) if head else (tail, [])
 
 
+@dataclass(frozen=True)
+class WordStatistics:
+    """What BM25 needs to know about all items of a benchmark that are long enough for a shingle."""
+
+    items: int
+    mean_length: float
+    frequency: Counter
+
+    @classmethod
+    def of(cls, texts: Iterable[str]) -> WordStatistics:
+        """Count the items, their words and the items that hold each word."""
+        items, words, frequency = 0, 0, Counter()
+        for text in texts:
+            own = [w for part in question_and_answer(text) for w in part]
+            if len(own) >= SHINGLE_WORDS:
+                items, words = items + 1, words + len(own)
+                frequency.update(set(own))
+        return cls(items, words / max(items, 1), frequency)
+
+
 @dataclass(frozen=True)
 class ItemIndex:
     """Postings of a block of benchmark items; contributions are shares of an item's own score."""
@@ -67,24 +87,28 @@ class ItemIndex:
     short: dict[tuple[str, ...], list[int]]
 
     @classmethod
-    def build(cls, rows: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75) -> ItemIndex:
-        """Index ``(id, text)`` rows; items too short for a shingle are kept apart, as whole sequences."""
+    def build(
+        cls, rows: list[tuple[int, str]], known: WordStatistics, bare_items: bool = True, k1: float = 1.2, b: float = 0.75
+    ) -> ItemIndex:
+        """Index ``(id, text)`` rows; items too short for a shingle are kept apart, as whole sequences.
+
+        Those without an answer are left out unless ``bare_items``.
+        """
         items = [(i, question_and_answer(text)) for i, text in sorted(set(rows))]
         short: dict[tuple[str, ...], list[int]] = {}
         for i, (q, a) in items:
-            if 0 < len(q + a) < SHINGLE_WORDS:
+            if 0 < len(q + a) < SHINGLE_WORDS and (a or bare_items):
                 short.setdefault(tuple(q + a), []).append(i)
         items = [(i, (q, a)) for i, (q, a) in items if len(q + a) >= SHINGLE_WORDS]
         counts = [Counter(q + a) for _, (q, a) in items]
         terms = {t: i for i, t in enumerate(sorted({t for c in counts for t in c}))}
         lengths = np.array([c.total() for c in counts] or [1])
-        frequency = Counter(t for c in counts for t in c)
         blocks = -(-len(counts) // _BLOCK_ITEMS)
         postings = np.zeros((len(terms), blocks * _BLOCK_ITEMS), np.float32)
         for j, c in enumerate(counts):
-            norm = k1 * (1 - b + b * lengths[j] / lengths.mean())
+            norm = k1 * (1 - b + b * lengths[j] / known.mean_length)
             weight = {
-                t: np.log(1 + (len(counts) - frequency[t] + 0.5) / (frequency[t] + 0.5)) * n * (k1 + 1) / (n + norm)
+                t: np.log(1 + (known.items - known.frequency[t] + 0.5) / (known.frequency[t] + 0.5)) * n * (k1 + 1) / (n + norm)
                 for t, n in c.items()
             }
             own = sum(weight.values())
@@ -172,6 +196,7 @@ def find_leaks(
     answer_overlap: float = 0.5,
     item_overlap: float = 0.8,
     items_per_index: int = 1000,
+    bare_items: bool = True,
 ) -> DataFrame:
     """One row per document and benchmark item that it holds, from whole texts.
 
@@ -181,11 +206,13 @@ def find_leaks(
     question's and the answer's words, or ``item_overlap`` of all the item's words.
     Words count in five-word shingles that both have in common; an answer of under
     five words also counts where it stands near the question.
-    An item of under five words must stand in the text as a whole, word for word.
+    An item of under five words must stand in the text as a whole, word for word;
+    with ``bare_items`` off, such items count only if they have question and answer.
     In scripts without spaces every character is a word. Null or empty texts match
     nothing, nor do items without words. A benchmark of over
     ``items_per_index`` items is searched in blocks of about that size, so no
-    index that is sent to the executors grows beyond it.
+    index that is sent to the executors grows beyond it. Word frequencies and mean
+    length are those of the whole benchmark, so the blocks don't affect the scores.
     """
     schema = StructType(
         [
@@ -195,12 +222,13 @@ def find_leaks(
         ]
     )
     spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null").distinct()
+    known = WordStatistics.of(r["text"] for r in items.select("text").toLocalIterator())
     blocks = max(1, -(-items.count() // items_per_index))
     found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
-        index = spark.sparkContext.broadcast(ItemIndex.build([tuple(r) for r in rows]))
+        index = spark.sparkContext.broadcast(ItemIndex.build([tuple(r) for r in rows], known, bare_items))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             own = index.value
@@ -234,6 +262,9 @@ def document_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, source_dir, "benchmark"))
+    """The documents that hold no benchmark item.
+
+    Items of under five words without an answer of their own are common wording and remove nothing.
+    """
+    leaks = find_leaks(docs, read_table(spark, source_dir, "benchmark"), bare_items=False)
     return docs.join(leaks.select("doc_id"), "doc_id", "left_anti")

@@ -229,9 +229,9 @@ def keep_identified(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
     model = learn_languages(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, model, carry=docs.columns)
-    return (
-        found.where(F.col("lang_pred") != UNDETERMINED)
-        .withColumn("lang", F.coalesce("lang", "lang_pred"))
-        .select(*docs.columns)
+    own = docs.toDF(*[f"own_{c}" for c in docs.columns])
+    found = identify_languages(own, model, text_col="own_text", carry=own.columns)
+    lang = F.coalesce("own_lang", "lang_pred")
+    return found.where(F.col("lang_pred") != UNDETERMINED).select(
+        *[(lang if c == "lang" else F.col(f"`own_{c}`")).alias(c) for c in docs.columns]
     )

@@ -222,7 +222,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_copie
         "size",
         value_of(F.col("source"), dict(sizes)).cast("long").alias("source_size"),
         value_of(F.col("source"), target).alias("target"),
-        "copies",
+        F.when(F.col("size") == 0, 1).otherwise(F.col("copies")).alias("copies"),
     )
 
 
@@ -235,9 +235,13 @@ def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def take_mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The mixed corpus: every document as often as the mix takes it, numbered by ``copy``."""
+    """The mixed corpus: every document as often as the mix takes it, numbered by ``copy``.
+
+    If the documents have a column of that name, the number is called ``mix_copy``.
+    """
     mixed = mix_sources(docs).where("copies > 0").dropDuplicates(["doc_id", "text_key"])
     taken = mixed.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("copies").alias("_copies"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    numbers = F.explode(F.sequence(F.lit(1).cast("long"), "_copies")).alias("copy")
-    return docs.join(taken, same).select(*(F.col(f"`{c}`") for c in docs.columns if c != "copy"), numbers)
+    numbers = F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))
+    name = "mix_copy" if "copy" in docs.columns else "copy"
+    return docs.join(taken, same).select(*(F.col(f"`{c}`") for c in docs.columns), numbers.alias(name))
