@@ -10,7 +10,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, duck_for
 from tidemart import jobs
-from tidemart.plans import anomalies, cities, reviews
+from tidemart.plans import anomalies, cities, forecast, proximity, reviews
 from tidemart.plans.models import sql_over_models
 
 
@@ -81,3 +81,41 @@ def test_city_spellings_are_grouped_and_other_cities_kept_apart(spark):
         ("SP", "sao pauo"): (1, "sao paulo"), ("SP", "sao puo"): (1, "sao paulo"), ("RJ", "sao pauo"): (1, "sao pauo"),
         ("SP", "Bauru"): (1, "bauru"), ("SP", "Bauro"): (1, "bauro"), ("SP", "Itu"): (1, "itu"), ("SP", "Itú"): (1, "itu"),
     }
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_nearest_sellers_match_a_comparison_of_all(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    assert_same_rows(jobs.nearer_seller_options(spark, folder), duck_for(folder).execute(proximity.NEARER_SELLER_OPTIONS_SQL).fetchall())
+
+
+def test_nearest_seller_across_the_date_line_and_at_equal_distance(spark):
+    schema = "category string, zip string, lat double, lng double"
+    wanted = spark.createDataFrame([("a", "1", 0.0, 179.9), ("a", "2", 80.0, 0.0), ("b", "1", 0.0, 179.9), ("c", "9", 0.0, 0.0)], schema)
+    offers = [("a", "5", 0.0, -179.9, "s3"), ("a", "5", 0.0, -179.9, "s2"), ("a", "6", 0.0, 179.0, "s1"), ("b", "7", 10.0, -10.0, "s4")]
+    found = proximity.nearest_sellers(wanted, spark.createDataFrame(offers, schema + ", seller_id string"))
+    assert {(r["category"], r["zip"]): r["nearest_seller_id"] for r in found.collect()} == {("a", "1"): "s2", ("a", "2"): "s1", ("b", "1"): "s4"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_forecast_beats_repeating_the_last_month(spark, data_root, scale):
+    monthly = forecast.monthly_category_revenue(jobs.fct_orders(spark, os.path.join(data_root, scale)))
+    errors = forecast.forecast_errors(monthly).first()
+    assert errors["forecast_error"] < errors["repeat_error"]
+    rows = forecast.named_months(forecast.revenue_forecast(monthly)).collect()
+    assert len(rows) == 3 * monthly.select("category").distinct().count() > 0
+    assert all(r["forecast_revenue"] >= 0 and math.isfinite(r["forecast_revenue"]) for r in rows)
+
+
+def test_forecast_of_a_steady_shop_and_of_one_without_a_full_month(spark):
+    def rows(days):
+        return spark.createDataFrame([(c, d, v) for d in days for c, v in (("a", 30.0), ("b", 10.0), ("c", -5.0))], "c string, d string, v double").selectExpr(
+            "c AS product_category_name_english", "CAST(d AS DATE) AS order_purchase_date", "year(CAST(d AS DATE)) AS order_purchase_year",
+            "month(CAST(d AS DATE)) AS order_purchase_month", "v AS total_item_value")
+
+    steady = forecast.monthly_category_revenue(rows([f"2024-{m:02d}-28" for m in range(1, 12)] + ["2024-12-31"]))
+    found = {tuple(r)[:2]: r[2] for r in forecast.named_months(forecast.revenue_forecast(steady)).collect()}
+    assert found == pytest.approx({(c, f"2025-0{m}"): v for c, v in (("a", 26.25), ("b", 8.75), ("c", 0.0)) for m in (1, 2, 3)})
+    short = forecast.monthly_category_revenue(rows(["2024-05-03"]))
+    found = forecast.named_months(forecast.revenue_forecast(short)).collect()
+    assert {(r["year_month"], r["forecast_revenue"]) for r in found} == {("2024-05", 0.0), ("2024-06", 0.0), ("2024-07", 0.0)}

@@ -177,3 +177,27 @@ def test_upsert_matches_full_fact_and_is_idempotent(spark, small, fact_rows):
     assert_same_rows(merged, fact_rows)
     again = jobs.upsert_fact_orders(spark, small, target)
     assert_same_rows(again, fact_rows)
+
+
+def test_multi_clustered_files_are_skipped_by_state_and_by_category(spark, sf01):
+    """A filter on either column alone reads far fewer files than with the layout by day."""
+    by_curve, by_day = os.path.join(fresh(), "curve"), os.path.join(fresh(), "day")
+    stored = jobs.write_multi_clustered_fact(spark, sf01, by_curve)
+    assert_same_rows(stored, duck_for(sf01).execute(models.FCT_ORDERS_SQL).fetchall())
+    jobs.write_clustered_fact(spark, sf01, by_day)
+
+    def files_read(folder, column, value):
+        """Share of the files whose bounds of ``column`` admit ``value``."""
+        paths = glob.glob(f"{folder}/**/*.parquet", recursive=True)
+        hits = 0
+        for path in paths:
+            footer = pq.ParquetFile(path).metadata
+            bounds = [g.column(i).statistics for g in map(footer.row_group, range(footer.num_row_groups))
+                      for i in range(g.num_columns) if g.column(i).path_in_schema == column]
+            hits += any(b.has_min_max and b.min <= value <= b.max for b in bounds)
+        return hits, len(paths)
+
+    rows = stored.groupBy("customer_state").count().orderBy("count").collect()
+    for column, value in (("customer_state", rows[len(rows) // 2][0]), ("product_category_name_english", "toys")):
+        (curve, curve_files), (day, _) = files_read(by_curve, column, value), files_read(by_day, column, value)
+        assert curve <= 0.6 * curve_files and curve < day / 4, (column, curve, curve_files, day)

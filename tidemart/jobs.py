@@ -20,8 +20,8 @@ from tidemart.functions.timestamps import parse_order_time
 from tidemart.operators import contracts, lookups, profiling
 from tidemart.operators.merge import upsert_partitioned
 from tidemart.operators.quality import MODEL_CHECKS, run_checks
-from tidemart.plans import analysis, anomalies, cities, customers, dashboard, monthly_refresh, payments, periods
-from tidemart.plans import pipeline, reports, reviews, risk, shipping
+from tidemart.plans import analysis, anomalies, cities, customers, dashboard, forecast, monthly_refresh, payments
+from tidemart.plans import periods, pipeline, proximity, reports, reviews, risk, shipping
 from tidemart.plans import enrich as enrich_plan
 from tidemart.plans import models
 from tidemart.schemas import ENRICHMENT_INPUTS, FACT, RAW_SCHEMAS
@@ -228,6 +228,13 @@ def write_clustered_fact(
     return spark.read.schema(FACT).parquet(target).select(*FACT.fieldNames())
 
 
+def write_multi_clustered_fact(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Store the fact so that a filter on state, category or day alone skips most files."""
+    target = target_dir or output_dir(spark, "fct_multi_clustered", source_dir)
+    files.write_multi_clustered(stage_parquet(_fct(spark, source_dir), "fact"), target)
+    return spark.read.schema(FACT).parquet(target)
+
+
 def write_bucketed_fact(
     spark: SparkSession,
     source_dir: str,
@@ -534,6 +541,20 @@ def city_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return cities.city_spelling_variants(places[0].union(places[1]).union(places[2]))
 
 
+def nearer_seller_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per item sold, the nearest seller of the same category and how far the item's own seller is."""
+    people = [read_raw_table(spark, source_dir, name) for name in ("buyers", "sellers", "zip_geolocation")]
+    return proximity.nearer_seller_options(stage_parquet(_fct(spark, source_dir), "fact"), *people)
+
+
+def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast each translated category's revenue for the next three months; logs the error on the last three."""
+    monthly = stage_parquet(forecast.monthly_category_revenue(_fct(spark, source_dir)), "monthly-revenue")
+    errors = forecast.forecast_errors(monthly).first()
+    log.info("absolute error on the last three full months: %s, repeating the month before: %s", *errors)
+    return forecast.named_months(forecast.revenue_forecast(monthly))
+
+
 def approx_delivery_quantiles_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of delivery days per state."""
     return analysis.approx_delivery_quantiles_by_state(_fct(spark, source_dir))

@@ -152,3 +152,44 @@ def write_day_clustered(
         .parquet(path)
     )
     return WriteReport(path, int(observation.get["rows"]))
+
+
+def write_multi_clustered(
+    df: DataFrame,
+    path: str,
+    cluster_by: tuple[str, ...] = ("customer_state", "product_category_name_english", "order_purchase_date"),
+    files: int = 64,
+    tie_breaker: str = "order_item_key",
+) -> WriteReport:
+    """Store ``df`` so that a filter on any one column of ``cluster_by`` skips most files.
+
+    Rows follow a Z-shaped curve: the bits of their places in each column are
+    interleaved, so rows near each other on the curve are near in every column. Places
+    are quarters, eighths and so on of the rows, taken from counts per value, so a
+    value with most of the rows gets most of the files. Each file covers a short
+    stretch of the curve and has narrow bounds in all columns, which Parquet readers
+    compare with their filters.
+    """
+    bits = max(1, (max(2, files) - 1).bit_length())
+    placed = df
+    for i, column in enumerate(cluster_by):
+        counts = df.groupBy(F.col(column).alias("_value")).agg(F.count("*").alias("_n"))
+        upto = "sum(_n) OVER (ORDER BY _value ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - _n / 2"
+        place = F.expr(f"CAST(({upto}) * {1 << bits} / sum(_n) OVER () AS BIGINT)").alias(f"_place_{i}")
+        places = counts.select("_value", place)
+        placed = placed.join(places, F.col(column).eqNullSafe(F.col("_value")), "left").drop("_value")
+    curve = " + ".join(
+        f"shiftleft(shiftright(_place_{i}, {bit}) & 1L, {bit * len(cluster_by) + len(cluster_by) - 1 - i})"
+        for i in range(len(cluster_by)) for bit in range(bits)
+    )
+    observation = Observation("rows_written")
+    (
+        placed.withColumn("_curve", F.expr(curve))
+        .repartitionByRange(files, "_curve", tie_breaker)
+        .sortWithinPartitions("_curve", *cluster_by)
+        .select(*df.columns)
+        .observe(observation, F.count(F.lit(1)).alias("rows"))
+        .write.mode("overwrite")
+        .parquet(path)
+    )
+    return WriteReport(path, int(observation.get["rows"]))
