@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import os
+import unicodedata
 
 import numpy as np
 import pytest
 
 from tests.conftest import assert_same_rows, duck_for
 from tidemart import jobs
-from tidemart.plans import anomalies, cities, forecast, proximity, reviews
+from tidemart.plans import anomalies, assortment, cities, comments, forecast, proximity, reviews
 from tidemart.plans.models import sql_over_models
 
 
@@ -119,3 +120,36 @@ def test_forecast_of_a_steady_shop_and_of_one_without_a_full_month(spark):
     short = forecast.monthly_category_revenue(rows(["2024-05-03"]))
     found = forecast.named_months(forecast.revenue_forecast(short)).collect()
     assert {(r["year_month"], r["forecast_revenue"]) for r in found} == {("2024-05", 0.0), ("2024-06", 0.0), ("2024-07", 0.0)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_product_classes_match_sql(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    assert_same_rows(jobs.product_abc_classes(spark, folder), duck_for(folder).execute(assortment.PRODUCT_ABC_CLASSES_SQL).fetchall())
+
+
+def test_products_without_revenue_are_in_the_last_class(spark):
+    rows = spark.createDataFrame([("a", None), ("b", -3.0), (None, 5.0)], "product_id string, price double")
+    found = assortment.product_abc_classes(rows).orderBy("revenue_rank").collect()
+    assert [tuple(r) for r in found] == [("a", 0.0, 1, None, "C"), ("b", 0.0, 2, None, "C")]
+
+
+def test_review_words_equal_a_count_by_hand(spark, sf001):
+    made_up = [("x", "o", 5, "Não, NAO!", None), ("y", "o", 1, None, "bom2bom ß_É"), ("z", "o", None, "bom", "bom"), ("w", "o", 3, " ", "12")]
+    reviews_of = duck_for(sf001).execute("SELECT review_id, order_id, review_score, review_comment_title, review_comment_message FROM order_reviews").fetchall()
+    schema = "review_id string, order_id string, review_score int, review_comment_title string, review_comment_message string"
+    for rows in (made_up, reviews_of):
+        by_review = []
+        for _, _, score, *texts in rows:
+            plain = [unicodedata.normalize("NFD", t or "") for t in texts]
+            plain = ["".join(c for c in t if unicodedata.category(c)[0] != "M").lower() for t in plain]
+            words = {w for t in plain for w in "".join(c if unicodedata.category(c)[0] == "L" else " " for c in t).split()}
+            if words and score is not None:
+                by_review.append((score, words))
+        want = {}
+        for word in set().union(*(w for _, w in by_review)):
+            inside, outside = [s for s, w in by_review if word in w], [s for s, w in by_review if word not in w]
+            mean = sum(inside) / len(inside)
+            want[word] = (len(inside), mean, mean - sum(outside) / len(outside) if outside else None)
+        found = {r[0]: tuple(r)[1:] for r in comments.review_word_effects(spark.createDataFrame(rows, schema)).collect()}
+        assert found.keys() == want.keys() and all(found[w] == pytest.approx(want[w]) for w in want)

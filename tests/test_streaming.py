@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
+from collections import Counter
 
 import pyarrow.parquet as pq
 
 from tests.conftest import assert_same_rows, duck_for
 from tidemart import jobs
 from tidemart.plans import enrich as enrich_plan
-from tidemart.schemas import SHOP_ORDERS
+from tidemart.schemas import ORDER_ITEMS, SHOP_ORDERS
 from tidemart.sources.raw import read_sources
 from tidemart.streaming import orders as streams
-from tidemart.streaming import overdue
+from tidemart.streaming import overdue, top_products
 
 
 def _land_in_chunks(source: str, landing: str, chunks: int) -> list[str]:
@@ -126,3 +128,27 @@ def test_alert_comes_when_the_clock_passes_the_estimate(spark):
         query.stop()
         seen.append(sorted(r["order_id"] for r in spark.read.schema(overdue.ALERT).parquet(f"{scratch}/alerts").collect()))
     assert seen == [[], [], ["a"], ["a", "late"], ["a", "late"]]
+
+
+def test_best_sellers_keep_their_bounds_after_a_restart(spark, monkeypatch):
+    """Made-up items of many products; the bounds hold with far fewer counters than products."""
+    monkeypatch.setattr(top_products, "COUNTERS", 40)
+    monkeypatch.setattr(top_products, "LISTED_PART", 10)
+    monkeypatch.setattr(top_products.merged_summary, "__defaults__", (40,))
+    rng, scratch = random.Random(3), tempfile.mkdtemp(prefix="best-")
+    sold = Counter()
+    for step in range(4):
+        rows = [f"p{rng.choice((0, 1, 2))}" if rng.random() < 0.5 else f"x{rng.randrange(3000)}" for _ in range(3000)]
+        rows += ["p9"] * (2500 if step == 1 else 0)
+        sold.update(rows)
+        items = spark.createDataFrame([dict.fromkeys(ORDER_ITEMS.fieldNames()) | {"product_id": p} for p in [*rows, None]], ORDER_ITEMS)
+        items.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        stream = streams.read_order_stream(spark, f"{scratch}/landing", schema=ORDER_ITEMS)
+        query = top_products.start_top_products_stream(stream, f"{scratch}/summary", f"{scratch}/checkpoint")
+        query.processAllAvailable()
+        query.stop()
+        found = {r[0]: r[1] for r in top_products.top_products(spark, f"{scratch}/summary").collect()}
+        n = sold.total()
+        assert {p for p, k in sold.items() if k > n / 10} <= found.keys() <= {p for p, k in sold.items() if k >= n / 20}
+        assert all(0 <= sold[p] - k <= n / 40 for p, k in found.items())
+    assert top_products.top_products(spark, f"{scratch}/none").count() == 0

@@ -20,8 +20,8 @@ from tidemart.functions.timestamps import parse_order_time
 from tidemart.operators import contracts, lookups, profiling
 from tidemart.operators.merge import upsert_partitioned
 from tidemart.operators.quality import MODEL_CHECKS, run_checks
-from tidemart.plans import analysis, anomalies, cities, customers, dashboard, forecast, monthly_refresh, payments
-from tidemart.plans import periods, pipeline, proximity, reports, reviews, risk, shipping
+from tidemart.plans import analysis, anomalies, assortment, cities, comments, customers, dashboard, forecast
+from tidemart.plans import monthly_refresh, payments, periods, pipeline, proximity, reports, reviews, risk, shipping
 from tidemart.plans import enrich as enrich_plan
 from tidemart.plans import models
 from tidemart.schemas import ENRICHMENT_INPUTS, FACT, RAW_SCHEMAS
@@ -31,6 +31,7 @@ from tidemart.sources.landing import land_raw_sources as land
 from tidemart.sources.raw import read_csv_table, read_raw_table, read_sources, table_path
 from tidemart.streaming import orders as order_streams
 from tidemart.streaming import overdue
+from tidemart.streaming import top_products as best_sellers
 
 log = logging.getLogger(__name__)
 
@@ -555,6 +556,16 @@ def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.named_months(forecast.revenue_forecast(monthly))
 
 
+def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products in classes A, B and C by their part in total revenue."""
+    return assortment.product_abc_classes(_fct(spark, source_dir))
+
+
+def review_word_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words in review comments with the scores that go with them."""
+    return comments.review_word_effects(read_raw_table(spark, source_dir, "order_reviews"))
+
+
 def approx_delivery_quantiles_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of delivery days per state."""
     return analysis.approx_delivery_quantiles_by_state(_fct(spark, source_dir))
@@ -625,6 +636,15 @@ def stream_overdue_orders(
     return spark.read.schema(overdue.ALERT).parquet(f"{work}/alerts")
 
 
+def stream_top_products(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Stream the order items into a list of best-selling products, in memory of bounded size."""
+    work = target_dir or new_work_dir(spark, "stream-top-products")
+    path = table_path(spark, source_dir, "order_items")
+    stream = order_streams.read_order_stream(spark, path, schema=RAW_SCHEMAS["order_items"])
+    _run_to_end(best_sellers.start_top_products_stream(stream, f"{work}/summary", f"{work}/checkpoint"))
+    return best_sellers.top_products(spark, f"{work}/summary")
+
+
 # -- risk model --------------------------------------------------------------------------------
 
 

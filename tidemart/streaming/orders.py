@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidemart.functions.columns import sql
 from tidemart.operators.lookups import dominant_payment, order_review_score
@@ -34,13 +35,14 @@ def read_order_stream(
     spark: SparkSession,
     landing_dir: str,
     max_files_per_trigger: int | None = None,
+    schema: StructType = SHOP_ORDERS,
 ) -> DataFrame:
-    """Stream raw order rows from Parquet files landing in ``landing_dir``, or from one file.
+    """Stream raw order rows, or those of the table with ``schema``, from Parquet files landing in ``landing_dir``, or from one file.
 
     Files are taken oldest first; ``max_files_per_trigger`` bounds the size of a
     micro-batch.
     """
-    reader = spark.readStream.schema(SHOP_ORDERS).option("latestFirst", "false")
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     path = spark._jvm.org.apache.hadoop.fs.Path(landing_dir)
     if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
         # A stream watches folders; this one admits the one file only.
