@@ -14,6 +14,7 @@ from tidemart.llm.components import connected_components
 from tidemart.llm.nearest import nearest_neighbours
 from tidemart.llm.repeated_passages import remove_repeated_passages
 from tidemart.llm.simhash import keep_one_of_each_group, near_duplicates
+from tidemart.llm.storage import arrow_address
 from tidemart.llm.vantage_tree import VantageTree, pairs_within
 
 DOCS = "doc_id long, text string, lang string, source string, fingerprint string, spans string"
@@ -159,3 +160,8 @@ def test_cluster_tree_lists_every_leaf_once():
     leaves = list(tree.leaves_by_nearness(sample[0]))
     assert len(leaves) == len(set(leaves)) == sum(not len(c) for c in tree.children)
     assert set(tree.leaf_of(sample)) <= set(leaves)
+
+
+def test_object_store_addresses_are_translated():
+    names = {"s3a://bucket/a b": "s3://bucket/a b", "s3n://b/k": "s3://b/k", "hdfs://host/x": "hdfs://host/x", "file:/tmp/s3a": "file:/tmp/s3a"}
+    assert {path: arrow_address(path) for path in names} == names

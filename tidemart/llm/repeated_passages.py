@@ -18,11 +18,10 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm.storage import read_table, stage
+from tidemart.llm.storage import open_store, read_table, stage
 from tidemart.llm.word_codes import sequence_hashes, sliding_min, window_hashes, word_codes
 from tidemart.llm.words import distinct
 
@@ -67,7 +66,7 @@ def repeated_phrases(docs: DataFrame, window: int) -> DataFrame:
 @lru_cache(maxsize=1)
 def _automaton(path: str) -> ahocorasick.Automaton:
     """The automaton of one file of phrases; a Python worker keeps the one it used last."""
-    store, name = fs.FileSystem.from_uri(path)
+    store, name = open_store(path)
     with store.open_input_file(name) as file:
         phrases = pq.read_table(file)["symbols"].to_pylist()
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.session import new_work_dir
@@ -22,6 +23,17 @@ def new_shared_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+def arrow_address(path: str) -> str:
+    """``path`` as pyarrow names it: Hadoop writes ``s3a://`` and ``s3n://`` for what is ``s3://`` elsewhere."""
+    scheme, found, rest = path.partition("://")
+    return f"s3://{rest}" if found and scheme in ("s3a", "s3n") else path
+
+
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``path``, and its name there; for reading and writing inside tasks."""
+    return fs.FileSystem.from_uri(arrow_address(path))
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to shared storage as Parquet and return what was written.
 

@@ -18,12 +18,11 @@ from gzip import GzipFile
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm.storage import new_shared_dir, read_table, stage
+from tidemart.llm.storage import new_shared_dir, open_store, read_table, stage
 
 CHUNK_BYTES = 1 << 20
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -101,7 +100,7 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = f"{folder}/pages-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex[:8]}.warc.gz"
-        store, path = fs.FileSystem.from_uri(name)
+        store, path = open_store(name)
         out, member, digest, left, records = None, None, None, 0, 0
         for batch in batches:
             for page_id, url, sha1, size, refers_to, number, data in zip(*(c.to_pylist() for c in batch.columns)):
@@ -179,7 +178,7 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES, with_data
 
         for batch in batches:
             for name in batch.column(0).to_pylist():
-                store, path = fs.FileSystem.from_uri(name)
+                store, path = open_store(name)
                 with store.open_input_stream(path, compression=None, buffer_size=1 << 20) as raw:
                     rows, held = [], 0
                     for row in _records(GzipFile(fileobj=raw), chunk_bytes, with_data):
