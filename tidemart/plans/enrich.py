@@ -112,8 +112,8 @@ def enrich_orders(src: RawSources) -> DataFrame:
     a left join: one order holding a large share of all item rows would
     otherwise be joined by a single task. The item-less orders come from an
     anti join against the distinct item order ids, which are reduced map-side
-    first; the order side is shuffled once and its exchange reused by both
-    branches.
+    first. Both branches shuffle the order side; what they join to it is shuffled
+    once and reused.
     """
     orders = order_grain(src)
     items = item_grain(src)
