@@ -3,8 +3,8 @@
 Three kinds of span are always reported: values assigned to a name such as
 ``password``, cloud access keys and long hexadecimal strings. Other long mixed
 strings are only candidates. For those the corpus decides: a value that turns up
-under many owners or in very many repositories is a widely copied example, one
-that stays with a few looks like a live credential and is reported too. All of it
+under many owners, or in very many repositories of several, is a widely copied
+example; one that stays with a few looks like a live credential and is reported too. All of it
 runs as Spark expressions; positions count code points, ends are exclusive.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemart.llm.arrays import computed_once, cut, running, running_sum
 from tidemart.llm.storage import read_table, stage
 
 #: Kind, pattern, the group that holds the secret, and what it must look like.
@@ -45,23 +46,30 @@ def _spans(text: Column, matches: Column, secrets: Column, kind: int) -> Column:
     parts = F.zip_with(
         matches,
         F.arrays_zip(F.split(text, pattern, -1).alias("before"), secrets.alias("secret")),
-        lambda m, p: F.struct(m.alias("match"), p["before"].alias("before"), p["secret"].alias("secret")),
+        lambda m, p: F.struct(
+            F.length(m).alias("length"),
+            (F.length(p["before"]) + F.length(m)).alias("step"),
+            F.when(p["secret"].rlike(looks), F.xxhash64(p["secret"])).alias("value"),
+        ),
     )
 
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["before"])
-        end = start + F.length(part["match"])
-        span = F.struct(
-            start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), F.xxhash64(part["secret"]).alias("value")
+    def placed(parts: Column) -> Column:
+        return computed_once(
+            running_sum(F.transform(parts, lambda p: p["step"])),
+            lambda ends: F.transform(
+                parts,
+                lambda p, i: F.struct(
+                    (F.get(ends, i) - p["length"]).alias("start"),
+                    F.lit(kind).alias("kind"),
+                    F.get(ends, i).alias("end"),
+                    p["value"].alias("value"),
+                ),
+            ),
         )
-        found = F.when(part["secret"].rlike(looks), F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-        return F.struct(end.alias("at"), found.alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-    matched = F.filter(parts, lambda p: p["match"].isNotNull())
-    return F.when(F.size(matches) > 0, F.aggregate(matched, start, step)["spans"]).otherwise(
-        F.array().cast(f"array<{_SPAN}>")
-    )
+    matched = F.filter(parts, lambda p: p["length"].isNotNull())
+    spans = F.filter(computed_once(matched, placed), lambda s: s["value"].isNotNull())
+    return F.when(F.size(matches) > 0, spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def _candidates(docs: DataFrame, id_col: str, text_col: str, repository_col: str, owner_col: str) -> DataFrame:
@@ -84,6 +92,27 @@ def _candidates(docs: DataFrame, id_col: str, text_col: str, repository_col: str
     return found.select("id", "text_key", "repository", "owner", F.concat(*spans).alias("spans"))
 
 
+def _clear_spans(spans: Column) -> Column:
+    """Base spans of ``spans`` (ordered by start and kind) and the live candidates that overlap none of them."""
+
+    def base(span: Column) -> Column:
+        return span["kind"] < len(BASE_KINDS)
+
+    ends = F.transform(spans, lambda s: F.when(base(s), s["end"]).otherwise(F.lit(0)))
+    starts = F.transform(F.reverse(spans), lambda s: F.when(base(s), s["start"]).otherwise(F.lit(2**31 - 1)))
+    reach = F.struct(
+        running(ends, lambda before, own: F.greatest(before, own)).alias("last_end"),
+        F.reverse(running(starts, lambda before, own: F.least(before, own))).alias("next_start"),
+    )
+
+    def clear(reach: Column, span: Column, i: Column) -> Column:
+        return (F.get(reach["last_end"], i) <= span["start"]) & (span["end"] <= F.get(reach["next_start"], i))
+
+    return computed_once(
+        reach, lambda r: F.filter(spans, lambda s, i: base(s) | (s["live"] & clear(r, s, i)))
+    )
+
+
 def find_secrets(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -92,16 +121,20 @@ def find_secrets(
     owner_col: str = "source",
     example_owners: int = 5,
     example_repositories: int = 100,
+    example_share: float = 0.001,
 ) -> DataFrame:
     """Per row ``id, text_key, spans``: its secrets in order of start and kind.
 
     A span has ``start, kind`` (position in the list of kinds), ``end, value``
     (hash of the secret), ``owners, repositories`` (distinct ones in the corpus
-    that hold the value) and ``live``: fewer than ``example_owners`` owners and
-    fewer than ``example_repositories`` repositories have it. Spans of
-    the base kinds stay in any case, candidates only if live and clear of the base
-    spans. Null texts count as empty; repeated rows get equal results. ``text_key``
-    is a hash that, with the id, leads back to the text.
+    that hold the value) and ``live``. A value that stays with one owner is live,
+    however often it is repeated. One that several owners hold is an example if at
+    least ``example_owners`` owners or ``example_repositories`` repositories have it,
+    and in a large corpus at least the part ``example_share`` of all owners or all
+    repositories. Spans of the base kinds stay in any case, candidates only if live
+    and clear of the base spans. Null texts count as empty, null owners as one owner;
+    repeated rows get equal results. ``text_key`` is a hash that, with the id, leads
+    back to the text.
     """
     rows = stage(_candidates(docs, id_col, text_col, repository_col, owner_col), "secret-candidates")
     each = rows.where(F.size("spans") > 0).select("*", F.explode("spans").alias("span")).select(
@@ -112,24 +145,18 @@ def find_secrets(
     spread = by_owner.groupBy("value").agg(
         F.count("*").alias("owners"), F.sum("repositories").alias("repositories")
     )
-    live = (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)
+    least_owners = max(example_owners, example_share * rows.select("owner").distinct().count())
+    least_repositories = max(example_repositories, example_share * rows.select("repository").distinct().count())
+    widespread = (F.col("owners") >= least_owners) | (F.col("repositories") >= least_repositories)
+    live = (F.col("owners") == 1) | ~widespread
     judged = each.join(spread, F.col("span.value") == F.col("value")).select(
         "id",
         "text_key",
         F.struct("span.*", "owners", "repositories", live.alias("live")).alias("span"),
     )
     per_row = judged.groupBy("id", "text_key").agg(F.sort_array(F.collect_set("span")).alias("spans"))
-    candidate = len(BASE_KINDS)
-
-    def stays(span: Column) -> Column:
-        clear = ~F.exists(
-            "spans",
-            lambda b: (b["kind"] < candidate) & (b["start"] < span["end"]) & (span["start"] < b["end"]),
-        )
-        return (span["kind"] < candidate) | (span["live"] & clear)
-
     kept = per_row.select(
-        F.col("id").alias("found_id"), F.col("text_key").alias("found_key"), F.filter("spans", stays).alias("spans")
+        F.col("id").alias("found_id"), F.col("text_key").alias("found_key"), _clear_spans(F.col("spans")).alias("spans")
     )
     same = F.col("id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key"))
     nothing = F.array().cast(kept.schema["spans"].dataType)
@@ -165,16 +192,15 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 def redact(text: Column, spans: Column, mask: str) -> Column:
     """``text`` with each stretch covered by ``spans`` (ordered by start) replaced by ``mask``."""
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        apart = (span["start"] >= done["at"]) | (done["at"] == 0)
-        text_so_far = F.when(apart, F.concat(done["out"], gap, F.lit(mask))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), text_so_far.alias("out"))
+    def between(ends: Column) -> Column:
+        gaps = F.transform(
+            spans, lambda s, i: F.struct(F.coalesce(F.get(ends, i - 1), F.lit(0)).alias("start"), s["start"].alias("end"))
+        )
+        last = F.struct(F.coalesce(F.array_max(ends), F.lit(0)).alias("start"), F.length(text).alias("end"))
+        return F.concat(F.filter(gaps, lambda g: g["start"] <= g["end"]), F.array(last))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(
-        spans, start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-    )
+    ends = running(F.transform(spans, lambda s: s["end"]), lambda before, own: F.greatest(before, own))
+    return F.array_join(cut(text, computed_once(ends, between)), mask)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -46,22 +46,31 @@ def chunk_table(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     same = F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("sha1") == F.col("_sha1"))
     revisit = F.col("first_page").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_page"))
     size = F.octet_length("payload")
-    starts = F.sequence(F.lit(0), F.greatest(F.ceil(size / chunk_bytes).cast("int") - 1, F.lit(0)))
-    chunks = F.transform(starts, lambda i: F.substring("payload", i * chunk_bytes + 1, F.lit(chunk_bytes)))
+    chunks = F.when(revisit, F.lit(1)).otherwise(F.greatest(F.ceil(size / chunk_bytes).cast("int"), F.lit(1)))
+    data = F.substring("payload", F.col("chunk_no") * chunk_bytes + 1, F.lit(chunk_bytes))
     return (
         rows.join(heads, same)
+        .withColumn("refers_to", F.when(revisit, F.col("first_page")))
+        .select("page_id", "url", "sha1", "payload", "refers_to", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("chunk_no"))
         .select(
             "page_id",
             "url",
             "sha1",
             size.cast("long").alias("payload_bytes"),
-            F.when(revisit, F.col("first_page")).alias("refers_to"),
-            F.when(revisit, F.array(F.lit(b""))).otherwise(chunks).alias("chunks"),
+            "refers_to",
+            "chunk_no",
+            F.when(F.col("refers_to").isNull(), data).otherwise(F.lit(b"")).alias("data"),
         )
-        .select("page_id", "url", "sha1", "payload_bytes", "refers_to", F.posexplode("chunks").alias("chunk_no", "data"))
     )
 
 
+def _rows(batches: Iterator[pa.RecordBatch], at_once: int = 16) -> Iterator[tuple]:
+    """The rows of ``batches`` as Python values, few of them in memory at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, at_once):
+            yield from zip(*(c.to_pylist() for c in batch.slice(start, at_once).columns))
+
+
 def _record_id(page_id: int | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
@@ -102,20 +111,19 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
         name = f"{folder}/pages-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex[:8]}.warc.gz"
         store, path = open_store(name)
         out, member, digest, left, records = None, None, None, 0, 0
-        for batch in batches:
-            for page_id, url, sha1, size, refers_to, number, data in zip(*(c.to_pylist() for c in batch.columns)):
-                if number == 0:
-                    out = out or store.open_output_stream(path, compression=None)
-                    member, digest, records = zlib.compressobj(6, zlib.DEFLATED, 31), hashlib.sha1(), records + 1
-                    left = size if refers_to is None else 0
-                    out.write(member.compress(_head(page_id, url, sha1, size, refers_to, date)))
-                out.write(member.compress(data))
-                digest.update(data)
-                left -= len(data)
-                if left == 0:
-                    if refers_to is None and digest.hexdigest() != sha1:
-                        raise ValueError(f"page {page_id}: its chunks do not add up to its payload")
-                    out.write(member.compress(b"\r\n\r\n") + member.flush())
+        for page_id, url, sha1, size, refers_to, number, data in _rows(batches):
+            if number == 0:
+                out = out or store.open_output_stream(path, compression=None)
+                member, digest, records = zlib.compressobj(6, zlib.DEFLATED, 31), hashlib.sha1(), records + 1
+                left = size if refers_to is None else 0
+                out.write(member.compress(_head(page_id, url, sha1, size, refers_to, date)))
+            out.write(member.compress(data))
+            digest.update(data)
+            left -= len(data)
+            if left == 0:
+                if refers_to is None and digest.hexdigest() != sha1:
+                    raise ValueError(f"page {page_id}: its chunks do not add up to its payload")
+                out.write(member.compress(b"\r\n\r\n") + member.flush())
         if out:
             out.close()
             yield pa.RecordBatch.from_pydict({"path": [name], "records": [records]})
