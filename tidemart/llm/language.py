@@ -4,8 +4,9 @@ For every language a tree of byte contexts (up to three bytes deep) is learned
 from labelled texts. A context predicts the next byte from what followed it in
 training; to a byte that it never saw it gives an escape probability, which is
 shared out by the next shorter context. With the counts frozen, the code length
-of a text under a language is the sum of a fixed number of bits per byte, so all
-languages are scored in one pass of table look-ups over the whole text.
+of a text under a language is a sum of fixed costs of the byte sequences in it. Only
+sequences seen in training have a cost of their own, so the tables are sparse and a
+language's contexts don't depend on how many other languages there are.
 """
 
 from __future__ import annotations
@@ -28,26 +29,52 @@ _BLOCK = 1 << 20
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Frozen statistics: ``bits[node * n_symbols + symbol]`` has the code length per language."""
+    """Frozen statistics, as costs in bits that add up to code lengths.
+
+    ``pairs[previous * 256 + byte]`` is the cost per language of a byte after one
+    other. What longer contexts change about it is listed by feature (see
+    :func:`_features`): feature ``keys[i]`` has the entries from ``starts[i]`` up to
+    ``starts[i + 1]``, each the number of a language and a cost.
+    """
 
     languages: list[str]
-    symbols: np.ndarray
-    n_symbols: int
-    nodes: np.ndarray
-    bits: np.ndarray
+    pairs: np.ndarray
+    keys: np.ndarray
+    starts: np.ndarray
+    language: np.ndarray
+    cost: np.ndarray
 
     def code_lengths(self, text: bytes) -> np.ndarray:
         """Bits that ``text`` takes under each language, all bytes counted."""
         total = np.zeros(len(self.languages))
-        coded = self.symbols[np.frombuffer(b" " * DEPTH + text.lower(), np.uint8)]
-        n = self.n_symbols
+        padded = np.frombuffer(b" " * DEPTH + text.lower(), np.uint8)
         for at in range(0, len(text), _BLOCK):
-            s = coded[at : at + _BLOCK + DEPTH]
-            node = self.nodes[(s[:-3] * n + s[1:-2]) * n + s[2:-1]]
-            total += self.bits[node * n + s[3:]].sum(axis=0, dtype=np.float64)
+            grams, n = np.unique(_grams(padded[at : at + _BLOCK + DEPTH]), return_counts=True)
+            total += n @ self.pairs[grams & 0xFFFF]
+            features = np.concatenate(_features(grams))
+            place = np.minimum(np.searchsorted(self.keys, features), len(self.keys) - 1)
+            known = self.keys[place] == features
+            first, weight = self.starts[place[known]], np.tile(n, 4)[known]
+            size = self.starts[place[known] + 1] - first
+            entry = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+            total += np.bincount(
+                self.language[entry], self.cost[entry] * np.repeat(weight, size), minlength=len(self.languages)
+            )
         return total
 
 
+def _grams(padded: np.ndarray) -> np.ndarray:
+    """Every four consecutive bytes as one number, the first byte highest."""
+    b = padded.astype(np.int64)
+    return (b[:-3] << 24) | (b[1:-2] << 16) | (b[2:-1] << 8) | b[3:]
+
+
+def _features(grams: np.ndarray) -> list[np.ndarray]:
+    """Keys of what may have a cost in four bytes: contexts of two and three bytes, and these with the next byte."""
+    parts = [(grams >> 8) & 0xFFFF, grams & 0xFFFFFF, grams >> 8, grams]
+    return [part | (kind << 32) for kind, part in enumerate(parts)]
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(lang, text) to counts of four-byte sequences per language."""
     for batch in batches:
@@ -57,83 +84,82 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in by_language.items():
             codes = []
             for text in texts:
-                b = np.frombuffer(b" " * DEPTH + text.lower(), np.uint8).astype(np.uint32)
-                codes.append((b[:-3] << 24) | (b[1:-2] << 16) | (b[2:-1] << 8) | b[3:])
+                codes.append(_grams(np.frombuffer(b" " * DEPTH + text.lower(), np.uint8)))
             grams, n = np.unique(np.concatenate(codes), return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(grams)), pa.array(grams.astype(np.int64)), pa.array(n)],
+                [pa.array([lang] * len(grams)), pa.array(grams), pa.array(n)],
                 names=["lang", "gram", "n"],
             )
 
 
-def _blend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Next-byte probabilities of contexts (rows) from their counts and the shorter contexts'.
+def _predict(grams: np.ndarray, n: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Probabilities of the last byte of ``grams`` (sorted, seen ``n`` times), and their contexts' escape factors.
 
     A context with ``n`` observations of ``d`` different bytes escapes with
-    probability ``d / (n + d)``; the shorter context shares that out among the
-    bytes not seen here, so each row sums to one.
-    """
-    n, d = counts.sum(axis=1, keepdims=True), (counts > 0).sum(axis=1, keepdims=True)
-    unseen = np.where(counts > 0, 0.0, shorter)
-    rest = unseen.sum(axis=1, keepdims=True)
-    escape = np.where(n > 0, d / np.maximum(n + d, 1), 1.0)
-    escape = np.where(rest > 0, escape, 0.0)
-    seen = counts / np.maximum(n, 1)
-    return seen * (1 - escape) + escape * unseen / np.maximum(rest, 1e-300)
-
-
-def build_model(grams, max_symbols: int = 128, max_entries: int = 12_000_000) -> LanguageModel:
-    """Compile counts (columns ``lang``, ``gram``, ``n``) into a :class:`LanguageModel`.
-
-    The ``max_symbols - 1`` most frequent bytes keep a symbol of their own, all
-    others share one. Contexts of two and three bytes are kept from the most
-    frequent down, until the table holds ``max_entries`` code lengths.
+    probability ``d / (n + d)``; the shorter context, which gives the seen bytes the
+    probabilities ``shorter``, shares that out among the bytes not seen here. So a
+    byte not seen has the shorter context's probability times the escape factor.
     """
-    languages = sorted(grams["lang"].unique())
-    codes, n = grams["gram"].to_numpy(np.int64), grams["n"].to_numpy(np.float64)
-    lang = np.searchsorted(languages, grams["lang"].to_numpy(object).astype(str))
-    frequency = np.bincount(codes & 255, weights=n, minlength=256)
-    frequent = [b for b in np.argsort(-frequency, kind="stable")[: max_symbols - 1] if frequency[b]]
-    symbols = np.zeros(256, np.int64)
-    symbols[frequent] = np.arange(1, len(frequent) + 1)
-    a = len(frequent) + 1
-    s1, s2, s3, s4 = (symbols[(codes >> shift) & 255] for shift in (24, 16, 8, 0))
-    pair, triple = s2 * a + s3, (s1 * a + s2) * a + s3
-
-    def most_frequent(context: np.ndarray, size: int, room: int) -> np.ndarray:
-        weight = np.bincount(context, weights=n, minlength=size)
-        order = np.argsort(-weight, kind="stable")[: max(room, 0)]
-        return np.sort(order[weight[order] > 0])
-
-    room = max_entries // (a * len(languages)) - a
-    pairs = most_frequent(pair, a * a, room)
-    triples = most_frequent(triple, a**3, room - len(pairs))
-    # Nodes: one per single-byte context, then the kept pairs and triples.
-    two = np.tile(np.arange(a), a)
-    two[pairs] = a + np.arange(len(pairs))
-    nodes = np.tile(two, a).astype(np.int32)
-    nodes[triples] = a + len(pairs) + np.arange(len(triples))
-    bits = np.empty(((a + len(pairs) + len(triples)) * a, len(languages)), np.float32)
-    for i in range(len(languages)):
-        own = lang == i
-
-        def table(context: np.ndarray, size: int) -> np.ndarray:
-            cell = context[own] * a + s4[own]
-            return np.bincount(cell, weights=n[own], minlength=size * a).reshape(size, a)
-
-        zero = _blend(table(np.zeros_like(s4), 1), np.full((1, a), 1 / a))
-        one = _blend(table(s3, a), zero)
-        second = _blend(table(pair, a * a), np.tile(one, (a, 1)))
-        kept = np.full(a**3, -1)
-        kept[triples] = np.arange(len(triples))
-        inside = own & (kept[triple] >= 0)
-        counts = np.bincount(
-            kept[triple[inside]] * a + s4[inside], weights=n[inside], minlength=len(triples) * a
-        ).reshape(len(triples), a)
-        third = _blend(counts, second[triples % (a * a)])
-        rows = np.concatenate([one, second[pairs], third])
-        bits[:, i] = -np.log2(np.maximum(rows, 1e-12)).ravel()
-    return LanguageModel(languages, symbols, a, nodes, bits)
+    contexts, of = np.unique(grams >> 8, return_inverse=True)
+    total, different = np.bincount(of, n), np.bincount(of)
+    unseen = np.maximum(1 - np.bincount(of, shorter), 1e-12)
+    return n / (total + different)[of], contexts, different / (total + different) / unseen
+
+
+def _sum_by(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``keys``, sorted, and the sum of ``n`` for each."""
+    different, of = np.unique(keys, return_inverse=True)
+    return different, np.bincount(of, n)
+
+
+def _language_costs(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One language's costs of byte pairs (all 65,536), then features and their costs."""
+    known = np.full(256, 1 / 256)
+    cost, features = None, []
+    for length in range(1, DEPTH + 2):
+        seen, times = _sum_by(grams & ((1 << 8 * length) - 1), n)
+        if length <= 2:
+            # Short contexts have a full table: all bytes after none, then after each byte.
+            shorter = np.tile(known, 256 if length == 2 else 1)
+            own, contexts, escape = _predict(seen, times, shorter[seen])
+            factor = np.ones(len(shorter) // 256)
+            factor[contexts] = escape
+            known = shorter * np.repeat(factor, 256)
+            known[seen] = own
+            cost = -np.log2(known)
+            below = cost
+        else:
+            place = seen & 0xFFFF if length == 3 else np.searchsorted(features[1][0], seen & 0xFFFFFF)
+            own, contexts, escape = _predict(seen, times, np.exp2(-below[place]))
+            escape_cost, own_cost = -np.log2(escape), -np.log2(own)
+            change = own_cost - below[place] - escape_cost[np.searchsorted(contexts, seen >> 8)]
+            features += [(contexts, escape_cost), (seen, change)]
+            below = own_cost
+    keys = np.concatenate([part | (kind << 32) for kind, (part, _) in enumerate(features)])
+    return cost, keys, np.concatenate([c for _, c in features])
+
+
+def build_model(grams) -> LanguageModel:
+    """Compile counts (columns ``lang``, ``gram``, ``n``) into a :class:`LanguageModel`."""
+    languages, pairs, keys, costs = [], [], [], []
+    for name, own in grams.sort_values("lang").groupby("lang"):
+        pair, key, cost = _language_costs(own["gram"].to_numpy(np.int64), own["n"].to_numpy(np.float64))
+        languages.append(name)
+        pairs.append(pair)
+        keys.append(key)
+        costs.append(cost)
+    number = np.repeat(np.arange(len(keys), dtype=np.int32), [len(k) for k in keys])
+    every = np.concatenate(keys)
+    order = np.argsort(every, kind="stable")
+    different, starts = np.unique(every[order], return_index=True)
+    return LanguageModel(
+        languages,
+        np.stack(pairs, axis=1),
+        different,
+        np.append(starts, len(every)),
+        number[order],
+        np.concatenate(costs)[order],
+    )
 
 
 def learn_languages(
