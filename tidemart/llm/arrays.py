@@ -49,7 +49,7 @@ def cut(text: Column, ranges: Column) -> Column:
     Finding a position means counting from the start of a string, so the text is
     first split into blocks and each stretch is cut from the blocks that it touches.
     """
-    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{1 << _BLOCK_BITS}}}"), F.lit(0))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{1 << _BLOCK_BITS}}}+"), F.lit(0))
 
     def stretch(blocks: Column, r: Column) -> Column:
         first = F.shiftright(r["start"], _BLOCK_BITS)

@@ -92,10 +92,11 @@ def read_conversations(formatted: DataFrame) -> DataFrame:
             lambda role: F.transform(texts, lambda t: F.struct(role.alias("role"), unescape(t).alias("text"))),
         )
 
-    turns = F.transform(
-        F.slice(blocks, 1, F.size(blocks) - 1), lambda b: computed_once(F.split(b, r"<\|text\|>", -1), turns_of)
-    )
-    return formatted.withColumn("turns", F.flatten(turns))
+    def turns_in(blocks: Column) -> Column:
+        whole = F.slice(blocks, 1, F.size(blocks) - 1)
+        return F.flatten(F.transform(whole, lambda b: computed_once(F.split(b, r"<\|text\|>", -1), turns_of)))
+
+    return formatted.withColumn("turns", computed_once(blocks, turns_in))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
