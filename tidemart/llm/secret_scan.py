@@ -176,8 +176,9 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document the number of base secrets by kind, their digest, all spans and how many look live."""
     found = find_secrets(read_table(spark, source_dir, "documents"))
     base = F.filter("spans", lambda s: s["kind"] < len(BASE_KINDS))
+    kinds = F.transform("spans", lambda s: s["kind"])
     counts = [
-        F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+        (F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}")
         for i, (kind, *_) in enumerate(BASE_KINDS)
     ]
     return found.select(
