@@ -90,6 +90,17 @@ def test_nearest_sellers_match_a_comparison_of_all(spark, data_root, scale):
     assert_same_rows(jobs.nearer_seller_options(spark, folder), duck_for(folder).execute(proximity.NEARER_SELLER_OPTIONS_SQL).fetchall())
 
 
+def test_compared_pairs_of_places_and_sellers_are_never_sorted(spark, monkeypatch):
+    stored, stage = [], proximity.stage_parquet
+    monkeypatch.setattr(proximity, "stage_parquet", lambda df, label: stored.append(df) or stage(df, label))
+    place = ["'a' AS category", "CAST(id AS STRING) AS zip", "id / 100D AS lat", "id / 50D AS lng"]
+    towns = spark.range(40).selectExpr(*place)
+    found = proximity.nearest_sellers(towns, towns.selectExpr("*", "zip AS seller_id"))
+    assert found.where("zip = nearest_seller_id AND nearest_distance_km = 0").count() == 40
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in stored]
+    assert len(plans) > 1 and not any("min(struct(km" in plan for plan in plans)
+
+
 def test_nearest_seller_across_the_date_line_and_at_equal_distance(spark):
     schema = "category string, zip string, lat double, lng double"
     wanted = spark.createDataFrame([("a", "1", 0.0, 179.9), ("a", "2", 80.0, 0.0), ("b", "1", 0.0, 179.9), ("c", "9", 0.0, 0.0)], schema)

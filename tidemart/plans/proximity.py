@@ -10,8 +10,8 @@ from tidemart.plans.models import sql_over_models
 from tidemart.plans.shipping import EARTH_RADIUS_KM, zip_places
 from tidemart.session import stage_parquet
 
-# Edges of the grid's cells in km, from the finest to one that no two places on Earth can be further apart than.
-CELLS_KM = (50, 400, 2 * EARTH_RADIUS_KM + 1)
+# Edges of the grids' cells in km, from the finest; places without a seller that near are compared with a whole category.
+CELLS_KM = (4, 16, 64, 256)
 
 _AXES = {
     "x": "cos(radians(lat)) * cos(radians(lng))",
@@ -21,49 +21,57 @@ _AXES = {
 
 
 def _km_sql(a: str, b: str) -> str:
-    """SQL text of the great-circle distance between places ``a`` and ``b`` (prefixes of lat and lng)."""
+    """SQL text of the great-circle distance between places whose ``lat`` and ``lng`` have the prefixes ``a`` and ``b``."""
     return (
-        f"{2 * EARTH_RADIUS_KM} * asin(least(1D, sqrt(pow(sin(radians({b}_lat - {a}_lat) / 2), 2)"
-        f" + cos(radians({a}_lat)) * cos(radians({b}_lat)) * pow(sin(radians({b}_lng - {a}_lng) / 2), 2))))"
+        f"{2 * EARTH_RADIUS_KM} * asin(least(1D, sqrt(pow(sin(radians({b}lat - {a}lat) / 2), 2)"
+        f" + cos(radians({a}lat)) * cos(radians({b}lat)) * pow(sin(radians({b}lng - {a}lng) / 2), 2))))"
     )
 
 
-def _cell(km: float, shifted: bool = False) -> list:
-    """Cell numbers of a place in a cubic grid; with ``shifted``, one row for each of the 27 cells around."""
-    at = [f"CAST(floor({EARTH_RADIUS_KM} * ({axis}) / {km}) AS INT)" for axis in _AXES.values()]
-    if not shifted:
-        return [sql(a, name) for a, name in zip(at, _AXES)]
-    return [sql(f"explode(sequence({a} - 1, {a} + 1))", name) for a, name in zip(at, _AXES)]
+def _cell(km: float) -> list:
+    """Cell numbers of a place in a cubic grid."""
+    return [sql(f"CAST(floor({EARTH_RADIUS_KM} * ({axis}) / {km}) AS INT)", name) for name, axis in _AXES.items()]
+
+
+def _reachable(offered: DataFrame, km: float) -> DataFrame:
+    """Per category and cell the array ``offers``: those of ``offered`` in that cell and the 26 around it."""
+    around = offered.select("*", *_cell(km))
+    for axis in _AXES:
+        others = [c for c in around.columns if c != axis]
+        around = around.select(*others, sql(f"explode(sequence({axis} - 1, {axis} + 1))", axis))
+    # Only cells that the surface runs through can hold a place.
+    from_centre = f"{km} * sqrt({' + '.join(f'pow({axis} + 0.5D, 2)' for axis in _AXES)})"
+    on_surface = around.where(f"abs({from_centre} - {EARTH_RADIUS_KM}) <= {km}")
+    return on_surface.groupBy("category", *_AXES).agg(sql("collect_list(struct(lat, lng, seller_id))", "offers"))
 
 
 def nearest_sellers(wanted: DataFrame, offered: DataFrame) -> DataFrame:
     """For each row of ``wanted`` (``category, zip, lat, lng``) the nearest of ``offered``, which has ``seller_id`` too.
 
     Returns ``category, zip, nearest_seller_id, nearest_distance_km``, ties to the
-    first seller id. A fine grid is searched first: a seller found no further away
-    than a cell's edge is the nearest, since all others that near lie in the cells
-    around. Only places without one go on to a coarser grid, where one seller per
-    category and zip prefix stands for all.
+    first seller id. One seller per category and place stands for all there. A fine
+    grid is searched first: a seller found no further away than a cell's edge is the
+    nearest, since all others that near lie in the cells around. Only places without
+    one go on to a coarser grid. Each place meets the sellers around it as one array,
+    so the pairs compared are neither shuffled nor sorted.
     """
-    offered = stage_parquet(
-        offered.groupBy("category", "zip", "lat", "lng").agg(F.min("seller_id").alias("seller_id")).drop("zip"), "offers"
-    )
-    left, found = stage_parquet(wanted.select("category", "zip", "lat", "lng"), "wanted-places"), None
-    for km in CELLS_KM:
-        around = left.select("*")
-        for axis in _cell(km, shifted=True):
-            around = around.select("*", axis)
-        sellers = offered.select("category", "seller_id", sql("lat", "s_lat"), sql("lng", "s_lng"), *_cell(km))
-        places = around.withColumnsRenamed({"lat": "b_lat", "lng": "b_lng"})
-        best = (
-            places.join(sellers, ["category", *_AXES]).select("category", "zip", "b_lat", "b_lng", "seller_id", sql(_km_sql("b", "s"), "km"))
-            .groupBy("category", "zip").agg(sql("min(struct(km, seller_id))", "best"))
-            .where(f"best.km <= {km}" if km < EARTH_RADIUS_KM else "true")
-            .select("category", "zip", sql("best.seller_id", "nearest_seller_id"), sql("best.km", "nearest_distance_km"))
+    offered = stage_parquet(offered.groupBy("category", "lat", "lng").agg(F.min("seller_id").alias("seller_id")), "offers")
+    left, found = wanted.select("category", "zip", "lat", "lng"), None
+    km_to_offer = _km_sql("", "s.")
+    nearest = sql(f"array_min(transform(offers, s -> struct({km_to_offer} AS km, s.seller_id AS seller_id)))", "best")
+    for km in (*CELLS_KM, None):
+        if km:
+            met = left.select("*", *_cell(km)).join(_reachable(offered, km), ["category", *_AXES], "left")
+        else:
+            everywhere = offered.groupBy("category").agg(sql("collect_list(struct(lat, lng, seller_id))", "offers"))
+            met = left.join(everywhere, "category")
+        searched = stage_parquet(met.select("category", "zip", "lat", "lng", nearest), "nearest-sellers")
+        near = f"coalesce(best.km <= {km}, false)" if km else "true"
+        best = searched.where(near).select(
+            "category", "zip", sql("best.seller_id", "nearest_seller_id"), sql("best.km", "nearest_distance_km")
         )
-        best = stage_parquet(best, "nearest-sellers")
         found = best if found is None else found.unionByName(best)
-        left = stage_parquet(left.join(best, ["category", "zip"], "left_anti"), "wanted-places")
+        left = searched.where(f"NOT {near}").drop("best")
     return found
 
 
@@ -88,7 +96,7 @@ def nearer_seller_options(fct: DataFrame, buyers: DataFrame, sellers: DataFrame,
     selling = fct.where("product_category_name IS NOT NULL").select(sql("product_category_name", "category"), "seller_id").distinct()
     nearest = nearest_sellers(wanted, selling.join(seller, "seller_id"))
     return items.join(nearest, ["category", "zip"]).select(
-        "order_item_key", "seller_id", sql(_km_sql("b", "s"), "distance_km"), "nearest_seller_id", "nearest_distance_km"
+        "order_item_key", "seller_id", sql(_km_sql("b_", "s_"), "distance_km"), "nearest_seller_id", "nearest_distance_km"
     )
 
 
@@ -100,12 +108,12 @@ NEARER_SELLER_OPTIONS_SQL = sql_over_models(
 ), located AS (
     SELECT seller_id, lat AS s_lat, lng AS s_lng FROM sellers JOIN places ON zip = seller_zip_code_prefix
 ), items AS (
-    SELECT order_item_key, product_category_name AS category, seller_id, lat AS b_lat, lng AS b_lng, {_km_sql("b", "s").replace("1D", "1.0")} AS km
+    SELECT order_item_key, product_category_name AS category, seller_id, lat AS b_lat, lng AS b_lng, {_km_sql("b_", "s_").replace("1D", "1.0")} AS km
     FROM fact JOIN buyers USING (customer_id) JOIN places ON zip = customer_zip_code_prefix JOIN located USING (seller_id)
     WHERE product_category_name IS NOT NULL
 ), offers AS (SELECT DISTINCT product_category_name AS category, l.* FROM fact JOIN located l USING (seller_id)),
 compared AS (
-    SELECT order_item_key, i.seller_id, km, o.seller_id AS other, {_km_sql("b", "o").replace("1D", "1.0")} AS other_km
+    SELECT order_item_key, i.seller_id, km, o.seller_id AS other, {_km_sql("b_", "o_").replace("1D", "1.0")} AS other_km
     FROM items i JOIN (SELECT category, seller_id, s_lat AS o_lat, s_lng AS o_lng FROM offers) o USING (category)
 )
 SELECT order_item_key, any_value(seller_id) AS seller_id, any_value(km) AS distance_km,
