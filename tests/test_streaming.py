@@ -130,6 +130,27 @@ def test_alert_comes_when_the_clock_passes_the_estimate(spark):
     assert seen == [[], [], ["a"], ["a", "late"], ["a", "late"]]
 
 
+def test_orders_with_one_estimate_share_timers(spark):
+    """Made-up orders, all due at the same time; the second file moves the clock past it."""
+    scratch, n = tempfile.mkdtemp(prefix="overdue-"), 3000
+    columns = {"customer_id": "'x'", "order_status": "'shipped'", "order_estimated_delivery_date": "'2024-01-05 00:00:00'"}
+    waiting = 0
+    for orders, purchase in ((f"range({n})", "2024-01-01 10:00:00"), ("range(1)", "2024-01-06 00:00:00")):
+        values = columns | {"order_id": "concat('o', id)", "order_purchase_timestamp": f"'{purchase}'"}
+        rows = spark.sql(f"SELECT * FROM {orders}").selectExpr(
+            *[f"CAST({values.get(c, 'NULL')} AS STRING) AS {c}" for c in SHOP_ORDERS.fieldNames()]
+        )
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        stream = streams.read_order_stream(spark, f"{scratch}/landing")
+        query = overdue.start_overdue_stream(stream, f"{scratch}/alerts", f"{scratch}/checkpoint")
+        query.processAllAvailable()
+        query.stop()
+        waiting = max([waiting, *[o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"]]])
+    assert 0 < waiting <= overdue.TIMERS
+    alerts = spark.read.schema(overdue.ALERT).parquet(f"{scratch}/alerts")
+    assert alerts.count() == alerts.select("order_id").distinct().count() == n
+
+
 def test_best_sellers_keep_their_bounds_after_a_restart(spark, monkeypatch):
     """Made-up items of many products; the bounds hold with far fewer counters than products."""
     monkeypatch.setattr(top_products, "COUNTERS", 40)

@@ -3,7 +3,8 @@
 The clock is the latest purchase time that has arrived: the stream's watermark
 without delay. An order that may become overdue waits in streaming state with a
 timer on its estimate, so the alert comes when the clock passes it, without any
-new row of that order. Orders delivered in time never enter the state.
+new row of that order. Orders delivered in time never enter the state. Orders
+with the same estimate share timers, since Python is called once for each timer.
 """
 
 from __future__ import annotations
@@ -22,30 +23,38 @@ from tidemart.functions.timestamps import parse_order_time, wallclock_seconds_sq
 ALERT = "order_id string, customer_id string, order_estimated_delivery_date timestamp_ntz"
 NEVER_OVERDUE = ("canceled", "unavailable")
 _ROW = "order_id string, customer_id string, due long"
+_WATCHED = "alerted array<string>, order_ids array<string>, customer_ids array<string>"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+#: Orders with the same estimate are dealt to so many timers, which spreads a busy day over all tasks.
+TIMERS = 32
 
 
-def _watch(key: tuple[Any], rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Alert when the clock has passed ``due`` (seconds), once for each order.
+def _watch(key: tuple[Any, ...], rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Alert for all orders of one timer when the clock has passed their estimate, ``key[0]`` in seconds.
 
-    Rows without ``due`` only ticked the clock, with an unreadable time. The state is the customer, the due time and whether the alert was given.
+    The state holds the orders alerted, so that later copies add nothing, and those that wait with their customers.
+    Rows without an estimate only ticked the clock, with an unreadable time.
     """
-    if state.exists:
-        customer, due, alerted = state.get
-        if alerted:
-            return
-    else:
-        known = pd.concat(rows).dropna(subset=["due"])
-        if known.empty:
-            return
-        customer, due = known["customer_id"].iloc[0], int(known["due"].iloc[0])
+    if pd.isna(key[0]):
+        return
+    due = int(key[0])
+    alerted, orders, customers = map(list, state.get) if state.exists else ([], [], [])
+    if not state.hasTimedOut:
+        known = {*alerted, *orders}
+        for arrived in rows:
+            for order, customer in zip(arrived["order_id"], arrived["customer_id"]):
+                if order not in known:
+                    known.add(order)
+                    orders.append(order)
+                    customers.append(customer)
     if due * 1000 >= state.getCurrentWatermarkMs():
-        # Spark clears the timer whenever rows arrive, so a copy of the order sets it again.
-        state.update((customer, due, False))
+        # Spark clears the timer whenever rows arrive, so each arrival sets it again.
+        state.update((alerted, orders, customers))
         state.setTimeoutTimestamp(due * 1000)
         return
-    state.update((customer, due, True))
-    yield pd.DataFrame({"order_id": [key[0]], "customer_id": [customer], "due": [due]})
+    state.update((alerted + orders, [], []))
+    if orders:
+        yield pd.DataFrame({"order_id": orders, "customer_id": customers, "due": due})
 
 
 def overdue_orders(orders: DataFrame) -> DataFrame:
@@ -53,7 +62,7 @@ def overdue_orders(orders: DataFrame) -> DataFrame:
 
     An order is overdue once the clock is later than its estimate, unless it was
     delivered by then. Orders without a readable estimate and those canceled or
-    unavailable never are. Rows of one order are copies: the first counts. Rows
+    unavailable never are. Rows of one order are copies and alert once. Rows
     may arrive in any order and however late.
     """
     estimate, delivered = parse_order_time("order_estimated_delivery_date"), parse_order_time("order_delivered_customer_date")
@@ -67,8 +76,9 @@ def overdue_orders(orders: DataFrame) -> DataFrame:
     order = f"named_struct('clock', NULL, 'order_id', order_id, 'customer_id', customer_id, 'due', {due})"
     ticks = read.select(F.expr(f"inline(if(may_be_late AND estimate IS NOT NULL, array({tick}, {order}), array({tick})))"))
     waiting = ticks.withWatermark("clock", "0 seconds").where("clock IS NULL")
-    alerts = waiting.groupBy("order_id").applyInPandasWithState(
-        _watch, _ROW, "customer_id string, due long, alerted boolean", "append", GroupStateTimeout.EventTimeTimeout
+    timed = waiting.withColumn("timer", F.expr(f"pmod(xxhash64(order_id), {TIMERS})"))
+    alerts = timed.groupBy("due", "timer").applyInPandasWithState(
+        _watch, _ROW, _WATCHED, "append", GroupStateTimeout.EventTimeTimeout
     )
     when = F.expr(f"timestampadd(SECOND, due, {_EPOCH})").alias("order_estimated_delivery_date")
     return alerts.select("order_id", "customer_id", when)
