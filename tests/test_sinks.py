@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck_for
 from tidemart import jobs
+from tidemart.operators import merge
 from tidemart.operators.merge import upsert_partitioned
 from tidemart.plans import enrich, models
 from tidemart.schemas import FACT, RAW_SCHEMAS
@@ -154,16 +155,40 @@ def test_upsert_moves_a_key_out_of_a_month_of_its_own(spark):
     target = f"{fresh()}/table"
     schema = "k string, v int, month int"
 
-    def merge(rows):
+    def merge_rows(rows):
         upsert_partitioned(spark, spark.createDataFrame(rows, schema), target, "k", ["month"])
 
-    merge([("a", 1, 1), ("b", 1, 2)])
+    merge_rows([("a", 1, 1), ("b", 1, 2)])
     for _ in range(2):
-        merge([("a", 2, 2), ("c", 2, 3)])
+        merge_rows([("a", 2, 2), ("c", 2, 3)])
         stored = spark.read.schema(schema).parquet(target)
         assert sorted(map(tuple, stored.collect())) == [("a", 2, 2), ("b", 1, 2), ("c", 2, 3)]
 
 
+def test_upsert_stages_no_stored_rows_when_all_are_replaced(spark, monkeypatch):
+    staged, delete = [], merge.delete_own_path
+
+    def count_and_delete(session, path):
+        staged.append(sum(spark.read.parquet(f"{path}/{name}").count() for name in os.listdir(path)))
+        delete(session, path)
+
+    monkeypatch.setattr(merge, "delete_own_path", count_and_delete)
+    target = f"{fresh()}/table"
+    for value in (1, 2):
+        rows = spark.range(100).selectExpr("CAST(id AS STRING) AS k", f"{value} AS v", "1 AS month")
+        merge.upsert_partitioned(spark, rows, target, "k", ["month"])
+    assert staged[-1] < 110
+    assert spark.read.parquet(target).where("v = 2").count() == spark.read.parquet(target).count() == 100
+
+
+def test_upsert_keeps_other_rows_of_a_partition_without_value(spark):
+    target, schema = f"{fresh()}/table", "k string, v int, month int"
+    for rows in ([("a", 1, None), ("b", 1, None)], [("a", 2, None)]):
+        upsert_partitioned(spark, spark.createDataFrame(rows, schema), target, "k", ["month"])
+    stored = spark.read.schema(schema).parquet(target)
+    assert sorted(map(tuple, stored.collect())) == [("a", 2, None), ("b", 1, None)]
+
+
 def test_partitioned_writers_report_stored_rows(spark, small):
     fact = jobs._fct(spark, small)
     for write in (files.write_month_partitioned, files.write_day_clustered):
