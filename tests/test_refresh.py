@@ -54,6 +54,13 @@ def test_only_changed_months_are_rewritten(spark, sf001):
     assert {r["action"] for r in third.collect()} == {"kept"} and _files(target) == after
 
 
+def test_a_refresh_joins_the_raw_tables_once(spark, sf001, monkeypatch):
+    joined, enrich_orders = [], enrich.enrich_orders
+    monkeypatch.setattr(enrich, "enrich_orders", lambda sources: joined.append(sources) or enrich_orders(sources))
+    monthly_refresh.refresh_changed_months(spark, read_sources(spark, sf001), tempfile.mkdtemp(prefix="refresh-"))
+    assert len(joined) == 1
+
+
 def test_digest_sees_a_value_that_moves_to_the_next_column(spark, sf001):
     rows = enrich.enrich_orders(read_sources(spark, sf001)).where("customer_city IS NOT NULL").limit(1)
     moved = rows.withColumn("customer_state", F.col("customer_city")).withColumn("customer_city", F.lit(None).cast("string"))

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.functions.timestamps import parse_order_time
 from tidemart.plans import enrich, models
 from tidemart.plans.pipeline import BuildResult, build_from_fact
 from tidemart.schemas import ENRICHED, FACT
@@ -39,8 +38,8 @@ def refresh_changed_months(
     """Bring all tables under ``target_dir`` up to date with ``sources``.
 
     A month is rebuilt if its enriched rows, repeats counted, differ from those of
-    the last refresh; only its orders are then joined again, and the files of other
-    months stay as they are. A month that lost all its orders is emptied. Dimensions,
+    the last refresh; the raw tables are joined once for both the comparison and the
+    new files, and the files of other months stay as they are. A month that lost all its orders is emptied. Dimensions,
     marts and the check report follow whenever any month changed. The first refresh
     builds everything. Digests are stored last, so a refresh that was cut short does
     the same months again. Raw rows of one order must be copies.
@@ -49,14 +48,15 @@ def refresh_changed_months(
     is ``rebuilt`` or ``kept``.
     """
     target = target_dir.rstrip("/")
-    now = stage_parquet(month_digests(enrich.enrich_orders(sources)), "month-digests")
+    enriched = stage_parquet(enrich.enrich_orders(sources), "enriched")
+    now = stage_parquet(month_digests(enriched), "month-digests")
     known = path_exists(spark, f"{target}/month_digests/_SUCCESS")
     before = spark.read.schema(now.schema).parquet(f"{target}/month_digests") if known else now.limit(0)
     found = {tuple(r)[:2]: tuple(r)[2:] for r in now.collect()}
     stored = {tuple(r)[:2]: tuple(r)[2:] for r in before.collect()}
     changed = sorted(month for month in found.keys() | stored.keys() if found.get(month) != stored.get(month))
     if changed:
-        _rebuild(spark, sources, target, namespace, changed, emptied=sorted(stored.keys() - found.keys()))
+        _rebuild(spark, enriched, target, namespace, changed, emptied=sorted(stored.keys() - found.keys()))
         now.write.mode("overwrite").parquet(f"{target}/month_digests")
     report = [
         (f"{year:04d}-{month:02d}", digest[0], "rebuilt" if (year, month) in changed else "kept")
@@ -72,14 +72,12 @@ def read_by_month(spark: SparkSession, target_dir: str, name: str) -> DataFrame:
 
 
 def _rebuild(
-    spark: SparkSession, sources: RawSources, target: str, namespace: str, changed: list, emptied: list
+    spark: SparkSession, enriched: DataFrame, target: str, namespace: str, changed: list, emptied: list
 ) -> None:
-    purchase = parse_order_time("order_purchase_timestamp")
-    wanted = (F.year(purchase) * 100 + F.month(purchase)).isin([100 * year + month for year, month in changed])
-    orders = sources.shop_orders.where(wanted)
-    enriched = stage_parquet(enrich.enrich_orders(sources.replace(shop_orders=orders)), "changed-months")
-    fact = models.fct_orders(models.stg_orders(enriched))
-    for name, rows, tie_breaker in (("orders_enriched", enriched, "order_id"), ("fct_orders", fact, "order_item_key")):
+    month = F.col("order_purchase_year") * 100 + F.col("order_purchase_month")
+    wanted = enriched.where(month.isin([100 * y + m for y, m in changed]))
+    fact = models.fct_orders(models.stg_orders(wanted))
+    for name, rows, tie_breaker in (("orders_enriched", wanted, "order_id"), ("fct_orders", fact, "order_item_key")):
         write_month_partitioned(rows, f"{target}/{name}", tie_breaker, keep_other_months=True)
         for values in emptied:
             folder = "/".join(f"{column}={value}" for column, value in zip(MONTH, values))

@@ -90,7 +90,7 @@ def stage_parquet(df: DataFrame, label: str) -> DataFrame:
     they need. The files go when the application ends.
     """
     spark, path = df.sparkSession, new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
